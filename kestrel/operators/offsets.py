@@ -83,7 +83,7 @@ def read_from_positions(messages: DataFrame, positions: DataFrame, topic: str,
     keep = F.col("msg_offset") >= F.col("resume_offset")
     if start == "earliest":
         keep = F.col("resume_offset").isNull() | keep
-    return joined.where(keep).select(*MESSAGE_KEY, "msg_key", "msg_value", "msg_time")
+    return joined.where(keep).select(*m.columns)
 
 
 def kafka_starting_offsets(positions_rows: list[tuple[int, int]], topic: str) -> str:
