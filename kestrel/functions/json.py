@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _LEADING_BRACE = r"^[ \t\r\n]*\{"
-_BLANK = r"^\s*$"
+_BLANK = r"^\s*\z"
 _WRAP_KEY = "__doc__"
 _CORRUPT = "__corrupt__"
 
@@ -86,7 +86,7 @@ def member_if_string(doc: Column, path: str) -> Column:
 
 def member_if_number(doc: Column, path: str, spark_type: str) -> Column:
     kind = variant_kind(doc, path)
-    is_number = kind.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL.*|FLOAT|DOUBLE)$")
+    is_number = kind.rlike(r"^(TINYINT|SMALLINT|INT|BIGINT|DECIMAL.*|FLOAT|DOUBLE)\z")
     return F.when(is_number, F.try_variant_get(doc, path, spark_type))
 
 

@@ -24,8 +24,8 @@ def split_lines(files: DataFrame) -> DataFrame:
     Empty content has no lines; blank lines, white space and a byte-order mark are kept.
     """
     content = F.col("content")
-    body = F.regexp_replace(content, r"(\r\n|\r|\n)$", "")
-    ends_with_break = content.rlike(r"(\r\n|\r|\n)$")
+    body = F.regexp_replace(content, r"(\r\n|\r|\n)\z", "")
+    ends_with_break = content.rlike(r"(\r\n|\r|\n)\z")
     parts = F.when((content == "") | content.isNull(), F.array().cast("array<string>")) \
         .when(ends_with_break & (body == ""), F.array(F.lit(""))) \
         .otherwise(F.split(body, LINE_BREAK, -1))
@@ -48,7 +48,7 @@ def json_lines(lines: DataFrame, suffix: str = ".json") -> tuple[DataFrame, Data
     number written as a string does not pass as a number.
     """
     candidates = (lines.where(F.col("file_name").endswith(suffix))
-                  .where(~F.col("line").rlike(r"^\s*$")))
+                  .where(~F.col("line").rlike(r"^\s*\z")))
     probe = parse_object(F.col("line"), "`__probe__` STRING")
     marked = candidates.withColumn("_ok", probe.isNotNull())
     doc = F.try_parse_json(F.col("line"))

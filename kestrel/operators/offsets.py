@@ -9,9 +9,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from kestrel.functions.convert import strip_ws
 from kestrel.operators.cdc import MESSAGE_KEY, distinct_messages
 
-_ENTRY = r"^\d+:\d+$"
+_ENTRY = r"^\d+:\d+\z"
 
 
 def topic_of_path(path_col: str = "zk_path"):
@@ -26,7 +27,7 @@ def parse_saves(saves: DataFrame) -> tuple[DataFrame, DataFrame]:
     partition twice.
     """
     entries = F.filter(F.transform(F.split(F.coalesce(F.col("offsets_text"), F.lit("")), ","),
-                                   lambda e: F.trim(e)), lambda e: e != "")
+                                   lambda e: strip_ws(e)), lambda e: e != "")
     parsed = F.transform(entries, lambda e: F.struct(
         F.split_part(e, F.lit(":"), F.lit(1)).try_cast("int").alias("part_id"),
         F.split_part(e, F.lit(":"), F.lit(2)).try_cast("bigint").alias("offset"),
