@@ -38,7 +38,9 @@ def windowed_counts(stream: DataFrame, width: str = "10 minutes", lateness: str
     but are never counted.
     """
     timed = stream.withWatermark("msg_time", lateness)
-    real = timed.where(F.col("topic").isNotNull())
+    # The predicate names the event-time column so the optimizer keeps it above the
+    # watermark; otherwise heartbeats would be filtered out before they move event time.
+    real = timed.where(F.col("topic").isNotNull() | F.col("msg_time").isNull())
     distinct = real.dropDuplicatesWithinWatermark(MESSAGE_KEY)
     per_key = (distinct.groupBy(F.window("msg_time", width).alias("window"), "topic", "msg_key")
                .agg(F.count(F.lit(1)).alias("_n")))
