@@ -24,3 +24,35 @@ def json_lines_split(spark, data_dir):
 
 def json_lines_load(spark, data_dir):
     return json_lines_split(spark, data_dir)[0]
+
+
+def publish_file_lines(spark, data_dir, bootstrap_servers, topic, producer_options=None):
+    """Publish every line of every file unkeyed, then count the copies read back per text.
+
+    Needs a reachable Kafka cluster and Spark's Kafka connector on the classpath.
+    """
+    from kestrel.operators import publish
+    from kestrel.sources import topics
+    lines = files.split_lines(_files(spark, data_dir))
+    topics.publish(publish.line_messages(lines), bootstrap_servers, topic, producer_options)
+    return publish.copies(topics.read_topic_range(spark, bootstrap_servers, topic))
+
+
+def publish_keyed_fanout(spark, data_dir, bootstrap_servers, topic, pairs=files.DEFAULT_PAIRS,
+                         partition=None, producer_options=None):
+    from kestrel.operators import publish
+    from kestrel.sources import topics
+    lines = files.split_lines(_files(spark, data_dir))
+    topics.publish(publish.fanout_messages(lines, pairs, partition), bootstrap_servers, topic, producer_options)
+    return publish.copies(topics.read_topic_range(spark, bootstrap_servers, topic), keyed=True)
+
+
+def publish_with_receipts(spark, data_dir, bootstrap_servers, topic, start_offsets="earliest",
+                          producer_options=None):
+    """Publish the lines, read the written range back from ``start_offsets`` and match receipts."""
+    from kestrel.operators import publish
+    from kestrel.sources import topics
+    lines = files.split_lines(_files(spark, data_dir)).cache()
+    topics.publish(publish.line_messages(lines), bootstrap_servers, topic, producer_options)
+    landed = topics.read_topic_range(spark, bootstrap_servers, topic, start_offsets)
+    return publish.receipts(lines, landed)

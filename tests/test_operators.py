@@ -223,3 +223,20 @@ def test_offset_saves_parsing_and_resume(spark):
     assert sorted((r.part_id, r.msg_offset) for r in latest.collect()) == [(0, 8), (0, 9), (1, 7), (1, 8), (1, 9)]
     earliest = offsets.read_from_positions(msgs, offsets.resume_positions(saves, "/c/x/t"), "t", "earliest")
     assert earliest.where("part_id = 2").count() == 10
+
+
+def test_receipts_match_equal_lines_to_distinct_messages(spark):
+    from kestrel.operators import publish
+    lines = spark.createDataFrame([("f", 1, "a"), ("f", 2, ""), ("f", 3, "a"), ("g", 1, "a"), ("g", 2, "z")],
+                                  "file_name string, line_no int, line string")
+    # A stand-in for the topic read back: two copies of "a", one blank line, nothing for "z".
+    landed = spark.createDataFrame([(0, 10, "a"), (1, 3, "a"), (1, 4, ""), (0, 11, "b")],
+                                   "part_id int, msg_offset bigint, msg_value string")
+    got = {(r.file_name, r.line_no): (r.delivered, r.part_id, r.msg_offset)
+           for r in publish.receipts(lines, landed).collect()}
+    assert got[("f", 2)] == (True, 1, 4) and got[("g", 2)] == (False, None, None)
+    matched = [v[1:] for v in got.values() if v[0]]
+    assert len(matched) == len(set(matched)) == 3
+    assert sum(1 for v in got.values() if not v[0]) == 2
+    fan = publish.fanout_messages(lines, partition=3).collect()
+    assert len(fan) == 30 and {r.partition for r in fan} == {3}
