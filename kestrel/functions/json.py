@@ -29,6 +29,20 @@ def _wrapped(text: Column) -> Column:
     return F.concat(F.lit('{"' + _WRAP_KEY + '":'), text, F.lit("}"))
 
 
+def parse_once(df, text: Column, fields_ddl: str, out: str):
+    """Add ``out``: ``text`` parsed as one JSON object into a struct of ``fields_ddl`` (NULL unless valid).
+
+    The parse sits inside a one-element ``explode`` so later filters on its result cannot
+    be rewritten to repeat the (expensive) parse; each payload is parsed exactly once.
+    """
+    schema = f"`{_WRAP_KEY}` STRUCT<{fields_ddl}>, `{_CORRUPT}` STRING"
+    raw = F.from_json(_wrapped(text), schema, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
+    staged = df.select("*", F.explode(F.array(F.struct(raw.alias("p"), text.alias("t")))).alias("_parsed"))
+    p, t = F.col("_parsed.p"), F.col("_parsed.t")
+    ok = t.rlike(_LEADING_BRACE) & p[_CORRUPT].isNull() & p[_WRAP_KEY].isNotNull()
+    return staged.withColumn(out, F.when(ok, p[_WRAP_KEY])).drop("_parsed")
+
+
 def parse_object(text: Column, fields_ddl: str) -> Column:
     """Parse ``text`` as one JSON object into a struct of ``fields_ddl``; NULL unless valid.
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.json import parse_envelope, reject_reason
+from kestrel.functions.json import ENVELOPE_FIELDS, parse_once, reject_reason
 from kestrel.functions.times import (MICROS_PER_HOUR, epoch_millis_to_instant, offset_date,
                                      parse_wall_clock)
 
@@ -19,16 +19,21 @@ ROW_KEY = MESSAGE_KEY + ["row_index"]
 DATABASE_UTC_OFFSET_HOURS = 8
 
 
-def distinct_messages(messages: DataFrame) -> DataFrame:
-    """One row per (topic, part_id, msg_offset). Redelivered copies are identical."""
-    return messages.dropDuplicates(MESSAGE_KEY)
+def distinct_messages(messages: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """One row per (topic, part_id, msg_offset), keeping ``columns`` (default: all).
+
+    Redelivered copies are identical rows, so a hash ``distinct`` over the kept columns is
+    the same as de-duplicating on the message key -- and, unlike ``dropDuplicates`` with
+    string columns, it stays a hash aggregate with map-side combining instead of a sort.
+    Pass only the columns a job needs so the scan stays narrow.
+    """
+    keep = list(dict.fromkeys(MESSAGE_KEY + list(columns))) if columns else messages.columns
+    return messages.select(*keep).distinct()
 
 
 def decode(messages: DataFrame) -> DataFrame:
     """Attach the parsed envelope (``env``) and, for unreadable payloads, a ``reason``."""
-    env = parse_envelope(F.col("msg_value"))
-    return (messages
-            .withColumn("env", env)
+    return (parse_once(messages, F.col("msg_value"), ENVELOPE_FIELDS, "env")
             .withColumn("reason", reject_reason(F.col("msg_value"), F.col("env"))))
 
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.json import member_if_number, member_if_string, parse_object
+from kestrel.functions.json import member_if_number, member_if_string, parse_once
 
 LINE_BREAK = r"\r\n|\r|\n"
 # The six (key, value) pairs the line publisher sends for every line, in order.
@@ -49,8 +49,8 @@ def json_lines(lines: DataFrame, suffix: str = ".json") -> tuple[DataFrame, Data
     """
     candidates = (lines.where(F.col("file_name").endswith(suffix))
                   .where(~F.col("line").rlike(r"^\s*\z")))
-    probe = parse_object(F.col("line"), "`__probe__` STRING")
-    marked = candidates.withColumn("_ok", probe.isNotNull())
+    marked = (parse_once(candidates, F.col("line"), "`__probe__` STRING", "_probe")
+              .withColumn("_ok", F.col("_probe").isNotNull()).drop("_probe"))
     doc = F.try_parse_json(F.col("line"))
     good = (marked.where("_ok").withColumn("_doc", doc)
             .select("file_name", "line_no",

@@ -30,7 +30,7 @@ def with_batch_id(messages: DataFrame, length: str = "1 day",
 
 def batch_value_count(messages: DataFrame) -> DataFrame:
     """Messages per (batch_id, exact msg_value); NULL and '' are values of their own."""
-    return (distinct_messages(messages)
+    return (distinct_messages(messages, ["batch_id", "msg_value"])
             .groupBy("batch_id", "msg_value").agg(F.count(F.lit(1)).alias("n")))
 
 
@@ -48,7 +48,7 @@ def running_value_count(messages: DataFrame) -> DataFrame:
 
 def value_totals(messages: DataFrame) -> DataFrame:
     """Lifetime count per exact msg_value over distinct messages."""
-    return (distinct_messages(messages)
+    return (distinct_messages(messages, ["msg_value"])
             .groupBy("msg_value").agg(F.count(F.lit(1)).alias("total")))
 
 
@@ -65,7 +65,7 @@ def labelled_line(key: Column, value: Column) -> Column:
 
 
 def format_records(messages: DataFrame) -> DataFrame:
-    return (distinct_messages(messages)
+    return (distinct_messages(messages, ["msg_key", "msg_value"])
             .select(*MESSAGE_KEY, labelled_line(F.col("msg_key"), F.col("msg_value")).alias("line")))
 
 
@@ -90,7 +90,7 @@ def partition_offset_audit(messages: DataFrame) -> DataFrame:
 
 def key_partition_spread(messages: DataFrame) -> DataFrame:
     """Keys seen in two or more partitions of a topic (breaks per-key ordering)."""
-    per_part = (distinct_messages(messages).where(F.col("msg_key").isNotNull())
+    per_part = (distinct_messages(messages, ["msg_key"]).where(F.col("msg_key").isNotNull())
                 .groupBy("topic", "msg_key", "part_id").agg(F.count(F.lit(1)).alias("_n")))
     return (per_part.groupBy("topic", "msg_key")
             .agg(F.count(F.lit(1)).cast("int").alias("partitions"),
@@ -104,7 +104,7 @@ def hot_key_share(messages: DataFrame, share: float = 0.05) -> DataFrame:
     The per-topic totals are derived from the per-key counts; the join to them has one
     row per topic on the small side.
     """
-    per_key = (distinct_messages(messages)
+    per_key = (distinct_messages(messages, ["msg_key"])
                .groupBy("topic", "msg_key").agg(F.count(F.lit(1)).alias("messages")))
     totals = per_key.groupBy("topic").agg(F.sum("messages").alias("_n"))
     return (per_key.where(F.col("msg_key").isNotNull())
@@ -116,7 +116,7 @@ def hot_key_share(messages: DataFrame, share: float = 0.05) -> DataFrame:
 
 def distinct_keys_approx(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Messages (exact) and distinct non-NULL keys (HyperLogLog++, ``rsd`` relative error)."""
-    return (distinct_messages(messages)
+    return (distinct_messages(messages, ["msg_key", "msg_time"])
             .select("topic", utc_date(F.col("msg_time")).alias("msg_date"), "msg_key")
             .groupBy("topic", "msg_date")
             .agg(F.count(F.lit(1)).alias("messages"),
@@ -125,7 +125,7 @@ def distinct_keys_approx(messages: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 def value_length_quantiles(messages: DataFrame, accuracy: int = 10_000) -> DataFrame:
     """Per topic: count, approximate p50/p90/p99 and exact maximum of code-point length."""
-    lengths = (distinct_messages(messages).where(F.col("msg_value").isNotNull())
+    lengths = (distinct_messages(messages, ["msg_value"]).where(F.col("msg_value").isNotNull())
                .select("topic", F.char_length("msg_value").alias("len")))
     q = F.percentile_approx("len", [0.5, 0.9, 0.99], accuracy)
     return (lengths.groupBy("topic")
@@ -155,7 +155,7 @@ def top_k_per_group(counts: DataFrame, group: str, item: str, weight: str, k: in
 
 
 def top_values_exact(messages: DataFrame, k: int = 10) -> DataFrame:
-    counts = (distinct_messages(messages).where(F.col("msg_value").isNotNull())
+    counts = (distinct_messages(messages, ["msg_value"]).where(F.col("msg_value").isNotNull())
               .groupBy("topic", "msg_value").agg(F.count(F.lit(1)).alias("messages")))
     return top_k_per_group(counts, "topic", "msg_value", "messages", k).select(
         "topic", "rank", "msg_value", "messages")
@@ -171,5 +171,5 @@ def message_sample(messages: DataFrame, fraction: float = 0.01, seed: int = 42)
     h = F.xxhash64(F.lit(seed), *[F.col(c) for c in MESSAGE_KEY])
     unit = (F.pmod(h, F.lit(1 << 53)).cast("double") / float(1 << 53))
     return (messages.where(unit < F.lit(fraction))
-            .dropDuplicates(MESSAGE_KEY)
-            .select(*MESSAGE_KEY, "msg_key", "msg_value"))
+            .select(*MESSAGE_KEY, "msg_key", "msg_value")
+            .distinct())

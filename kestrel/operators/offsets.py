@@ -95,5 +95,6 @@ def kafka_starting_offsets(positions_rows: list[tuple[int, int]], topic: str) ->
 
 def topic_resume(saves: DataFrame, messages: DataFrame, zk_path: str, start: str = "latest") -> DataFrame:
     topic = zk_path.rstrip("/").split("/")[-1]
-    rows = read_from_positions(distinct_messages(messages), resume_positions(saves, zk_path), topic, start)
-    return rows.select(*MESSAGE_KEY, "msg_key", "msg_value")
+    narrow = messages.select(*MESSAGE_KEY, "msg_key", "msg_value")
+    rows = read_from_positions(narrow, resume_positions(saves, zk_path), topic, start)
+    return distinct_messages(rows)

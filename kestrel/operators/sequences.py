@@ -25,7 +25,7 @@ def late_messages(messages: DataFrame, threshold: str = "5 minutes",
     """
     limit = parse_duration_micros(threshold)
     part = ["topic", "part_id"]
-    m = (distinct_messages(messages)
+    m = (distinct_messages(messages, ["msg_time"])
          .select(*part, "msg_offset", "msg_time",
                  F.unix_micros("msg_time").alias("_t"),
                  F.floor(F.col("msg_offset") / F.lit(chunk_offsets)).alias("_chunk")))
@@ -58,7 +58,7 @@ def message_sessions(messages: DataFrame, gap: str = "30 minutes",
     g = parse_duration_micros(gap)
     c = parse_duration_micros(chunk)
     key = ["topic", "msg_key"]
-    m = (distinct_messages(messages).where(F.col("msg_key").isNotNull())
+    m = (distinct_messages(messages, ["msg_key", "msg_time"]).where(F.col("msg_key").isNotNull())
          .select(*key, F.unix_micros("msg_time").alias("_t"))
          .withColumn("_chunk", F.floor(F.col("_t") / F.lit(c))))
     w = Window.partitionBy(*key, "_chunk").orderBy("_t")

@@ -50,7 +50,7 @@ def frequent_values(messages: DataFrame, max_rows: int = 20, min_share: float =
     est_count is within n / (counters + 1) below the true count; values whose estimate
     reaches ``min_share`` of n are listed, at most ``max_rows`` per topic.
     """
-    values = distinct_messages(messages).select("topic", "msg_value")
+    values = distinct_messages(messages, ["msg_value"]).select("topic", "msg_value")
     summary = values.mapInPandas(_misra_gries(counters), _SUMMARY_SCHEMA)
     merged = summary.groupBy("topic", "msg_value").agg(F.sum("est").alias("est"), F.sum("n").alias("n"))
     totals = (merged.where(F.col("msg_value").isNull()).groupBy("topic")

@@ -10,7 +10,7 @@ from kestrel.sources.tables import read_topic_table
 
 
 def decoded(spark, data_dir):
-    return cdc.decode(cdc.distinct_messages(read_topic_table(spark, data_dir, "loan_binlog")))
+    return cdc.decode(cdc.distinct_messages(read_topic_table(spark, data_dir, "loan_binlog"), ["msg_value"]))
 
 
 def images(spark, data_dir):

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.json import (is_one_object, member_if_integer, member_if_number,
+from kestrel.functions.json import (member_if_integer, parse_once, member_if_number,
                                     member_if_string, object_fields_first_wins)
 from kestrel.operators import messages as msg
 from kestrel.operators import offsets as off
@@ -87,7 +87,7 @@ def message_sessions(spark, data_dir, gap="30 minutes"):
 
 def json_documents(spark, data_dir, topic=SENSOR_TOPIC):
     """Sensor payloads as schema-free documents; members typed only by their JSON kind."""
-    m = distinct_messages(_topics(spark, data_dir, [topic]))
+    m = distinct_messages(_topics(spark, data_dir, [topic]), ["msg_value"])
     doc = F.try_parse_json(F.col("msg_value"))
     valid = doc.isNotNull()
     d = m.withColumn("_doc", doc)
@@ -99,7 +99,8 @@ def json_documents(spark, data_dir, topic=SENSOR_TOPIC):
 
 
 def json_fields_split(spark, data_dir, topic=SENSOR_TOPIC):
-    m = distinct_messages(_topics(spark, data_dir, [topic])).withColumn("_ok", is_one_object(F.col("msg_value")))
+    m = distinct_messages(_topics(spark, data_dir, [topic]), ["msg_value"])
+    m = parse_once(m, F.col("msg_value"), "`__probe__` STRING", "_probe").withColumn("_ok", F.col("_probe").isNotNull())
     good = m.where("_ok").select(*MESSAGE_KEY, object_fields_first_wins(F.col("msg_value")).alias("fields"))
     rejected = m.where(~F.col("_ok")).select(*MESSAGE_KEY, "msg_value")
     return good, rejected
