@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from kestrel.functions.times import parse_duration_micros
 from kestrel.operators.cdc import distinct_messages
+from kestrel.session import checkpoint_root
 
 
 def late_messages(messages: DataFrame, threshold: str = "5 minutes",
@@ -54,6 +55,8 @@ def message_sessions(messages: DataFrame, gap: str = "30 minutes",
        rows -- at most span/chunk per key -- decides whether a chunk's first fragment starts
        a session or continues the one left open by an earlier chunk.
     3. Fragments are grouped by their owning session.
+
+    The fragments are checkpointed (reliable storage), so this function runs one job when called.
     """
     g = parse_duration_micros(gap)
     c = parse_duration_micros(chunk)
@@ -68,6 +71,10 @@ def message_sessions(messages: DataFrame, gap: str = "30 minutes",
          .withColumn("_local", F.sum("_brk").over(w.rowsBetween(Window.unboundedPreceding, 0))))
     frags = (m.groupBy(*key, "_chunk", "_local")
              .agg(F.min("_t").alias("_fmin"), F.max("_t").alias("_fmax"), F.count(F.lit(1)).alias("_n")))
+    # Fragments (about one per session or chunk) feed both sides of the stitch below;
+    # writing them once to the checkpoint folder keeps the per-message window from running twice.
+    checkpoint_root(frags.sparkSession)
+    frags = frags.checkpoint(eager=True)
     chunks = (frags.groupBy(*key, "_chunk")
               .agg(F.min("_fmin").alias("_cmin"), F.max("_fmax").alias("_cmax"),
                    F.max("_local").alias("_last")))
