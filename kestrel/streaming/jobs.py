@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kestrel.operators.messages import offset_ranges
 from kestrel.sources.jdbc import JdbcConnection
 from kestrel.streaming import cdc as cdc_stream
-from kestrel.streaming import counts, lake, ledger, payouts
+from kestrel.streaming import counts, lake, ledger, payouts, tables
 from kestrel.streaming.runner import DEFAULT_TRIGGER, run_to_end, start
 
 
@@ -109,6 +109,16 @@ def payout_totals(stream: DataFrame, totals_path: str, checkpoint: str, drain: b
     return _go(w, checkpoint, drain, trigger)
 
 
-__all__ = ["running_counts_to_jdbc", "running_totals_upsert", "counts_with_ledger", "resumable_reader",
+def maintain_loan_table(stream: DataFrame, start: DataFrame, path: str, checkpoint: str,
+                        initialize: bool = True, drain: bool = False, trigger: str = DEFAULT_TRIGGER):
+    """Keep the loan table at ``path`` current: upsert by APP_NO, deletes leave tombstones."""
+    if initialize:
+        tables.initialize(start, path)
+    schema = tables.table_schema(start)
+    decoded = cdc_stream.decoded_stream(stream)
+    return _go(decoded.writeStream.foreachBatch(tables.upsert_batch(path, schema)), checkpoint, drain, trigger)
+
+
+__all__ = ["maintain_loan_table", "running_counts_to_jdbc", "running_totals_upsert", "counts_with_ledger", "resumable_reader",
            "archive", "window_counts", "change_capture", "enrich_changes", "route_tables",
            "payout_totals", "offset_ranges"]

@@ -1,0 +1,94 @@
+"""A keyed table kept current from the change stream by bucketed upserts.
+
+The table lives in ``bucket=<b>`` folders (hash of APP_NO). Every row carries the order
+key of the change that produced it (``_order``; start rows rank lowest) and a tombstone flag
+(``_deleted``). Per micro-batch only the buckets the batch touches are read, merged and
+rewritten (dynamic partition overwrite), so the cost follows the batch, not the table.
+A change applies only when it is newer than the stored row, and deleted rows stay as
+tombstones, so late older changes cannot revive them and re-applying a batch changes
+nothing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from kestrel.operators import cdc, loans
+from kestrel.session import checkpoint_root
+
+BUCKETS = 64
+
+
+def _lowest():
+    """The order key of start rows: below every captured change."""
+    return F.struct(F.lit(-(1 << 62)).alias("es"), F.lit(-1).alias("part_id"),
+                    F.lit(-1).cast("bigint").alias("msg_offset"), F.lit(-1).alias("row_index"))
+
+
+def table_schema(start: DataFrame) -> T.StructType:
+    return T.StructType(start.schema.fields + [T.StructField(n, t) for n, t in loans.LATE_COLUMNS
+                                               if n not in start.columns])
+
+
+def _bucket(key: str, buckets: int):
+    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
+
+
+def initialize(start: DataFrame, path: str, key: str = "APP_NO", buckets: int = BUCKETS) -> None:
+    """Write the start table (as of the stream start) into its bucketed layout."""
+    schema = table_schema(start)
+    rows = start
+    for f in schema.fields:
+        if f.name not in rows.columns:
+            rows = rows.withColumn(f.name, F.lit(None).cast(f.dataType))
+    (rows.select(*[f.name for f in schema.fields])
+     .withColumn("_order", _lowest()).withColumn("_deleted", F.lit(False))
+     .withColumn("bucket", _bucket(key, buckets))
+     .write.mode("overwrite").partitionBy("bucket").parquet(path))
+
+
+def _typed_changes(decoded: DataFrame, schema: T.StructType, key: str, buckets: int) -> DataFrame:
+    changes = loans.loan_changes(cdc.row_images(decoded))
+    es = F.coalesce(F.col("es"), F.lit(-(1 << 62)))
+    changes = changes.withColumn("_order", F.struct(es.alias("es"), "part_id", "msg_offset", "row_index"))
+    latest = (changes.where(F.col("loan_no").isNotNull())
+              .groupBy(F.col("loan_no").alias(key))
+              .agg(F.max_by(F.struct("change_type", "row_image", "_order"), F.col("_order")).alias("_l")))
+    cols = [F.col(key)]
+    for f in schema.fields:
+        if f.name != key:
+            cols.append(loans.text_to_type(F.try_element_at(F.col("_l.row_image"), F.lit(f.name)),
+                                           f.dataType).alias(f.name))
+    return (latest.select(*cols, F.col("_l._order").alias("_order"),
+                          F.col("_l.change_type").eqNullSafe("DELETE").alias("_deleted"))
+            .withColumn("bucket", _bucket(key, buckets)))
+
+
+def upsert_batch(path: str, schema: T.StructType, key: str = "APP_NO", buckets: int = BUCKETS):
+    """foreachBatch function applying one micro-batch of decoded change messages."""
+    def process(decoded: DataFrame, epoch_id: int) -> None:
+        spark = decoded.sparkSession
+        incoming = _typed_changes(decoded, schema, key, buckets).persist()
+        try:
+            touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
+            if not touched:
+                return
+            current = spark.read.parquet(path).where(F.col("bucket").isin(touched))
+            both = current.unionByName(incoming)
+            newest = (both.groupBy(key)
+                      .agg(F.max_by(F.struct(*[c for c in both.columns if c != key]), F.col("_order")).alias("_r"))
+                      .select(key, "_r.*"))
+            checkpoint_root(spark)
+            newest = newest.checkpoint(eager=True)
+            (newest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("bucket").parquet(path))
+        finally:
+            incoming.unpersist()
+    return process
+
+
+def read_current(spark: SparkSession, path: str) -> DataFrame:
+    """The live rows (tombstones and bookkeeping columns removed)."""
+    return spark.read.parquet(path).where(~F.col("_deleted")).drop("_order", "_deleted", "bucket")
