@@ -18,8 +18,7 @@ from kestrel.streaming.runner import DEFAULT_TRIGGER, run_to_end, start
 
 def _go(writer, checkpoint, drain, trigger=DEFAULT_TRIGGER, name=None):
     if drain:
-        run_to_end(writer, checkpoint, name)
-        return None
+        return run_to_end(writer, checkpoint, name)
     return start(writer, checkpoint, trigger, name=name)
 
 
@@ -32,6 +31,15 @@ def running_counts_to_jdbc(stream: DataFrame, conn: JdbcConnection, table: str,
     return _go(w, checkpoint, drain, trigger)
 
 
+def running_counts_to_files(stream: DataFrame, path: str, checkpoint: str,
+                            topics: list[str] | None = None, drain: bool = False,
+                            trigger: str = DEFAULT_TRIGGER):
+    """Lifetime count per value; each batch writes the values it touched, with their totals."""
+    totals = counts.running_totals(stream, topics)
+    w = totals.writeStream.outputMode("update").foreachBatch(counts.parquet_history_sink(path))
+    return _go(w, checkpoint, drain, trigger)
+
+
 def running_totals_upsert(stream: DataFrame, conn: JdbcConnection, table: str, checkpoint: str,
                           topics: list[str] | None = None, drain: bool = False,
                           trigger: str = DEFAULT_TRIGGER):

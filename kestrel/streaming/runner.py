@@ -23,9 +23,19 @@ def start(writer: DataStreamWriter, checkpoint: str, trigger: str | None = DEFAU
     return w.start()
 
 
-def run_to_end(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> None:
-    """Drain the input and wait for the query to finish; re-raise its failure."""
+def run_to_end(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> StreamingQuery:
+    """Drain the input and wait for the query to finish; re-raise its failure.
+
+    Returns the finished query, whose ``recentProgress`` holds per-batch timings.
+    """
     q = start(writer, checkpoint, drain=True, name=name)
     q.awaitTermination()
     if q.exception():
         raise q.exception()
+    return q
+
+
+def batch_durations_ms(query: StreamingQuery) -> list[int]:
+    """Wall time of each recent micro-batch that read input."""
+    return [p["durationMs"].get("triggerExecution", 0) for p in query.recentProgress
+            if p.get("numInputRows", 0) > 0]
