@@ -1,0 +1,98 @@
+"""Loan version history kept current from the change stream by merging touched buckets.
+
+Stored rows are the versions of each APP_NO (version 0 = the start row) plus bookkeeping:
+the change order, a replay key and the hash bucket. Per micro-batch the buckets touched by
+new changes are read, merged with the new versions, cleared of replays (same partition,
+table, type, es and image as an earlier row), renumbered and given their validity
+intervals, then rewritten. A late older change lands in its place and shifts later
+version numbers, exactly as if the history were rebuilt.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from kestrel.functions.convert import text_to_decimal
+from kestrel.functions.times import epoch_millis_to_instant, parse_wall_clock
+from kestrel.operators import cdc, loans
+from kestrel.session import checkpoint_root
+
+BUCKETS = 64
+COLUMNS = ["APP_NO", "version", "change_type", "valid_from", "valid_to", "status", "r_loan_amount", "loan_time"]
+
+
+def _bucket(col: str = "APP_NO", buckets: int = BUCKETS):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
+
+
+def _order_lowest():
+    return F.struct(F.lit(-(1 << 62)).alias("es"), F.lit(-1).alias("part_id"),
+                    F.lit(-1).cast("bigint").alias("msg_offset"), F.lit(-1).alias("row_index"))
+
+
+def initialize(start: DataFrame, path: str, buckets: int = BUCKETS) -> None:
+    rows = start.select(F.col("APP_NO").cast("bigint").alias("APP_NO"),
+                        F.lit(None).cast("string").alias("change_type"),
+                        F.lit(None).cast("timestamp").alias("valid_from"),
+                        F.col("STATUS").alias("status"),
+                        F.col("R_LOAN_AMOUNT").cast("decimal(10,2)").alias("r_loan_amount"),
+                        F.col("LOAN_TIME").cast("timestamp_ntz").alias("loan_time"),
+                        _order_lowest().alias("_order"), F.lit(None).cast("string").alias("_replay"))
+    _finish(rows).withColumn("bucket", _bucket(buckets=buckets)) \
+        .write.mode("overwrite").partitionBy("bucket").parquet(path)
+
+
+def _new_versions(decoded: DataFrame, buckets: int) -> DataFrame:
+    images = loans.loan_changes(cdc.row_images(decoded)).where(F.col("loan_no").isNotNull())
+    replay = F.sha2(F.to_json(F.struct("topic", "part_id", "table_name", "change_type", "es",
+                                       cdc.canonical_image().alias("img"))), 256)
+    es = F.coalesce(F.col("es"), F.lit(-(1 << 62)))
+    return images.select(
+        F.col("loan_no").alias("APP_NO"), "change_type",
+        epoch_millis_to_instant(F.col("es")).alias("valid_from"),
+        cdc.image_value("STATUS").alias("status"),
+        text_to_decimal(cdc.image_value("R_LOAN_AMOUNT"), 10, 2).alias("r_loan_amount"),
+        parse_wall_clock(cdc.image_value("LOAN_TIME")).alias("loan_time"),
+        F.struct(es.alias("es"), "part_id", "msg_offset", "row_index").alias("_order"),
+        replay.alias("_replay"))
+
+
+def _finish(rows: DataFrame) -> DataFrame:
+    """Drop replays, number versions (0 for the start row) and set valid_to."""
+    keep = [c for c in rows.columns if c not in ("version", "valid_to", "bucket")]
+    starts = rows.where(F.col("_replay").isNull()).select(*keep)
+    changes = (rows.where(F.col("_replay").isNotNull()).select(*keep)
+               .groupBy("_replay").agg(F.min_by(F.struct(*keep), F.col("_order")).alias("_r"))
+               .select("_r.*"))
+    both = starts.unionByName(changes)
+    w = Window.partitionBy("APP_NO").orderBy("_order")
+    has_start = F.max(F.col("_replay").isNull().cast("int")).over(Window.partitionBy("APP_NO"))
+    return (both.withColumn("version", (F.row_number().over(w) - has_start).cast("int"))
+            .withColumn("valid_to", F.lead("valid_from").over(w)))
+
+
+def merge_batch(path: str, buckets: int = BUCKETS):
+    """foreachBatch function merging one micro-batch of decoded change messages."""
+    def process(decoded: DataFrame, epoch_id: int) -> None:
+        spark = decoded.sparkSession
+        incoming = _new_versions(decoded, buckets).withColumn("bucket", _bucket(buckets=buckets)).persist()
+        try:
+            touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
+            if not touched:
+                return
+            current = spark.read.parquet(path).where(F.col("bucket").isin(touched))
+            merged = _finish(current.drop("bucket").unionByName(
+                incoming.drop("bucket").withColumn("version", F.lit(None).cast("int"))
+                .withColumn("valid_to", F.lit(None).cast("timestamp")), allowMissingColumns=True))
+            checkpoint_root(spark)
+            merged = merged.withColumn("bucket", _bucket(buckets=buckets)).checkpoint(eager=True)
+            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy("bucket").parquet(path))
+        finally:
+            incoming.unpersist()
+    return process
+
+
+def read_history(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).select(*COLUMNS)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kestrel.operators.messages import offset_ranges
 from kestrel.sources.jdbc import JdbcConnection
 from kestrel.streaming import cdc as cdc_stream
-from kestrel.streaming import counts, lake, ledger, payouts, tables
+from kestrel.streaming import counts, history, lake, ledger, payouts, tables
 from kestrel.streaming.runner import DEFAULT_TRIGGER, run_to_end, start
 
 
@@ -73,8 +73,14 @@ def counts_with_ledger(stream: DataFrame, counts_path: str, ledger_path: str, jo
 
 def resumable_reader(spark: SparkSession, stream: DataFrame, positions: DataFrame, topic: str,
                      out_path: str, ledger_path: str, job: str, checkpoint: str,
-                     start_at: str = "latest", drain: bool = False, trigger: str = "10 seconds"):
-    rows, process = ledger.resumable_reader(stream, positions, topic, out_path, ledger_path, job, start_at)
+                     start_at: str = "latest", drain: bool = False, trigger: str = "10 seconds",
+                     output_format: str = "parquet"):
+    """Resume ``topic`` at ``positions``, write labelled lines, then save offsets to the ledger.
+
+    On a restart, pass ``ledger.positions_from_ledger(...)`` as ``positions``.
+    """
+    rows, process = ledger.resumable_reader(stream, positions, topic, out_path, ledger_path, job, start_at,
+                                            output_format)
     return _go(rows.writeStream.foreachBatch(process), checkpoint, drain, trigger)
 
 
@@ -110,23 +116,57 @@ def route_tables(stream: DataFrame, lake_path: str, checkpoint: str, drain: bool
     return _go(decoded.writeStream.foreachBatch(cdc_stream.route_batch(lake_path)), checkpoint, drain, trigger)
 
 
+def quarantine_only(stream: DataFrame, quarantine_path: str, checkpoint: str, drain: bool = False,
+                    trigger: str = DEFAULT_TRIGGER):
+    """Unreadable change messages, with their reason, into their own table (its own query)."""
+    from kestrel.operators import cdc
+
+    def write(df: DataFrame, epoch_id: int) -> None:
+        cdc.quarantine(df).write.mode("overwrite").parquet(f"{quarantine_path}/epoch={epoch_id}")
+    return _go(cdc_stream.decoded_stream(stream).writeStream.foreachBatch(write), checkpoint, drain, trigger)
+
+
 def payout_totals(stream: DataFrame, totals_path: str, checkpoint: str, drain: bool = False,
-                  trigger: str = DEFAULT_TRIGGER):
+                  trigger: str = DEFAULT_TRIGGER, quarantine_path: str | None = None):
+    """Day totals with retractions; with ``quarantine_path`` a second query sets unreadable messages apart."""
+    if quarantine_path:
+        q = quarantine_only(stream, quarantine_path, f"{checkpoint}_quarantine", drain, trigger)
     deltas = payouts.payout_deltas(payouts.payout_inputs(cdc_stream.decoded_stream(stream)))
     w = deltas.writeStream.outputMode("append").foreachBatch(payouts.totals_batch(totals_path))
-    return _go(w, checkpoint, drain, trigger)
+    main = _go(w, checkpoint, drain, trigger)
+    return main if not quarantine_path or drain else (main, q)
 
 
 def maintain_loan_table(stream: DataFrame, start: DataFrame, path: str, checkpoint: str,
-                        initialize: bool = True, drain: bool = False, trigger: str = DEFAULT_TRIGGER):
-    """Keep the loan table at ``path`` current: upsert by APP_NO, deletes leave tombstones."""
+                        initialize: bool = True, drain: bool = False, trigger: str = DEFAULT_TRIGGER,
+                        quarantine_path: str | None = None):
+    """Keep the loan table at ``path`` current: upsert by APP_NO, deletes leave tombstones.
+
+    With ``quarantine_path`` unreadable messages of each batch are written there too.
+    """
     if initialize:
         tables.initialize(start, path)
     schema = tables.table_schema(start)
     decoded = cdc_stream.decoded_stream(stream)
-    return _go(decoded.writeStream.foreachBatch(tables.upsert_batch(path, schema)), checkpoint, drain, trigger)
+    upsert = tables.upsert_batch(path, schema)
+
+    def process(df: DataFrame, epoch_id: int) -> None:
+        if quarantine_path:
+            from kestrel.operators import cdc
+            cdc.quarantine(df).write.mode("overwrite").parquet(f"{quarantine_path}/epoch={epoch_id}")
+        upsert(df, epoch_id)
+    return _go(decoded.writeStream.foreachBatch(process), checkpoint, drain, trigger)
+
+
+def maintain_version_history(stream: DataFrame, start: DataFrame, path: str, checkpoint: str,
+                             initialize: bool = True, drain: bool = False, trigger: str = DEFAULT_TRIGGER):
+    """Keep every version of each application, merged into the history table per micro-batch."""
+    if initialize:
+        history.initialize(start, path)
+    decoded = cdc_stream.decoded_stream(stream)
+    return _go(decoded.writeStream.foreachBatch(history.merge_batch(path)), checkpoint, drain, trigger)
 
 
-__all__ = ["maintain_loan_table", "running_counts_to_jdbc", "running_totals_upsert", "counts_with_ledger", "resumable_reader",
+__all__ = ["maintain_version_history", "maintain_loan_table", "running_counts_to_jdbc", "running_totals_upsert", "counts_with_ledger", "resumable_reader",
            "archive", "window_counts", "change_capture", "enrich_changes", "route_tables",
            "payout_totals", "offset_ranges"]

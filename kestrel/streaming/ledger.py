@@ -57,12 +57,17 @@ def positions_from_ledger(ledger: DataFrame, job: str, topic: str, resume: str =
 
 
 def resumable_reader(stream: DataFrame, positions: DataFrame, topic: str, out_path: str,
-                     ledger_path: str, job: str, start: str = "latest"):
-    """foreachBatch job: labelled lines through one output partition, then the ledger.
+                     ledger_path: str, job: str, start: str = "latest", output_format: str = "parquet",
+                     output_partitions: int = 1):
+    """foreachBatch job: labelled lines through ``output_partitions`` outputs, then the ledger.
 
     ``positions`` (one row per partition, loaded once at start) decides where each
-    partition begins; rows before it are skipped. Returns (filtered stream, batch function).
+    partition begins; rows before it are skipped. ``output_format`` 'parquet' keeps the
+    message columns with the line, 'text' writes the lines alone. Returns (filtered
+    stream, batch function).
     """
+    if output_format not in ("parquet", "text"):
+        raise ValueError("output_format must be 'parquet' or 'text'")
     rows = read_from_positions(stream, positions, topic, start)
     extra = ["batch_id"] if "batch_id" in stream.columns else []
     rows = rows.select(*MESSAGE_KEY, "msg_key", "msg_value", *extra)
@@ -71,6 +76,10 @@ def resumable_reader(stream: DataFrame, positions: DataFrame, topic: str, out_pa
         batch = df.dropDuplicates(MESSAGE_KEY)
         lines = batch.select(*MESSAGE_KEY, "msg_key", "msg_value",
                              labelled_line(F.col("msg_key"), F.col("msg_value")).alias("line"))
-        lines.coalesce(1).write.mode("overwrite").parquet(f"{out_path}/epoch={epoch_id}")
+        target = f"{out_path}/epoch={epoch_id}"
+        if output_format == "text":
+            lines.select("line").coalesce(output_partitions).write.mode("overwrite").text(target)
+        else:
+            lines.coalesce(output_partitions).write.mode("overwrite").parquet(target)
         write_ledger(batch, epoch_id, ledger_path, job)
     return rows, process
