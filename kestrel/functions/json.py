@@ -25,6 +25,14 @@ ENVELOPE_FIELDS = (
 )
 
 
+# The envelope without row images: data elements stay raw JSON text (counted, not decoded).
+# Jobs that read only the header (type, table, times, DDL flag, row count) parse faster.
+ENVELOPE_HEADER_FIELDS = (
+    "data ARRAY<STRING>, type STRING, database STRING, `table` STRING, es BIGINT, ts BIGINT, "
+    "isDdl BOOLEAN, `sql` STRING, mysqlType MAP<STRING,STRING>"
+)
+
+
 def _wrapped(text: Column) -> Column:
     return F.concat(F.lit('{"' + _WRAP_KEY + '":'), text, F.lit("}"))
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.json import ENVELOPE_FIELDS, parse_once, reject_reason
+from kestrel.functions.json import ENVELOPE_FIELDS, ENVELOPE_HEADER_FIELDS, parse_once, reject_reason
 from kestrel.functions.times import (MICROS_PER_HOUR, epoch_millis_to_instant, offset_date,
                                      parse_wall_clock)
 
@@ -31,9 +31,13 @@ def distinct_messages(messages: DataFrame, columns: list[str] | None = None) ->
     return messages.select(*keep).distinct()
 
 
-def decode(messages: DataFrame) -> DataFrame:
-    """Attach the parsed envelope (``env``) and, for unreadable payloads, a ``reason``."""
-    return (parse_once(messages, F.col("msg_value"), ENVELOPE_FIELDS, "env")
+def decode(messages: DataFrame, fields: str = ENVELOPE_FIELDS) -> DataFrame:
+    """Attach the parsed envelope (``env``) and, for unreadable payloads, a ``reason``.
+
+    ``fields`` may be ``ENVELOPE_HEADER_FIELDS`` when only header members are read; the
+    readability verdict is the same either way.
+    """
+    return (parse_once(messages, F.col("msg_value"), fields, "env")
             .withColumn("reason", reject_reason(F.col("msg_value"), F.col("env"))))
 
 

@@ -9,8 +9,11 @@ from kestrel.functions.times import epoch_millis_to_instant
 from kestrel.sources.tables import read_topic_table
 
 
-def decoded(spark, data_dir):
-    return cdc.decode(cdc.distinct_messages(read_topic_table(spark, data_dir, "loan_binlog"), ["msg_value"]))
+def decoded(spark, data_dir, header_only=False):
+    """Distinct change messages with their parsed envelope (header members only, if asked)."""
+    fields = cdc.ENVELOPE_HEADER_FIELDS if header_only else cdc.ENVELOPE_FIELDS
+    return cdc.decode(cdc.distinct_messages(read_topic_table(spark, data_dir, "loan_binlog"), ["msg_value"]),
+                      fields)
 
 
 def images(spark, data_dir):
@@ -18,11 +21,11 @@ def images(spark, data_dir):
 
 
 def cdc_event_type(spark, data_dir):
-    return cdc.event_types(decoded(spark, data_dir))
+    return cdc.event_types(decoded(spark, data_dir, header_only=True))
 
 
 def cdc_quarantine(spark, data_dir):
-    return cdc.quarantine(decoded(spark, data_dir))
+    return cdc.quarantine(decoded(spark, data_dir, header_only=True))
 
 
 def cdc_row_images(spark, data_dir):
@@ -38,7 +41,7 @@ def cdc_change_rows(spark, data_dir):
 
 
 def change_type_statistics(spark, data_dir):
-    return cdc.change_type_statistics(decoded(spark, data_dir))
+    return cdc.change_type_statistics(decoded(spark, data_dir, header_only=True))
 
 
 def deduplicated_images(spark, data_dir):
@@ -52,15 +55,15 @@ def cdc_delivery_dedup(spark, data_dir):
 
 
 def cdc_ddl_events(spark, data_dir):
-    return cdc.ddl_events(decoded(spark, data_dir))
+    return cdc.ddl_events(decoded(spark, data_dir, header_only=True))
 
 
 def cdc_schema_drift(spark, data_dir):
-    return cdc.schema_drift(decoded(spark, data_dir))
+    return cdc.schema_drift(decoded(spark, data_dir, header_only=True))
 
 
 def cdc_capture_lag(spark, data_dir):
-    return cdc.capture_lag(decoded(spark, data_dir))
+    return cdc.capture_lag(decoded(spark, data_dir, header_only=True))
 
 
 def cdc_changed_columns(spark, data_dir):
