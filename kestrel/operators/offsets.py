@@ -87,12 +87,6 @@ def read_from_positions(messages: DataFrame, positions: DataFrame, topic: str,
     return joined.where(keep).select(*m.columns)
 
 
-def kafka_starting_offsets(positions_rows: list[tuple[int, int]], topic: str) -> str:
-    """The ``startingOffsets`` JSON for Kafka from (part_id, offset) pairs of one topic."""
-    import json
-    return json.dumps({topic: {str(p): int(o) for p, o in positions_rows}})
-
-
 def topic_resume(saves: DataFrame, messages: DataFrame, zk_path: str, start: str = "latest") -> DataFrame:
     topic = zk_path.rstrip("/").split("/")[-1]
     narrow = messages.select(*MESSAGE_KEY, "msg_key", "msg_value")

@@ -74,3 +74,31 @@ def read_topic_range(spark: SparkSession, bootstrap_servers: str, topic: str,
            .option("subscribe", topic).option("startingOffsets", starting_offsets)
            .option("endingOffsets", ending_offsets).load())
     return kafka_columns(raw)
+
+
+def resume_offsets_json(topic: str, positions: list[tuple[int, int]],
+                        all_partitions: list[int] | None = None, default: str = "latest") -> str:
+    """``startingOffsets`` JSON: saved (part_id, offset) pairs, other partitions at ``default``.
+
+    Kafka's JSON form uses -1 for latest and -2 for earliest. ``positions`` has one row per
+    partition of one topic (collected from a resume-offset DataFrame; it never grows with
+    the data).
+    """
+    import json
+    marker = {"latest": -1, "earliest": -2}[default]
+    offsets = {str(p): marker for p in (all_partitions or [])}
+    offsets.update({str(int(p)): int(o) for p, o in positions})
+    return json.dumps({topic: offsets})
+
+
+def kafka_resume_stream(spark: SparkSession, bootstrap_servers: str, topic: str, positions: DataFrame,
+                        all_partitions: list[int] | None = None, default: str = "latest",
+                        **options: str) -> DataFrame:
+    """Subscribe to ``topic`` starting at saved offsets (inclusive); others at ``default``.
+
+    Starting offsets apply only when the query has no checkpoint yet; afterwards the
+    checkpoint decides where it continues.
+    """
+    pairs = [(r["part_id"], r["resume_offset"]) for r in positions.select("part_id", "resume_offset").collect()]
+    return kafka_stream(spark, bootstrap_servers, [topic],
+                        resume_offsets_json(topic, pairs, all_partitions, default), **options)

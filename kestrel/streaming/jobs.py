@@ -74,16 +74,26 @@ def counts_with_ledger(stream: DataFrame, counts_path: str, ledger_path: str, jo
 def resumable_reader(spark: SparkSession, stream: DataFrame, positions: DataFrame, topic: str,
                      out_path: str, ledger_path: str, job: str, checkpoint: str,
                      start_at: str = "latest", drain: bool = False, trigger: str = "10 seconds",
-                     output_format: str = "parquet"):
+                     output_format: str = "parquet", output_partitions: int = 1):
     """Resume ``topic`` at ``positions``, write labelled lines, then save offsets to the ledger.
 
     On a restart, pass ``ledger.positions_from_ledger(...)`` as ``positions``.
+    ``output_partitions`` gathers each batch into that many output files (1 by default).
     """
     rows, process = ledger.resumable_reader(stream, positions, topic, out_path, ledger_path, job, start_at,
-                                            output_format)
+                                            output_format, output_partitions)
     return _go(rows.writeStream.foreachBatch(process), checkpoint, drain, trigger)
 
 
+def console_preview(stream: DataFrame, checkpoint: str, rows: int = 20, trigger: str = "10 seconds"):
+    """Print each batch's first ``rows`` labelled lines (key:<k>   value:<v>) to the driver log."""
+    from pyspark.sql import functions as F
+    from kestrel.operators.messages import labelled_line
+    lines = stream.select(labelled_line(F.col("msg_key"), F.col("msg_value")).alias("line"))
+    w = lines.writeStream.format("console").option("truncate", "false").option("numRows", rows)
+    return start(w, checkpoint, trigger)
+
+
 def archive(stream: DataFrame, path: str, checkpoint: str, drain: bool = False,
             trigger: str = DEFAULT_TRIGGER):
     return _go(lake.archive_writer(lake.archive_rows(stream), path), checkpoint, drain, trigger)

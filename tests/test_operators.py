@@ -240,3 +240,9 @@ def test_receipts_match_equal_lines_to_distinct_messages(spark):
     assert sum(1 for v in got.values() if not v[0]) == 2
     fan = publish.fanout_messages(lines, partition=3).collect()
     assert len(fan) == 30 and {r.partition for r in fan} == {3}
+
+
+def test_kafka_resume_offsets_json():
+    from kestrel.sources.topics import resume_offsets_json
+    text = resume_offsets_json("t", [(0, 8), (1, 7)], all_partitions=[0, 1, 2], default="earliest")
+    assert json.loads(text) == {"t": {"0": 8, "1": 7, "2": -2}}
