@@ -35,6 +35,15 @@ def loan_changes(images: DataFrame, table: str = LOAN_TABLE) -> DataFrame:
             .withColumn("_order", change_order()))
 
 
+def changes_from_table(change_table: DataFrame, table: str = LOAN_TABLE) -> DataFrame:
+    """Loan changes from the stored change table written by the capture job.
+
+    Reading the stored rows instead of the raw topic skips JSON decoding entirely; the
+    commit time is kept there as ``event_time`` and turns back into epoch milliseconds.
+    """
+    return loan_changes(change_table.withColumn("es", F.unix_millis(F.col("event_time"))), table)
+
+
 def latest_by(changes: DataFrame, key: str, payload: list[str]) -> DataFrame:
     """The latest change per key, carrying ``payload`` columns (keys that are NULL ignored)."""
     return (changes.where(F.col(key).isNotNull())

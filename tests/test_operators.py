@@ -246,3 +246,16 @@ def test_kafka_resume_offsets_json():
     from kestrel.sources.topics import resume_offsets_json
     text = resume_offsets_json("t", [(0, 8), (1, 7)], all_partitions=[0, 1, 2], default="earliest")
     assert json.loads(text) == {"t": {"0": 8, "1": 7, "2": -2}}
+
+
+def test_loan_jobs_read_the_stored_change_table(spark, tmp_path):
+    from kestrel.plans import cdc as cdc_plans
+    from kestrel.plans import loans as loan_plans
+    from tests.helpers import data_dir
+    folder = data_dir("sf0.01")
+    path = str(tmp_path / "changes")
+    cdc_plans.cdc_change_rows(spark, folder).write.parquet(path)
+    stored = loans.changes_from_table(spark.read.parquet(path))
+    from_table = loans.payout_totals(stored)
+    direct = loan_plans.loan_payout_totals(spark, folder)
+    assert from_table.exceptAll(direct).count() == 0 and direct.exceptAll(from_table).count() == 0
