@@ -256,3 +256,43 @@ def test_history_has_a_version_per_change(spark, folder):
     bad = h.where("version > 0 AND valid_from IS NULL AND change_type IS NOT NULL AND valid_to IS NOT NULL "
                   "AND valid_to < valid_from")
     assert bad.count() == 0
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_snapshot_mismatch_string_columns(spark, folder):
+    m = distinct(table(folder, "loan_binlog"))
+    first = {}
+    for r in m.itertuples():
+        parsed = _json_object(r.msg_value)
+        if parsed is None or not isinstance(parsed[0], dict) or parsed[0].get("table") != "loan_application":
+            continue
+        env = parsed[0]
+        olds = env.get("old") or []
+        for i, el in enumerate(env.get("data") or []):
+            try:
+                no = int(str(el.get("APP_NO")).strip())
+            except (TypeError, ValueError):
+                continue
+            es = env.get("es") if isinstance(env.get("es"), int) else -(1 << 62)
+            key = (es, r.part_id, r.msg_offset, i)
+            if no not in first or key < first[no][0]:
+                first[no] = (key, env.get("type"), el, olds[i] if i < len(olds) else None)
+    apps = table(folder, "loan_applications")
+    cols = ["STATUS", "BELONG_SALE_MANAGER", "COMPANY_NAME", "loan_status", "make_send", "APP_CODE"]
+    expect = set()
+    for a in apps.to_dict("records"):
+        f = first.get(a["APP_NO"])
+        if not f or f[1] not in ("UPDATE", "DELETE"):
+            continue
+        pre = dict(f[2])
+        for k, v in (f[3] or {}).items():
+            if k in pre:
+                pre[k] = v
+        for c in cols:
+            if c in pre:
+                tv = a[c] if isinstance(a[c], str) else None
+                if tv != pre[c]:
+                    expect.add((a["APP_NO"], c))
+    got = {(r.app_no, r.column_name) for r in loans.snapshot_change_mismatch(spark, data_dir(folder)).collect()
+           if r.column_name in cols}
+    assert got == expect
