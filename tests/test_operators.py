@@ -58,6 +58,7 @@ def _envelope(data, old=None, typ="UPDATE", es=1_767_000_000_000, table="loan_ap
 
 
 def test_unreadable_messages_are_set_apart(spark):
+    # Broken payloads made up for the test: truncated, blank, array, trailing text, byte-order mark.
     vals = ["{bad", "", "   ", None, "{}", "[1]", '{"type":"INSERT"} trailing', "﻿{}"]
     df = topic_df(spark, [("b", 0, i, None, v, _t(3)) for i, v in enumerate(vals)])
     d = cdc.decode(df)
@@ -80,6 +81,7 @@ def test_row_images_keep_values_intact(spark):
 
 
 def test_select_fields_match_key_case_exactly(spark):
+    # A made-up row: lower-case status key, an impossible date and a time with a line break.
     text = _envelope([{"status": "20", "APP_CODE": "A1", "LOAN_TIME": "2026-02-30 10:00:00",
                        "first_submit": "2026-01-05 08:09:10\n"}])
     df = topic_df(spark, [("b", 0, 0, None, text, _t(3))])
@@ -199,6 +201,7 @@ def test_lines_and_fanout(spark):
 
 
 def test_json_lines_types_by_kind(spark):
+    # Made-up JSON lines, including a truncated one and a non-object line.
     content = "\n".join(['{"app_code":"A","event":"e","amount":1.005,"note":"\\u4e2d"}',
                          "  ", '{"app_code":7,"amount":"3"}', "[1]", '{"amount":2', ""])
     f = spark.createDataFrame([("x.json", content), ("y.txt", "{}")], "file_name string, content string")
@@ -210,6 +213,7 @@ def test_json_lines_types_by_kind(spark):
 
 
 def test_offset_saves_parsing_and_resume(spark):
+    # Made-up saves, including malformed offset texts.
     saves = spark.createDataFrame([
         ("/c/x/t", _t(1), "0:5, 1:7,"), ("/c/x/t", _t(2), "0:8"), ("/c/x/t", _t(3), "0:x"),
         ("/c/x/t", _t(4), "7"), ("/c/x/t", _t(5), None), ("/c/x/t", _t(6), "1:2,1:3"), ("/c/x/t", _t(7), "")],

@@ -78,6 +78,7 @@ def test_ledger_resume_modes(spark, tmp_path):
 
 
 def test_strict_capture_fails_on_unreadable_message(spark, tmp_path):
+    # One valid change and one truncated payload, both made up for the test.
     root = str(tmp_path / "feed")
     feed(spark, root, 0, [("b", 0, 0, None, '{"type":"INSERT","data":[{"A":"1"}]}',
                            dt.datetime(2026, 1, 1, tzinfo=UTC)),
