@@ -22,8 +22,12 @@ def json_lines_split(spark, data_dir):
     return files.json_lines(files.split_lines(_files(spark, data_dir)))
 
 
-def json_lines_load(spark, data_dir):
-    return json_lines_split(spark, data_dir)[0]
+def json_lines_load(spark, data_dir, rejects_path=None):
+    """Typed JSON-lines records; with ``rejects_path`` the rejected lines (file, line, text) are written there."""
+    good, rejected = json_lines_split(spark, data_dir)
+    if rejects_path:
+        rejected.write.mode("overwrite").parquet(rejects_path)
+    return good
 
 
 def publish_file_lines(spark, data_dir, bootstrap_servers, topic, producer_options=None):

@@ -106,12 +106,19 @@ def json_fields_split(spark, data_dir, topic=SENSOR_TOPIC):
     return good, rejected
 
 
-def json_fields(spark, data_dir, topic=SENSOR_TOPIC):
-    return json_fields_split(spark, data_dir, topic)[0]
-
-
-def offset_ledger_load(spark, data_dir):
-    return off.resume_offsets(read_table(spark, data_dir, "offset_saves"))
+def json_fields(spark, data_dir, topic=SENSOR_TOPIC, rejects_path=None):
+    good, rejected = json_fields_split(spark, data_dir, topic)
+    if rejects_path:
+        rejected.write.mode("overwrite").parquet(rejects_path)
+    return good
+
+
+def offset_ledger_load(spark, data_dir, rejects_path=None):
+    """Resume offsets per consumer path and partition; invalid saves optionally written apart."""
+    saves = read_table(spark, data_dir, "offset_saves")
+    if rejects_path:
+        off.parse_saves(saves)[1].write.mode("overwrite").parquet(rejects_path)
+    return off.resume_offsets(saves)
 
 
 def consumer_lag(spark, data_dir):

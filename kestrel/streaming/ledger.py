@@ -56,6 +56,13 @@ def positions_from_ledger(ledger: DataFrame, job: str, topic: str, resume: str =
             .groupBy("part_id").agg(F.max_by(col, "batch_id").alias("resume_offset")))
 
 
+def merge_positions(saved: DataFrame, from_ledger: DataFrame) -> DataFrame:
+    """Resume points: the ledger's where it has a partition, the saved consumer offset elsewhere."""
+    return (saved.withColumnRenamed("resume_offset", "_saved")
+            .join(from_ledger.withColumnRenamed("resume_offset", "_ledger"), "part_id", "full_outer")
+            .select("part_id", F.coalesce("_ledger", "_saved").alias("resume_offset")))
+
+
 def resumable_reader(stream: DataFrame, positions: DataFrame, topic: str, out_path: str,
                      ledger_path: str, job: str, start: str = "latest", output_format: str = "parquet",
                      output_partitions: int = 1):

@@ -92,3 +92,32 @@ def test_strict_capture_fails_on_unreadable_message(spark, tmp_path):
         jobs.change_capture(file_topic_stream(spark, root, SCHEMA), str(tmp_path / "c2"),
                             str(tmp_path / "q2"), str(tmp_path / "ck2"), strict=True, drain=True)
     assert "unreadable change message" in str(err.value) or isinstance(err.value, InvalidMessageError)
+
+
+def test_batch_replayed_after_failure_counts_once(spark, tmp_path):
+    from kestrel.streaming import counts
+    from kestrel.streaming.runner import run_to_end
+    root, ck = str(tmp_path / "feed"), str(tmp_path / "ck")
+    conn = derby()
+    feed(spark, root, 0, [msg(0, "a"), msg(1, "b")])
+    feed(spark, root, 1, [msg(2, "a", 2), msg(3, "c", 2)])
+    feed(spark, root, 2, [msg(4, "a", 3)])
+    sink = counts.jdbc_history_sink(conn, "HIST")
+    failed = {"done": False}
+
+    def flaky(df, epoch_id):
+        sink(df, epoch_id)  # rows of this batch are already committed when the job dies
+        if epoch_id == 1 and not failed["done"]:
+            failed["done"] = True
+            raise RuntimeError("simulated executor loss after the sink wrote")
+
+    def writer():
+        totals = counts.running_totals(file_topic_stream(spark, root, SCHEMA))
+        return totals.writeStream.outputMode("update").foreachBatch(flaky)
+    with pytest.raises(Exception):
+        run_to_end(writer(), ck)
+    run_to_end(writer(), ck)
+    hist = jdbc.read_table(spark, conn, "HIST")
+    assert hist.count() > hist.dropDuplicates(["batch_id", "msg_value"]).count()
+    totals = {r.msg_value: r.total for r in current_totals_from_history(hist).collect()}
+    assert totals == {"a": 3, "b": 1, "c": 1}
