@@ -56,7 +56,7 @@ def frequent_values(messages: DataFrame, max_rows: int = 20, min_share: float =
     totals = (merged.where(F.col("msg_value").isNull()).groupBy("topic")
               .agg(F.sum("n").alias("messages")))
     candidates = (merged.where(F.col("msg_value").isNotNull())
-                  .join(F.broadcast(totals), "topic")
+                  .join(F.broadcast(totals), "topic")  # one row per topic
                   .where(F.col("est") >= F.col("messages") * F.lit(min_share))
                   .withColumnRenamed("est", "est_count"))
     return (top_k_per_group(candidates, "topic", "msg_value", "est_count", max_rows)
