@@ -51,23 +51,6 @@ def parse_once(df, text: Column, fields_ddl: str, out: str):
     return staged.withColumn(out, F.when(ok, p[_WRAP_KEY])).drop("_parsed")
 
 
-def parse_object(text: Column, fields_ddl: str) -> Column:
-    """Parse ``text`` as one JSON object into a struct of ``fields_ddl``; NULL unless valid.
-
-    The struct is read through the wrapper (one parse per row); a corrupt-record column
-    catches any syntax error, including trailing text after the object.
-    """
-    schema = f"`{_WRAP_KEY}` STRUCT<{fields_ddl}>, `{_CORRUPT}` STRING"
-    parsed = F.from_json(_wrapped(text), schema, {"columnNameOfCorruptRecord": _CORRUPT,
-                                                    "mode": "PERMISSIVE"})
-    ok = text.rlike(_LEADING_BRACE) & parsed[_CORRUPT].isNull() & parsed[_WRAP_KEY].isNotNull()
-    return F.when(ok, parsed[_WRAP_KEY])
-
-
-def parse_envelope(text: Column) -> Column:
-    return parse_object(text, ENVELOPE_FIELDS)
-
-
 def reject_reason(text: Column, parsed: Column) -> Column:
     """'null', 'empty' (blank text) or 'malformed' for a payload that is not one JSON object."""
     return (F.when(text.isNull(), F.lit("null"))
@@ -75,11 +58,6 @@ def reject_reason(text: Column, parsed: Column) -> Column:
             .when(parsed.isNull(), F.lit("malformed")))
 
 
-def is_one_object(text: Column) -> Column:
-    """True when ``text`` is exactly one JSON object (duplicate keys allowed)."""
-    return F.coalesce(parse_object(text, "`__probe__` STRING").isNotNull(), F.lit(False))
-
-
 def object_fields_first_wins(text: Column) -> Column:
     """Top-level members as MAP<STRING,STRING>; on a repeated key the first occurrence wins.
 

@@ -12,8 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from kestrel.functions.convert import strip_ws, text_to_bigint, text_to_decimal, text_to_type, \
-    value_to_text
+from kestrel.functions.convert import text_to_bigint, text_to_decimal, text_to_type, value_to_text
 from kestrel.functions.times import epoch_millis_to_instant, parse_wall_clock
 from kestrel.operators.cdc import image_value
 
@@ -216,11 +215,3 @@ def snapshot_mismatch(start: DataFrame, changes: DataFrame, key: str = "APP_NO")
     return (joined.select(F.col("_k").alias("app_no"), F.explode(F.array(*checks)).alias("_c"))
             .where(F.col("_c.present") & F.col("_c.differs"))
             .select("app_no", "_c.column_name", "_c.table_value", "_c.change_value"))
-
-
-def rep_id(text: Column) -> Column:
-    return text_to_bigint(text)
-
-
-def rep_text(text: Column) -> Column:
-    return strip_ws(text)

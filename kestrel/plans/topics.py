@@ -30,10 +30,6 @@ def running_value_count(spark, data_dir, length="1 day", topics=None):
     return msg.running_value_count(msg.with_batch_id(_topics(spark, data_dir, topics), length))
 
 
-def message_value_totals(spark, data_dir, topics=None):
-    return msg.value_totals(_topics(spark, data_dir, topics))
-
-
 def offset_ranges(spark, data_dir, length="1 day", topics=None):
     return msg.offset_ranges(msg.with_batch_id(_topics(spark, data_dir, topics), length))
 
@@ -129,8 +125,3 @@ def consumer_lag(spark, data_dir):
 def topic_resume(spark, data_dir, zk_path=DEFAULT_RESUME_PATH, start="latest"):
     return off.topic_resume(read_table(spark, data_dir, "offset_saves"), _topics(spark, data_dir),
                             zk_path, start)
-
-
-def resumable_topic_lines(spark, data_dir, zk_path=DEFAULT_RESUME_PATH, start="latest"):
-    rows = topic_resume(spark, data_dir, zk_path, start)
-    return rows.withColumn("line", msg.labelled_line(F.col("msg_key"), F.col("msg_value")))
