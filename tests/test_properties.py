@@ -296,3 +296,116 @@ def test_snapshot_mismatch_string_columns(spark, folder):
     got = {(r.app_no, r.column_name) for r in loans.snapshot_change_mismatch(spark, data_dir(folder)).collect()
            if r.column_name in cols}
     assert got == expect
+
+
+def _loan_rows(folder, dedup):
+    """Decoded loan rows in change order, optionally without redeliveries and replays."""
+    m = distinct(table(folder, "loan_binlog"))
+    rows = []
+    for r in m.itertuples():
+        parsed = _json_object(r.msg_value)
+        if parsed is None or not isinstance(parsed[0], dict) or parsed[0].get("table") != "loan_application":
+            continue
+        env = parsed[0]
+        olds = env.get("old") or []
+        es = env.get("es") if isinstance(env.get("es"), int) else None
+        for i, el in enumerate(env.get("data") or []):
+            rows.append({"topic": r.topic, "part_id": r.part_id, "msg_offset": r.msg_offset, "i": i, "es": es,
+                         "type": env.get("type"), "el": el, "old": olds[i] if i < len(olds) else None})
+    if dedup:
+        first = {}
+        for row in rows:
+            k = (row["topic"], row["part_id"], row["type"], row["es"],
+                 json.dumps(row["el"], sort_keys=True, ensure_ascii=False))
+            if k not in first or (row["msg_offset"], row["i"]) < (first[k]["msg_offset"], first[k]["i"]):
+                first[k] = row
+        rows = list(first.values())
+    rows.sort(key=lambda x: (x["es"] if x["es"] is not None else -(1 << 62), x["part_id"], x["msg_offset"], x["i"]))
+    return rows
+
+
+def _dec(text):
+    from decimal import ROUND_HALF_UP, Decimal, InvalidOperation
+    try:
+        return Decimal(str(text)).quantize(Decimal("0.01"), rounding=ROUND_HALF_UP)
+    except (InvalidOperation, TypeError, ValueError):
+        return None
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_payout_corrections_against_python(spark, folder):
+    from decimal import Decimal, InvalidOperation
+    by_app = defaultdict(list)
+    for row in _loan_rows(folder, dedup=True):
+        if row["el"].get("APP_CODE") is not None:
+            by_app[row["el"]["APP_CODE"]].append(row)
+
+    def num(text):
+        try:
+            return Decimal(str(text)) if text is not None else None
+        except InvalidOperation:
+            return None
+    expect = {}
+    for app, rows in by_app.items():
+        pay = next((k for k, r in enumerate(rows) if r["el"].get("LOAN_TIME") is not None), None)
+        if pay is None:
+            continue
+        fixes = sum(1 for r in rows[pay + 1:]
+                    if r["type"] == "UPDATE" and isinstance(r["old"], dict) and "R_LOAN_AMOUNT" in r["old"]
+                    and num(r["old"]["R_LOAN_AMOUNT"]) != num(r["el"].get("R_LOAN_AMOUNT")))
+        if fixes:
+            expect[app] = (_dec(rows[pay]["el"].get("R_LOAN_AMOUNT")), _dec(rows[-1]["el"].get("R_LOAN_AMOUNT")), fixes)
+    got = {r.app_code: (r.paid_amount, r.final_amount, r.corrections)
+           for r in loans.loan_payout_corrections(spark, data_dir(folder)).collect()}
+    assert got == expect
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_version_history_against_python(spark, folder):
+    import datetime as dt
+    apps = table(folder, "loan_applications")
+    expect = set()
+    start_nos = set()
+    for a in apps.to_dict("records"):
+        start_nos.add(a["APP_NO"])
+        expect.add((a["APP_NO"], 0, None, a["STATUS"] if isinstance(a["STATUS"], str) else None))
+    counters = defaultdict(int)
+    last_from = {}
+    for row in _loan_rows(folder, dedup=True):
+        try:
+            no = int(str(row["el"].get("APP_NO")).strip())
+        except (TypeError, ValueError):
+            continue
+        counters[no] += 1
+        expect.add((no, counters[no], row["type"], row["el"].get("STATUS")))
+        last_from[no] = row["es"]
+    got_rows = loans.loan_version_history(spark, data_dir(folder)).collect()
+    got = {(r.APP_NO, r.version, r.change_type, r.status) for r in got_rows}
+    assert got == expect
+    for r in got_rows:
+        if r.valid_to is None and r.APP_NO in last_from and r.version > 0:
+            es = last_from[r.APP_NO]
+            assert es is None or int(r.valid_from.replace(tzinfo=dt.timezone.utc).timestamp() * 1000) == es
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_current_state_against_python(spark, folder):
+    apps = table(folder, "loan_applications")
+    state = {a["APP_NO"]: (a["STATUS"] if isinstance(a["STATUS"], str) else None,
+                           None if pd.isna(a["R_LOAN_AMOUNT"]) else a["R_LOAN_AMOUNT"])
+             for a in apps.to_dict("records")}
+    latest = {}
+    for row in _loan_rows(folder, dedup=False):
+        try:
+            no = int(str(row["el"].get("APP_NO")).strip())
+        except (TypeError, ValueError):
+            continue
+        latest[no] = row
+    for no, row in latest.items():
+        if row["type"] == "DELETE":
+            state.pop(no, None)
+        else:
+            state[no] = (row["el"].get("STATUS"), _dec(row["el"].get("R_LOAN_AMOUNT")))
+    got = {r.APP_NO: (r.STATUS, r.R_LOAN_AMOUNT)
+           for r in loans.loan_current_state(spark, data_dir(folder)).select("APP_NO", "STATUS", "R_LOAN_AMOUNT").collect()}
+    assert got == state
