@@ -52,11 +52,18 @@ def latest_by(changes: DataFrame, key: str, payload: list[str]) -> DataFrame:
 
 
 def payout_totals(changes: DataFrame) -> DataFrame:
-    """Daily count and amount of paid-out loans at each application's latest state."""
-    latest = latest_by(changes, "app_code", ["change_type", "row_image"])
+    """Daily count and amount of paid-out loans at each application's latest state.
+
+    Only the two image values the result needs travel through the latest-change aggregate,
+    not the whole row image.
+    """
+    slim = changes.select("app_code", "_order", "change_type",
+                          image_value("LOAN_TIME").alias("_loan_time"),
+                          image_value("R_LOAN_AMOUNT").alias("_amount_text"))
+    latest = latest_by(slim, "app_code", ["change_type", "_loan_time", "_amount_text"])
     paid = (latest.where(~F.col("change_type").eqNullSafe("DELETE"))
-            .select(F.to_date(parse_wall_clock(image_value("LOAN_TIME"))).alias("loan_date"),
-                    text_to_decimal(image_value("R_LOAN_AMOUNT"), 10, 2).alias("_amount"))
+            .select(F.to_date(parse_wall_clock(F.col("_loan_time"))).alias("loan_date"),
+                    text_to_decimal(F.col("_amount_text"), 10, 2).alias("_amount"))
             .where(F.col("loan_date").isNotNull()))
     return (paid.groupBy("loan_date")
             .agg(F.count(F.lit(1)).alias("loan_count"),
@@ -138,14 +145,16 @@ def status_transitions(changes: DataFrame) -> DataFrame:
 
 def application_funnel(changes: DataFrame, approved: tuple[str, ...] = APPROVED_STATUSES) -> DataFrame:
     """Creation-month cohorts of applications first seen as INSERT, by stage reached."""
-    per_app = (changes.where(F.col("app_code").isNotNull())
-               .groupBy("app_code")
-               .agg(F.min_by(F.struct("change_type", image_value("CREATE_TIME").alias("ct")),
-                             F.col("_order")).alias("_first"),
+    slim = (changes.where(F.col("app_code").isNotNull())
+            .select("app_code", "_order", "change_type",
+                    image_value("CREATE_TIME").alias("_ct"),
+                    image_value("first_submit").isNotNull().cast("int").alias("_sub"),
+                    F.coalesce(image_value("STATUS").isin(*approved), F.lit(False)).cast("int").alias("_appr"),
+                    image_value("LOAN_TIME").isNotNull().cast("int").alias("_paid")))
+    per_app = (slim.groupBy("app_code")
+               .agg(F.min_by(F.struct("change_type", F.col("_ct").alias("ct")), F.col("_order")).alias("_first"),
                     F.max_by(F.col("change_type"), F.col("_order")).alias("_last_type"),
-                    F.max(image_value("first_submit").isNotNull().cast("int")).alias("_sub"),
-                    F.max(image_value("STATUS").isin(*approved).cast("int")).alias("_appr"),
-                    F.max(image_value("LOAN_TIME").isNotNull().cast("int")).alias("_paid")))
+                    F.max("_sub").alias("_sub"), F.max("_appr").alias("_appr"), F.max("_paid").alias("_paid")))
     cohort = (per_app.where(F.col("_first.change_type") == "INSERT")
               .withColumn("cohort_month", F.substring(F.col("_first.ct"), 1, 7)))
     return (cohort.groupBy("cohort_month")
@@ -182,13 +191,16 @@ def payout_corrections(changes: DataFrame) -> DataFrame:
 
 
 def deleted_applications(changes: DataFrame) -> DataFrame:
-    latest = latest_by(changes, "app_code", ["change_type", "row_image", "es"])
+    slim = changes.select("app_code", "_order", "change_type", "es",
+                          image_value("APP_NO").alias("_app_no"), image_value("STATUS").alias("_status"),
+                          image_value("LOAN_TIME").alias("_loan_time"))
+    latest = latest_by(slim, "app_code", ["change_type", "es", "_app_no", "_status", "_loan_time"])
     return (latest.where(F.col("change_type") == "DELETE")
             .select("app_code",
-                    text_to_bigint(image_value("APP_NO")).alias("app_no"),
+                    text_to_bigint(F.col("_app_no")).alias("app_no"),
                     epoch_millis_to_instant(F.col("es")).alias("deleted_at"),
-                    image_value("STATUS").alias("last_status"),
-                    image_value("LOAN_TIME").isNotNull().alias("was_paid_out")))
+                    F.col("_status").alias("last_status"),
+                    F.col("_loan_time").isNotNull().alias("was_paid_out")))
 
 
 def snapshot_mismatch(start: DataFrame, changes: DataFrame, key: str = "APP_NO") -> DataFrame:
