@@ -120,15 +120,15 @@ def version_history(start: DataFrame, changes: DataFrame) -> DataFrame:
                       F.col("STATUS").alias("status"),
                       F.col("R_LOAN_AMOUNT").cast("decimal(10,2)").alias("r_loan_amount"),
                       F.col("LOAN_TIME").cast("timestamp_ntz").alias("loan_time"))
-    by_order = Window.partitionBy("loan_no").orderBy("_order")
-    vn = (changes.where(F.col("loan_no").isNotNull())
-          .select(F.col("loan_no").alias("APP_NO"),
-                  F.row_number().over(by_order).alias("version"),
-                  "change_type",
-                  epoch_millis_to_instant(F.col("es")).alias("valid_from"),
-                  image_value("STATUS").alias("status"),
-                  text_to_decimal(image_value("R_LOAN_AMOUNT"), 10, 2).alias("r_loan_amount"),
-                  parse_wall_clock(image_value("LOAN_TIME")).alias("loan_time")))
+    slim = (changes.where(F.col("loan_no").isNotNull())
+            .select(F.col("loan_no").alias("APP_NO"), "_order", "change_type",
+                    epoch_millis_to_instant(F.col("es")).alias("valid_from"),
+                    image_value("STATUS").alias("status"),
+                    text_to_decimal(image_value("R_LOAN_AMOUNT"), 10, 2).alias("r_loan_amount"),
+                    parse_wall_clock(image_value("LOAN_TIME")).alias("loan_time")))
+    by_order = Window.partitionBy("APP_NO").orderBy("_order")
+    vn = slim.select("APP_NO", F.row_number().over(by_order).alias("version"), "change_type",
+                     "valid_from", "status", "r_loan_amount", "loan_time")
     versions = v0.unionByName(vn)
     nxt = F.lead("valid_from").over(Window.partitionBy("APP_NO").orderBy("version"))
     return versions.select("APP_NO", F.col("version").cast("int"), "change_type", "valid_from",
@@ -167,22 +167,22 @@ def application_funnel(changes: DataFrame, approved: tuple[str, ...] = APPROVED_
 
 def payout_corrections(changes: DataFrame) -> DataFrame:
     """Loans whose amount was corrected by an UPDATE after the payout change."""
-    amount = text_to_decimal(image_value("R_LOAN_AMOUNT"), 10, 2)
-    c = changes.where(F.col("app_code").isNotNull())
-    payout = (c.where(image_value("LOAN_TIME").isNotNull())
+    old_has_amount = F.coalesce(F.map_contains_key(F.col("old_image"), F.lit("R_LOAN_AMOUNT")), F.lit(False))
+    wide_new = image_value("R_LOAN_AMOUNT").try_cast("decimal(38,18)")
+    wide_old = image_value("R_LOAN_AMOUNT", "old_image").try_cast("decimal(38,18)")
+    c = (changes.where(F.col("app_code").isNotNull())
+         .select("app_code", "_order",
+                 text_to_decimal(image_value("R_LOAN_AMOUNT"), 10, 2).alias("_amount"),
+                 image_value("LOAN_TIME").isNotNull().alias("_paid"),
+                 ((F.col("change_type") == "UPDATE") & old_has_amount
+                  & ~wide_old.eqNullSafe(wide_new)).alias("_fix")))
+    payout = (c.where("_paid")
               .groupBy("app_code")
-              .agg(F.min_by(F.struct(amount.alias("paid_amount"), F.col("_order").alias("_po")),
+              .agg(F.min_by(F.struct(F.col("_amount").alias("paid_amount"), F.col("_order").alias("_po")),
                             F.col("_order")).alias("_p"))
               .select("app_code", "_p.paid_amount", "_p._po"))
-    final = (c.groupBy("app_code")
-             .agg(F.max_by(amount, F.col("_order")).alias("final_amount")))
-    old_amt = F.col("old_image")
-    wide_new = image_value("R_LOAN_AMOUNT").try_cast("decimal(38,18)")
-    wide_old = image_value("R_LOAN_AMOUNT", "old_image").try_cast("decimal(38,18)")
-    fixes = (c.where((F.col("change_type") == "UPDATE") & old_amt.isNotNull()
-                     & F.map_contains_key(old_amt, F.lit("R_LOAN_AMOUNT"))
-                     & ~wide_old.eqNullSafe(wide_new))
-             .select("app_code", "_order")
+    final = c.groupBy("app_code").agg(F.max_by("_amount", F.col("_order")).alias("final_amount"))
+    fixes = (c.where(F.coalesce(F.col("_fix"), F.lit(False))).select("app_code", "_order")
              .join(payout.select("app_code", "_po"), "app_code")
              .where(F.col("_order") > F.col("_po"))
              .groupBy("app_code").agg(F.count(F.lit(1)).alias("corrections")))
