@@ -409,3 +409,21 @@ def test_current_state_against_python(spark, folder):
     got = {r.APP_NO: (r.STATUS, r.R_LOAN_AMOUNT)
            for r in loans.loan_current_state(spark, data_dir(folder)).select("APP_NO", "STATUS", "R_LOAN_AMOUNT").collect()}
     assert got == state
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    from pyspark.sql import functions as F
+    from pyspark.sql import types as T
+    from kestrel.plans import cdc as cdc_plans
+
+    def fingerprint(df):
+        cols = [(F.unix_micros(F.col(f.name)) if isinstance(f.dataType, T.TimestampType)
+                 else F.col(f.name).cast("string")).alias(f.name) for f in df.schema.fields]
+        return sorted(repr(tuple(r)) for r in df.select(*cols).collect())
+    utc, east = spark.newSession(), spark.newSession()
+    utc.conf.set("spark.sql.session.timeZone", "UTC")
+    east.conf.set("spark.sql.session.timeZone", "Asia/Shanghai")
+    folder = data_dir("odd")
+    for job in (loans.loan_payout_totals, topics.distinct_keys_approx, cdc_plans.change_type_statistics,
+                topics.late_messages, loans.loan_state_as_of, cdc_plans.cdc_select_fields):
+        assert fingerprint(job(utc, folder)) == fingerprint(job(east, folder)), job.__name__
