@@ -104,14 +104,20 @@ def change_rows(images: DataFrame) -> DataFrame:
 
 
 def change_type_statistics(decoded: DataFrame) -> DataFrame:
-    """Messages and changed rows per (table, change type, day of the change at UTC+8)."""
+    """Messages and changed rows per (table, change type, day of the change at UTC+8).
+
+    Works on de-duplicated or raw decoded messages: the per-message facts are made
+    distinct on the message key first (copies are identical), so only small rows shuffle.
+    """
     data = F.col("env.data")
     rows = F.when(data.isNotNull(), F.size(data)).otherwise(F.lit(0))
     event_date = offset_date(epoch_millis_to_instant(F.col("env.es")), DATABASE_UTC_OFFSET_HOURS)
-    return (readable(decoded)
-            .select(F.col("env.table").alias("table_name"), F.col("env.type").alias("change_type"),
-                    event_date.alias("event_date"), rows.alias("_rows"))
-            .groupBy("table_name", "change_type", "event_date")
+    per_message = (readable(decoded)
+                   .select(*MESSAGE_KEY, F.col("env.table").alias("table_name"),
+                           F.col("env.type").alias("change_type"), event_date.alias("event_date"),
+                           rows.alias("_rows"))
+                   .distinct())
+    return (per_message.groupBy("table_name", "change_type", "event_date")
             .agg(F.count(F.lit(1)).alias("messages"), F.sum("_rows").cast("bigint").alias("changed_rows")))
 
 
@@ -149,8 +155,9 @@ def schema_drift(decoded: DataFrame) -> DataFrame:
     """(table, column, declared type) with first/last time seen and the number of messages."""
     declared = (readable(decoded)
                 .where(F.col("env.mysqlType").isNotNull())
-                .select(F.col("env.table").alias("table_name"), F.col("env.es").alias("es"),
-                        F.explode(F.col("env.mysqlType")).alias("column_name", "mysql_type")))
+                .select(*MESSAGE_KEY, F.col("env.table").alias("table_name"), F.col("env.es").alias("es"),
+                        F.explode(F.col("env.mysqlType")).alias("column_name", "mysql_type"))
+                .distinct())
     return (declared.groupBy("table_name", "column_name", "mysql_type")
             .agg(epoch_millis_to_instant(F.min("es")).alias("first_seen"),
                  epoch_millis_to_instant(F.max("es")).alias("last_seen"),
@@ -167,8 +174,9 @@ def capture_lag(decoded: DataFrame, accuracy: int = 10_000) -> DataFrame:
     hour_ms = MICROS_PER_HOUR // 1000
     lags = (readable(decoded)
             .where(es.isNotNull() & ts.isNotNull())
-            .select(epoch_millis_to_instant(es - F.pmod(es, F.lit(hour_ms))).alias("event_hour"),
-                    (ts - es).alias("lag_ms")))
+            .select(*MESSAGE_KEY, epoch_millis_to_instant(es - F.pmod(es, F.lit(hour_ms))).alias("event_hour"),
+                    (ts - es).alias("lag_ms"))
+            .distinct())
     q = F.percentile_approx("lag_ms", [0.5, 0.95], accuracy)
     return (lags.groupBy("event_hour")
             .agg(F.count(F.lit(1)).alias("messages"), q.alias("_q"), F.max("lag_ms").alias("max_lag_ms"))

@@ -16,16 +16,27 @@ def decoded(spark, data_dir, header_only=False):
                       fields)
 
 
+def parsed_in_place(spark, data_dir):
+    """Every stored message row parsed where it is read (header members only), copies included.
+
+    Jobs built on this make their small output distinct on the message key instead of
+    shuffling raw payloads to de-duplicate them first; copies are identical, so the result
+    is the same.
+    """
+    raw = read_topic_table(spark, data_dir, "loan_binlog").select(*cdc.MESSAGE_KEY, "msg_value")
+    return cdc.decode(raw, cdc.ENVELOPE_HEADER_FIELDS)
+
+
 def images(spark, data_dir):
     return cdc.row_images(decoded(spark, data_dir))
 
 
 def cdc_event_type(spark, data_dir):
-    return cdc.event_types(decoded(spark, data_dir, header_only=True))
+    return cdc.event_types(parsed_in_place(spark, data_dir)).distinct()
 
 
 def cdc_quarantine(spark, data_dir):
-    return cdc.quarantine(decoded(spark, data_dir, header_only=True))
+    return cdc.quarantine(parsed_in_place(spark, data_dir)).distinct()
 
 
 def cdc_row_images(spark, data_dir):
@@ -41,7 +52,7 @@ def cdc_change_rows(spark, data_dir):
 
 
 def change_type_statistics(spark, data_dir):
-    return cdc.change_type_statistics(decoded(spark, data_dir, header_only=True))
+    return cdc.change_type_statistics(parsed_in_place(spark, data_dir))
 
 
 def deduplicated_images(spark, data_dir):
@@ -55,15 +66,15 @@ def cdc_delivery_dedup(spark, data_dir):
 
 
 def cdc_ddl_events(spark, data_dir):
-    return cdc.ddl_events(decoded(spark, data_dir, header_only=True))
+    return cdc.ddl_events(parsed_in_place(spark, data_dir)).distinct()
 
 
 def cdc_schema_drift(spark, data_dir):
-    return cdc.schema_drift(decoded(spark, data_dir, header_only=True))
+    return cdc.schema_drift(parsed_in_place(spark, data_dir))
 
 
 def cdc_capture_lag(spark, data_dir):
-    return cdc.capture_lag(decoded(spark, data_dir, header_only=True))
+    return cdc.capture_lag(parsed_in_place(spark, data_dir))
 
 
 def cdc_changed_columns(spark, data_dir):
