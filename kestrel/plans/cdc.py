@@ -27,6 +27,12 @@ def parsed_in_place(spark, data_dir):
     return cdc.decode(raw, cdc.ENVELOPE_HEADER_FIELDS)
 
 
+def images_in_place(spark, data_dir):
+    """Row images of every stored message row, copies included (parsed where read)."""
+    raw = read_topic_table(spark, data_dir, "loan_binlog").select(*cdc.MESSAGE_KEY, "msg_value")
+    return cdc.row_images(cdc.decode(raw))
+
+
 def images(spark, data_dir):
     return cdc.row_images(decoded(spark, data_dir))
 
@@ -44,7 +50,7 @@ def cdc_row_images(spark, data_dir):
 
 
 def cdc_select_fields(spark, data_dir):
-    return cdc.select_fields(images(spark, data_dir))
+    return cdc.select_fields(images_in_place(spark, data_dir)).distinct()
 
 
 def cdc_change_rows(spark, data_dir):
@@ -78,4 +84,4 @@ def cdc_capture_lag(spark, data_dir):
 
 
 def cdc_changed_columns(spark, data_dir):
-    return cdc.changed_columns(images(spark, data_dir))
+    return cdc.changed_columns(images_in_place(spark, data_dir)).distinct()
