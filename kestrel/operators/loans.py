@@ -91,8 +91,15 @@ def current_state(start: DataFrame, changes: DataFrame, as_of_ms: int | None = N
                                                   if n not in start.columns])
     if as_of_ms is not None:
         changes = changes.where(F.col("es") <= F.lit(as_of_ms))
-    latest = (latest_by(changes.withColumn(key, F.col("loan_no")), key, ["change_type", "row_image"])
-              .select(F.col(key).alias("_k"), "change_type", "row_image"))
+    # Type the image before the latest-change aggregate: a compact typed struct travels
+    # through the sort instead of the whole text map.
+    typed_cols = _typed_image(F.col("row_image"), schema, key)
+    slim = (changes.where(F.col("loan_no").isNotNull())
+            .select(F.col("loan_no").alias("_k"), "_order", "change_type",
+                    F.struct(*typed_cols).alias("_img")))
+    latest = (slim.groupBy("_k")
+              .agg(F.max_by(F.struct("change_type", "_img"), F.col("_order")).alias("_l"))
+              .select("_k", F.col("_l.change_type").alias("change_type"), F.col("_l._img").alias("_img")))
     base = start
     for n, t in LATE_COLUMNS:
         if n not in base.columns:
@@ -100,14 +107,12 @@ def current_state(start: DataFrame, changes: DataFrame, as_of_ms: int | None = N
     base = base.select(*[F.col(f.name) for f in schema.fields])
     joined = base.join(latest, base[key] == latest["_k"], "full_outer")
     has_change = F.col("_k").isNotNull()
-    typed = dict(zip([f.name for f in schema.fields if f.name != key],
-                     _typed_image(F.col("row_image"), schema, key)))
     out = []
     for f in schema.fields:
         if f.name == key:
             out.append(F.coalesce(F.col("_k"), base[key]).cast(f.dataType).alias(key))
         else:
-            out.append(F.when(has_change, typed[f.name]).otherwise(base[f.name]).alias(f.name))
+            out.append(F.when(has_change, F.col("_img")[f.name]).otherwise(base[f.name]).alias(f.name))
     return (joined.where(~(has_change & F.col("change_type").eqNullSafe("DELETE")))
             .select(*out))
 
