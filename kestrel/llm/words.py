@@ -17,8 +17,9 @@ SLICE_BYTES = 2_000_000
 
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 2**64)
-_BYTE = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
-_BYTE[65:91] = _BYTE[97:123]
+EVERY_BYTE = np.random.Generator(np.random.PCG64(7)).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+ANY_CASE = EVERY_BYTE.copy()
+ANY_CASE[65:91] = ANY_CASE[97:123]
 _SEPARATOR = np.zeros(256, bool)
 _SEPARATOR[[9, 10, 11, 12, 13, 32]] = True
 
@@ -50,7 +51,7 @@ def _table(name: str, base: int, n: int) -> np.ndarray:
     return _tables[name][:n]
 
 
-def texts_as_bytes(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def texts_as_bytes(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Slices of a text column: first row, bytes of its texts, and where each text begins
     and the last ends. A null counts as an empty text."""
     column = column.cast(pa.large_string())
@@ -63,7 +64,7 @@ def texts_as_bytes(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarr
     data = np.frombuffer(data, np.uint8) if data is not None else np.zeros(0, np.uint8)
     row = 0
     while row < len(column):
-        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + SLICE_BYTES, "right")) - 1)
+        end = max(row + 1, int(np.searchsorted(offsets, offsets[row] + slice_bytes, "right")) - 1)
         yield row, data[offsets[row]:offsets[end]], offsets[row:end + 1] - offsets[row]
         row = end
 
@@ -84,10 +85,10 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, np.flatnonzero(ends), np.searchsorted(starts, offsets)
 
 
-def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word."""
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = ANY_CASE) -> np.ndarray:
+    """A 64-bit hash of each span of bytes, from a value per byte."""
     running = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_BYTE[data] * _table("powers", _BASE, len(data)), out=running[1:])
+    np.cumsum(values[data] * _table("powers", _BASE, len(data)), out=running[1:])
     return mix((running[ends] - running[starts]) * _table("inverse", _BASE_INVERSE, len(data) + 1)[starts])
 
 
@@ -98,7 +99,7 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[tuple[int, list[np.nd
     factors = _powers(0xD1342543DE82EF95, width + 1)[1:]
     for row, data, offsets in texts_as_bytes(column):
         starts, ends, firsts = word_bounds(data, offsets)
-        words = word_hashes(data, starts, ends)
+        words = span_hashes(data, starts, ends)
         n = max(len(words) - width + 1, 0)
         rolled = np.zeros(n, np.uint64)
         for k in range(width):
