@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from kestrel.llm.words import EVERY_BYTE, span_hashes, texts_as_bytes
+from kestrel.llm.words import EVERY_BYTE, span_hasher, texts_as_bytes
 
 #: Words encoded in one call.
 TOGETHER = 500
@@ -67,7 +67,7 @@ def token_ids(column: pa.Array, tokenizer: Tokenizer, slice_bytes: int = 16_000_
         ends = np.append(starts[1:], len(data))
         firsts = np.searchsorted(starts, offsets)
         hashes = np.concatenate([np.zeros(0, np.uint64), *(
-            span_hashes(data[starts[a]:ends[b - 1]], starts[a:b] - starts[a], ends[a:b] - starts[a], EVERY_BYTE)
+            span_hasher(data[starts[a]:ends[b - 1]], EVERY_BYTE)(starts[a:b] - starts[a], ends[a:b] - starts[a])
             for a, b in _runs(starts, ends))])
         _, where, which = np.unique(hashes, return_index=True, return_inverse=True)
         raw = data.tobytes()

@@ -7,7 +7,7 @@ is a few array operations whatever the number of texts and words.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -69,11 +69,11 @@ def texts_as_bytes(column: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator
         row = end
 
 
-def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def word_bounds(data: np.ndarray, offsets: np.ndarray, separator: np.ndarray = _SEPARATOR) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Begin and end of every word, and for each text the number of words before it (with a
     last entry for all of them)."""
     inside = np.zeros(len(data) + 2, bool)
-    inside[1:-1] = ~_SEPARATOR[data]
+    inside[1:-1] = ~separator[data]
     begins = inside[1:] & ~inside[:-1]
     ends = inside[:-1] & ~inside[1:]
     joints = offsets[1:-1]
@@ -85,11 +85,12 @@ def word_bounds(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.n
     return starts, np.flatnonzero(ends), np.searchsorted(starts, offsets)
 
 
-def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = ANY_CASE) -> np.ndarray:
-    """A 64-bit hash of each span of bytes, from a value per byte."""
+def span_hasher(data: np.ndarray, values: np.ndarray = ANY_CASE) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function from the begins and ends of spans of ``data`` to their 64-bit hashes."""
     running = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(values[data] * _table("powers", _BASE, len(data)), out=running[1:])
-    return mix((running[ends] - running[starts]) * _table("inverse", _BASE_INVERSE, len(data) + 1)[starts])
+    inverse = _table("inverse", _BASE_INVERSE, len(data) + 1)
+    return lambda starts, ends: mix((running[ends] - running[starts]) * inverse[starts])
 
 
 def shingle_sets(column: pa.Array, width: int) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -99,7 +100,7 @@ def shingle_sets(column: pa.Array, width: int) -> Iterator[tuple[int, list[np.nd
     factors = _powers(0xD1342543DE82EF95, width + 1)[1:]
     for row, data, offsets in texts_as_bytes(column):
         starts, ends, firsts = word_bounds(data, offsets)
-        words = span_hashes(data, starts, ends)
+        words = span_hasher(data)(starts, ends)
         n = max(len(words) - width + 1, 0)
         rolled = np.zeros(n, np.uint64)
         for k in range(width):
