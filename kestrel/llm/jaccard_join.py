@@ -209,6 +209,19 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
                     F.coalesce("component", "id").alias("component_id")))
 
 
+def one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` without near duplicates: of each component the text with the least id stays.
+
+    Of rows that repeat an id one stays; rows without an id stay once per text.
+    """
+    others = (similar_texts(docs, id_column, text_column).where(f"`{id_column}` <> component_id")
+              .select(F.col(id_column)).distinct())
+    unnamed = next(name for k in range(len(docs.columns) + 1) if (name := f"copy_{k}") not in docs.columns)
+    return (docs.join(others, id_column, "left_anti")
+            .withColumn(unnamed, F.when(F.col(id_column).isNull(), F.xxhash64(text_column)))
+            .dropDuplicates([id_column, unnamed]).select(docs.columns))
+
+
 def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Near-duplicate components of all documents: five-word shingles, similarity of 0.75 or more."""
     return similar_texts(read_table(spark, sf_dir, "documents"))

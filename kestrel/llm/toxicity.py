@@ -257,6 +257,20 @@ def score_texts(docs: DataFrame, model: tuple[list[str], np.ndarray], id_column:
             .mapInArrow(run, f"`{id_column}` {kind}, score double, predicted int, clauses long"))
 
 
+def without_toxic(docs: DataFrame, model: tuple[list[str], np.ndarray], text_column: str = "text",
+                  threshold: float = 0.3) -> DataFrame:
+    """The rows of ``docs``, all columns as they are, whose text scores below ``threshold``."""
+    stems, weights = model
+    at = docs.columns.index(text_column)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scorer = clause_scorer(stems)
+        for batch in batches:
+            p = 1 / (1 + np.exp(-_features(scorer(batch.column(at))) @ weights))
+            yield batch.filter(pa.array(p < threshold))
+    return docs.mapInArrow(run, docs.schema)
+
+
 def held_out(id_column: str = "doc_id") -> Column:
     """A quarter of the ids, kept apart from learning."""
     return F.coalesce(F.crc32(F.col(id_column).cast("string")) % 4 == 2, F.lit(False))
