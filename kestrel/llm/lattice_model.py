@@ -26,12 +26,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from kestrel.llm.token_ids import default_tokenizer, token_ids
-from kestrel.llm.words import EVERY_BYTE, span_hasher, texts_as_bytes, word_bounds
+from kestrel.llm.words import EVERY_BYTE, many_span_hashes, span_hasher, texts_as_bytes, word_bounds
 from kestrel.session import checkpoint_root
 from kestrel.sources.tables import read_table
 
 #: Text bytes of a block, or one longer text.
-BLOCK_BYTES = 16_000_000
+BLOCK_BYTES = 12_000_000
 #: Pieces of more bytes take no part.
 LONGEST_PIECE = 8
 #: How firmly a document holds to the common distribution: as if it had seen so many words of it.
@@ -70,7 +70,7 @@ def _blocks_of(batch: pa.RecordBatch, classes: int) -> Iterator[list[pa.Array]]:
         data = _LOWER[data]
         starts, ends, firsts = word_bounds(data, offsets)
         texts = np.repeat(np.arange(len(offsets) - 1), np.diff(firsts))
-        _, where, which, uses = np.unique(span_hasher(data)(starts, ends), return_index=True, return_inverse=True, return_counts=True)
+        _, where, which, uses = np.unique(many_span_hashes(data, starts, ends), return_index=True, return_inverse=True, return_counts=True)
         common = np.argsort(-uses, kind="stable")  # small numbers for frequent words pack well
         rank = np.empty(len(common), np.int64)
         rank[common] = np.arange(len(common))
@@ -94,10 +94,12 @@ def _words(classes: int):
             for block, words, size, counts, distinct in zip(*(column.to_pylist() for column in batch.columns)):
                 if distinct:
                     by_class = np.frombuffer(_unpacked(counts, 8 * distinct * classes), np.int64).reshape(classes, distinct)
+                    raw = _unpacked(words, size)
+                    starts, ends, _ = word_bounds(data := np.frombuffer(raw, np.uint8), np.array([0, size]))
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(np.full(distinct, block)), pa.array(np.arange(distinct, dtype=np.int32)),
-                         pa.array(_unpacked(words, size).split(b" "), pa.binary()), *map(pa.array, by_class)],
-                        ["block", "number", "word", *(f"c{k}" for k in range(classes))])
+                         pa.array(many_span_hashes(data, starts, ends).view(np.int64)), pa.array(raw.split(b" "), pa.binary()), *map(pa.array, by_class)],
+                        ["block", "number", "hash", "word", *(f"c{k}" for k in range(classes))])
     return run
 
 
@@ -172,7 +174,7 @@ def _with_lattice(table: tuple[np.ndarray, np.ndarray]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = lattice_log(batch.column(0).to_pylist(), table)
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(found)], [*batch.schema.names, "lattice"])
+            yield pa.RecordBatch.from_arrays([*batch.columns[1:], pa.array(found)], [*batch.schema.names[1:], "lattice"])
     return run
 
 
@@ -273,17 +275,17 @@ def score_texts(docs: DataFrame, learning: str, id_column: str = "doc_id", text_
               .mapInArrow(_blocks(classes), "block long, ids array<long>, sizes array<long>, tokens binary, words binary, bytes long, "
                                             "counts binary, distinct long, learning array<long>").checkpoint())
     words = (blocks.select("block", "words", "bytes", "counts", "distinct")
-             .mapInArrow(_words(classes), f"block long, number int, word binary, {longs}"))
-    table = words.groupBy("word").agg(*(F.sum(c).alias(c) for c in counts)).checkpoint()
+             .mapInArrow(_words(classes), f"block long, number int, hash long, word binary, {longs}"))
+    table = words.groupBy("hash", "word").agg(*(F.sum(c).alias(c) for c in counts)).checkpoint()
     texts = np.array(blocks.agg(*(F.coalesce(F.sum(F.get("learning", F.lit(k))), F.lit(0)) for k in range(classes))).first())
     every = sum(map(F.col, counts))
     distinct, once, *seen = table.agg(F.count_if(every > 0), F.count_if(every == 1), *(F.coalesce(F.sum(c), F.lit(0)) for c in counts)).first()
     pieces = (table.where(every > 0).select("word").mapInArrow(_piece_counts(tokenizer_file), "piece long, count long")
               .groupBy("piece").agg(F.sum("count")).collect())  # at most one row per piece of the vocabulary
     weights = piece_table(piece_bytes(tokenizer_file), dict(map(tuple, pieces)))
-    figures = table.mapInArrow(_with_lattice(weights), f"word binary, {longs}, lattice double")
+    figures = table.select("word", "hash", *counts).mapInArrow(_with_lattice(weights), f"hash long, {longs}, lattice double")
     nothing = [F.lit(None).cast(kind).alias(name) for name, kind in (("ids", "array<long>"), ("sizes", "array<long>"), ("tokens", "binary"))]
-    rows = (words.select("block", "number", "word").join(figures, "word").select("block", "number", *nothing, *counts, "lattice")
+    rows = (words.select("block", "number", "hash").join(figures, "hash").select("block", "number", *nothing, *counts, "lattice")
             .unionAll(blocks.select("block", F.lit(-1), "ids", "sizes", "tokens", *(F.lit(0).cast("long") for _ in counts), F.lit(0.0))))
     found = (rows.repartition("block").sortWithinPartitions("block", "number")
              .mapInArrow(_scores(np.array(seen), texts, distinct, once, concentration),

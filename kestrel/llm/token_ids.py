@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-from kestrel.llm.words import EVERY_BYTE, span_hasher, texts_as_bytes
+from kestrel.llm.words import EVERY_BYTE, many_span_hashes, texts_as_bytes
 
 #: Words encoded in one call.
 TOGETHER = 500
@@ -66,9 +66,7 @@ def token_ids(column: pa.Array, tokenizer: Tokenizer, slice_bytes: int = 16_000_
         starts = np.flatnonzero(begins)
         ends = np.append(starts[1:], len(data))
         firsts = np.searchsorted(starts, offsets)
-        hashes = np.concatenate([np.zeros(0, np.uint64), *(
-            span_hasher(data[starts[a]:ends[b - 1]], EVERY_BYTE)(starts[a:b] - starts[a], ends[a:b] - starts[a])
-            for a, b in _runs(starts, ends))])
+        hashes = many_span_hashes(data, starts, ends, EVERY_BYTE)
         _, where, which = np.unique(hashes, return_index=True, return_inverse=True)
         raw = data.tobytes()
         words = [raw[a:b].decode() for a, b in zip(starts[where].tolist(), ends[where].tolist())]
@@ -79,11 +77,3 @@ def token_ids(column: pa.Array, tokenizer: Tokenizer, slice_bytes: int = 16_000_
         flat = ids[np.repeat((word_ends - counts)[which] - text_ends[:-1], lengths) + np.arange(text_ends[-1])]
         yield row, [flat[text_ends[a]:text_ends[b]] for a, b in zip(firsts[:-1], firsts[1:])]
 
-
-def _runs(starts: np.ndarray, ends: np.ndarray, size: int = 2_000_000) -> Iterator[tuple[int, int]]:
-    """Consecutive words, as many as about ``size`` bytes hold."""
-    a = 0
-    while a < len(starts):
-        b = max(a + 1, int(np.searchsorted(ends, starts[a] + size, "right")))
-        yield a, b
-        a = b

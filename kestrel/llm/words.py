@@ -93,6 +93,16 @@ def span_hasher(data: np.ndarray, values: np.ndarray = ANY_CASE) -> Callable[[np
     return lambda starts, ends: mix((running[ends] - running[starts]) * inverse[starts])
 
 
+def many_span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, values: np.ndarray = ANY_CASE) -> np.ndarray:
+    """The hashes of ascending spans of long ``data``, a slice at a time to keep the sums per byte small."""
+    out, a = [np.zeros(0, np.uint64)], 0
+    while a < len(starts):
+        b = max(a + 1, int(np.searchsorted(ends, starts[a] + SLICE_BYTES, "right")))
+        out.append(span_hasher(data[starts[a]:ends[b - 1]], values)(starts[a:b] - starts[a], ends[a:b] - starts[a]))
+        a = b
+    return np.concatenate(out)
+
+
 def shingle_sets(column: pa.Array, width: int) -> Iterator[tuple[int, list[np.ndarray]]]:
     """Slice by slice, the first row and for each text the ascending distinct hashes of its
     shingles of ``width`` words; a text with fewer words gives its whole word sequence as the
