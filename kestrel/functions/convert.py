@@ -11,7 +11,7 @@ from kestrel.functions.times import format_wall_clock, parse_wall_clock
 
 def strip_ws(text: Column) -> Column:
     """Trim white space of any kind (spaces, tabs, line breaks) from both ends."""
-    return F.regexp_replace(text, r"^\s+|\s+\z", "")
+    return F.regexp_replace(text, r"(?U)^\s+|\s+\z", "")
 
 
 def text_to_bigint(text: Column) -> Column:

@@ -2,8 +2,9 @@
 
 Spark's JSON readers are lenient: they stop after the first complete value, so
 ``{"a":1} x`` parses. A payload counts as *one JSON object* here only when it starts with
-``{`` (after JSON white space) and, wrapped as the value of a one-member object, still
-parses -- any trailing text then sits where only ``}`` may follow and the parse fails.
+``{`` (after JSON white space), is a single element inside an array, and parses whole as the
+value of a one-member object. Its members are then read apart from that verdict: one of an
+unexpected type is NULL and leaves the others as they are.
 """
 
 from __future__ import annotations
@@ -12,9 +13,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _LEADING_BRACE = r"^[ \t\r\n]*\{"
-_BLANK = r"^\s*\z"
+_BLANK = r"(?U)^\s*\z"
 _WRAP_KEY = "__doc__"
 _CORRUPT = "__corrupt__"
+_STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Change-capture envelope: every member the capture tool writes. Row values are text or
 # null; maps keep non-string JSON values as their JSON text.
@@ -43,12 +45,11 @@ def parse_once(df, text: Column, fields_ddl: str, out: str):
     The parse sits inside a one-element ``explode`` so later filters on its result cannot
     be rewritten to repeat the (expensive) parse; each payload is parsed exactly once.
     """
-    schema = f"`{_WRAP_KEY}` STRUCT<{fields_ddl}>, `{_CORRUPT}` STRING"
-    raw = F.from_json(_wrapped(text), schema, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
-    staged = df.select("*", F.explode(F.array(F.struct(raw.alias("p"), text.alias("t")))).alias("_parsed"))
-    p, t = F.col("_parsed.p"), F.col("_parsed.t")
-    ok = t.rlike(_LEADING_BRACE) & p[_CORRUPT].isNull() & p[_WRAP_KEY].isNotNull()
-    return staged.withColumn(out, F.when(ok, p[_WRAP_KEY])).drop("_parsed")
+    whole = F.from_json(_wrapped(text), f"`{_WRAP_KEY}` STRING, `{_CORRUPT}` STRING",
+                        _STRICT | {"columnNameOfCorruptRecord": _CORRUPT})
+    ok = (text.rlike(_LEADING_BRACE) & (F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2)
+          & whole[_CORRUPT].isNull() & whole[_WRAP_KEY].isNotNull())
+    return df.select("*", F.explode(F.array(F.when(ok, F.from_json(text, fields_ddl, _STRICT)))).alias(out))
 
 
 def reject_reason(text: Column, parsed: Column) -> Column:

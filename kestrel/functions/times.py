@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 MICROS_PER_DAY = 86_400_000_000
 MICROS_PER_HOUR = 3_600_000_000
 
-_WALL_CLOCK = r"^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})\z"
+_WALL_CLOCK = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 
 
 def parse_wall_clock(text: Column) -> Column:
     """Read 'yyyy-MM-dd HH:mm:ss' as TIMESTAMP_NTZ; anything else (or an invalid date) is NULL."""
-    parts = [F.regexp_extract(text, _WALL_CLOCK, i).cast("int") for i in range(1, 7)]
-    return F.when(text.rlike(_WALL_CLOCK), F.try_make_timestamp_ntz(*parts))
+    return F.when(text.rlike(_WALL_CLOCK), text.try_cast("timestamp_ntz"))
 
 
 def format_wall_clock(ts: Column) -> Column:

@@ -57,7 +57,7 @@ def json_lines(lines: DataFrame, suffix: str = ".json") -> tuple[DataFrame, Data
                     member_if_string(F.col("_doc"), "$.app_code").alias("app_code"),
                     member_if_string(F.col("_doc"), "$.event").alias("event"),
                     member_if_number(F.col("_doc"), "$.amount", "decimal(38,18)")
-                    .cast("decimal(12,2)").alias("amount"),
+                    .try_cast("decimal(12,2)").alias("amount"),
                     member_if_string(F.col("_doc"), "$.note").alias("note")))
     rejected = marked.where(~F.col("_ok")).select("file_name", "line_no", F.col("line").alias("text"))
     return good, rejected

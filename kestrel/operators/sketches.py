@@ -1,64 +1,23 @@
-"""Bounded-memory frequency summaries.
-
-``frequent_values`` is a Misra-Gries summary: each task keeps at most ``counters`` counts
-per topic, so an estimate undercounts a value by at most n / (counters + 1). Summaries of
-different tasks add up with the same bound, so the merge is an ordinary partial
-aggregation and no task ever holds more than ``counters`` values per topic.
-"""
+"""Bounded-memory frequency summaries."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from kestrel.operators.cdc import distinct_messages
-from kestrel.operators.messages import top_k_per_group
-
-_SUMMARY_SCHEMA = "topic STRING, msg_value STRING, est BIGINT, n BIGINT"
-
-
-def _misra_gries(counters: int):
-    def summarise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        kept: dict[str, pd.Series] = {}
-        seen: dict[str, int] = {}
-        for pdf in batches:
-            for topic, group in pdf.groupby("topic", sort=False):
-                seen[topic] = seen.get(topic, 0) + len(group)
-                fresh = group["msg_value"].value_counts(dropna=True)
-                cur = kept.get(topic)
-                cur = fresh if cur is None else cur.add(fresh, fill_value=0)
-                if len(cur) > counters:
-                    cut = cur.nlargest(counters + 1).iloc[-1]
-                    cur = cur[cur > cut] - cut
-                kept[topic] = cur
-        for topic, total in seen.items():
-            cur = kept.get(topic, pd.Series(dtype="int64"))
-            rows = pd.DataFrame({"topic": topic, "msg_value": cur.index.astype(object),
-                                 "est": cur.values.astype("int64"), "n": 0})
-            total_row = pd.DataFrame({"topic": [topic], "msg_value": [None], "est": [0], "n": [total]})
-            yield pd.concat([rows, total_row], ignore_index=True)
-    return summarise
 
 
 def frequent_values(messages: DataFrame, max_rows: int = 20, min_share: float = 0.005,
-                    counters: int = 1000) -> DataFrame:
+                    counters: int = 10_000) -> DataFrame:
     """Heavy hitters per topic in one pass over the distinct messages.
 
-    est_count is within n / (counters + 1) below the true count; values whose estimate
-    reaches ``min_share`` of n are listed, at most ``max_rows`` per topic.
+    A sketch per topic tracks at most ``counters`` values and merges across tasks. Values whose
+    estimate reaches ``min_share`` of the topic's messages are listed, at most ``max_rows`` per topic.
     """
-    values = distinct_messages(messages, ["msg_value"]).select("topic", "msg_value")
-    summary = values.mapInPandas(_misra_gries(counters), _SUMMARY_SCHEMA)
-    merged = summary.groupBy("topic", "msg_value").agg(F.sum("est").alias("est"), F.sum("n").alias("n"))
-    totals = (merged.where(F.col("msg_value").isNull()).groupBy("topic")
-              .agg(F.sum("n").alias("messages")))
-    candidates = (merged.where(F.col("msg_value").isNotNull())
-                  .join(F.broadcast(totals), "topic")  # one row per topic
-                  .where(F.col("est") >= F.col("messages") * F.lit(min_share))
-                  .withColumnRenamed("est", "est_count"))
-    return (top_k_per_group(candidates, "topic", "msg_value", "est_count", max_rows)
-            .select("topic", "msg_value", F.col("est_count").cast("bigint"),
-                    F.col("messages").cast("bigint")))
+    found = F.expr(f"approx_top_k(msg_value, {max_rows}, {counters}) FILTER (WHERE msg_value IS NOT NULL)")
+    return (distinct_messages(messages, ["msg_value"]).groupBy("topic")
+            .agg(found.alias("found"), F.count("*").alias("messages"))
+            .select("topic", "messages", F.inline("found"))
+            .where(F.col("count") >= F.col("messages") * min_share)
+            .select("topic", F.col("item").alias("msg_value"), F.col("count").alias("est_count"), "messages"))

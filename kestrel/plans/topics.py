@@ -84,10 +84,9 @@ def message_sessions(spark, data_dir, gap="30 minutes"):
 def json_documents(spark, data_dir, topic=SENSOR_TOPIC):
     """Sensor payloads as schema-free documents; members typed only by their JSON kind."""
     m = distinct_messages(_topics(spark, data_dir, [topic]), ["msg_value"])
-    doc = F.try_parse_json(F.col("msg_value"))
-    valid = doc.isNotNull()
-    d = m.withColumn("_doc", doc)
-    return d.select(*MESSAGE_KEY, F.coalesce(valid, F.lit(False)).alias("valid"),
+    d = (parse_once(m, F.col("msg_value"), "`__probe__` STRING", "_probe")
+         .withColumn("_doc", F.when(F.col("_probe").isNotNull(), F.try_parse_json(F.col("msg_value")))))
+    return d.select(*MESSAGE_KEY, F.col("_doc").isNotNull().alias("valid"),
                     member_if_string(F.col("_doc"), "$.dev").alias("dev"),
                     member_if_number(F.col("_doc"), "$.lat", "double").alias("lat"),
                     member_if_number(F.col("_doc"), "$.lon", "double").alias("lon"),

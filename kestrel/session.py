@@ -62,3 +62,9 @@ def work_path(spark: SparkSession, *parts: str, unique: bool = False) -> str:
         tail.append(uuid.uuid4().hex[:12])
     return os.path.join(root, *tail) if not root.startswith(("hdfs:", "s3", "gs:", "abfs")) \
         else "/".join([root, *tail])
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists in whatever file system the path names."""
+    hadoop = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop)

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.operators.messages import offset_ranges
+from kestrel.session import path_exists
 from kestrel.sources.jdbc import JdbcConnection
 from kestrel.streaming import cdc as cdc_stream
 from kestrel.streaming import counts, history, lake, ledger, payouts, tables
@@ -148,13 +149,15 @@ def payout_totals(stream: DataFrame, totals_path: str, checkpoint: str, drain: b
 
 
 def maintain_loan_table(stream: DataFrame, start: DataFrame, path: str, checkpoint: str,
-                        initialize: bool = True, drain: bool = False, trigger: str = DEFAULT_TRIGGER,
+                        drain: bool = False, trigger: str = DEFAULT_TRIGGER,
                         quarantine_path: str | None = None):
     """Keep the loan table at ``path`` current: upsert by APP_NO, deletes leave tombstones.
 
+    The rows of ``start`` are written only when there is no table yet, so the same call also resumes the job.
+
     With ``quarantine_path`` unreadable messages of each batch are written there too.
     """
-    if initialize:
+    if not path_exists(stream.sparkSession, f"{path}/_SUCCESS"):
         tables.initialize(start, path)
     schema = tables.table_schema(start)
     decoded = cdc_stream.decoded_stream(stream)
@@ -169,9 +172,9 @@ def maintain_loan_table(stream: DataFrame, start: DataFrame, path: str, checkpoi
 
 
 def maintain_version_history(stream: DataFrame, start: DataFrame, path: str, checkpoint: str,
-                             initialize: bool = True, drain: bool = False, trigger: str = DEFAULT_TRIGGER):
+                             drain: bool = False, trigger: str = DEFAULT_TRIGGER):
     """Keep every version of each application, merged into the history table per micro-batch."""
-    if initialize:
+    if not path_exists(stream.sparkSession, f"{path}/_SUCCESS"):
         history.initialize(start, path)
     decoded = cdc_stream.decoded_stream(stream)
     return _go(decoded.writeStream.foreachBatch(history.merge_batch(path)), checkpoint, drain, trigger)

@@ -8,18 +8,18 @@ from pyspark.sql import functions as F
 from kestrel.functions.times import utc_date
 from kestrel.operators.cdc import MESSAGE_KEY
 from kestrel.sources.tables import TOPIC_COLUMNS
+from kestrel.streaming.counts import distinct_stream
 
 LATENESS = "4 days"
 
 
-def archive_rows(stream: DataFrame, lateness: str = LATENESS) -> DataFrame:
+def archive_rows(stream: DataFrame) -> DataFrame:
     """Distinct messages with msg_date (UTC date of msg_time), ready for a partitioned file sink.
 
-    De-duplication state expires ``lateness`` after msg_time; the file sink's commit log
-    makes the output exactly-once across restarts.
+    Copies are removed however late they arrive; the file sink's commit log makes the output
+    exactly-once across restarts.
     """
-    return (stream.withWatermark("msg_time", lateness)
-            .dropDuplicatesWithinWatermark(MESSAGE_KEY)
+    return (distinct_stream(stream)
             .select(*TOPIC_COLUMNS, utc_date(F.col("msg_time")).alias("msg_date")))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from kestrel.operators.cdc import MESSAGE_KEY
 from kestrel.operators.messages import labelled_line, offset_ranges
 from kestrel.operators.offsets import read_from_positions
+from kestrel.session import path_exists
 
 LEDGER_SCHEMA = ("job STRING, batch_id BIGINT, topic STRING, part_id INT, "
                  "from_offset BIGINT, until_offset BIGINT")
@@ -35,9 +36,7 @@ def write_ledger(batch: DataFrame, epoch_id: int, ledger_path: str, job: str) ->
 
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
     """All ledger rows (the folder may be empty or missing)."""
-    import os
-    local = ledger_path.replace("file:", "")
-    if ledger_path.startswith("/") and not os.path.exists(local):
+    if not path_exists(spark, ledger_path):
         return spark.createDataFrame([], LEDGER_SCHEMA)
     df = spark.read.option("basePath", ledger_path).parquet(ledger_path)
     return df.select(F.col("job").cast("string"), F.col("batch_id").cast("bigint"), "topic", F.col("part_id").cast("int"),

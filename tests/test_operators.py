@@ -4,6 +4,7 @@ import datetime as dt
 import json
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from kestrel.operators import cdc, files, hierarchy, loans, messages, offsets
@@ -263,3 +264,34 @@ def test_loan_jobs_read_the_stored_change_table(spark, tmp_path):
     from_table = loans.payout_totals(stored)
     direct = loan_plans.loan_payout_totals(spark, folder)
     assert from_table.exceptAll(direct).count() == 0 and direct.exceptAll(from_table).count() == 0
+
+
+STRICT_CASES = {  # made-up payloads: whether each is one JSON object
+    '{"type":"INSERT"}': True, ' {"type":"INSERT","x":{"a":[1,2]}} ': True, '{"type":"INSERT","es":"1767000000000"}': True,
+    '{"type":"INSERT","isDdl":"false"}': True, '{"type":"INSERT","mysqlType":"x"}': True, '{"type":"INSERT","data":["x"]}': True,
+    '{"type":"INSERT"}}': False, '{"type":"INSERT"} , "x":1': False, "{'type':'INSERT'}": False, '{"type":NaN}': False,
+    '{"type":"INSERT"} garbage': False, '{"type":"INSERT"': False, '[{"type":"INSERT"}]': False, '"type"': False, '{}': True}
+
+
+@pytest.mark.parametrize("fields", ["ENVELOPE_FIELDS", "ENVELOPE_HEADER_FIELDS"])
+def test_one_json_object_is_told_strictly(spark, fields):
+    from kestrel.functions import json
+    df = spark.createDataFrame([(k, t) for k, t in enumerate(STRICT_CASES)], "k int, t string")
+    rows = json.parse_once(df, df.t, getattr(json, fields), "env").collect()
+    assert {r.t: r.env is not None for r in rows} == STRICT_CASES
+    assert all(r.env.type == "INSERT" for r in rows if r.env is not None and r.t != "{}")
+
+
+def test_second_sixty_and_wide_spaces(spark):
+    from kestrel.functions.convert import text_to_bigint
+    from kestrel.functions.times import parse_wall_clock
+    df = spark.createDataFrame([("2026-01-01 09:00:60", "　12　"), ("2026-01-01 09:00:59", " 12 "), ("2026-02-30 09:00:00", "1 2")], "t string, n string")
+    rows = df.select(parse_wall_clock(df.t).cast("string"), text_to_bigint(df.n)).collect()
+    assert [tuple(r) for r in rows] == [(None, 12), ("2026-01-01 09:00:59", 12), (None, None)]
+
+
+def test_upsert_statement_follows_the_database():
+    from kestrel.sources.jdbc import upsert_statement
+    assert upsert_statement("jdbc:mysql://h/db", "T", "S", "K", ["A", "B"]) == (
+        "INSERT INTO T (K, A, B) SELECT K, A, B FROM S ON DUPLICATE KEY UPDATE A = VALUES(A), B = VALUES(B)")
+    assert upsert_statement("jdbc:derby:x", "T", "S", "K", ["A"]).startswith("MERGE INTO T t USING S s ON t.K = s.K")

@@ -121,3 +121,16 @@ def test_batch_replayed_after_failure_counts_once(spark, tmp_path):
     assert hist.count() > hist.dropDuplicates(["batch_id", "msg_value"]).count()
     totals = {r.msg_value: r.total for r in current_totals_from_history(hist).collect()}
     assert totals == {"a": 3, "b": 1, "c": 1}
+
+
+def test_late_partitions_and_future_dates_lose_nothing(spark, tmp_path):
+    root = str(tmp_path / "feed")
+    feed(spark, root, 0, [msg(0, "a", 25), msg(1, "a", 25), ("t", 0, 2, None, "a", dt.datetime(2031, 1, 1, tzinfo=UTC))])
+    feed(spark, root, 1, [msg(0, "a", 2, part=1), msg(1, "b", 3, part=1), msg(1, "a", 25)])
+    feed(spark, root, 2, [msg(2, "b", 1, part=1), msg(3, "a", 26)])
+    conn = derby()
+    jobs.running_counts_to_jdbc(file_topic_stream(spark, root, SCHEMA), conn, "HIST", str(tmp_path / "ck1"), drain=True)
+    totals = {r.msg_value: r.total for r in current_totals_from_history(jdbc.read_table(spark, conn, "HIST")).collect()}
+    assert totals == {"a": 5, "b": 2}
+    jobs.archive(file_topic_stream(spark, root, SCHEMA), str(tmp_path / "lake"), str(tmp_path / "ck2"), drain=True)
+    assert spark.read.parquet(str(tmp_path / "lake")).count() == 7
