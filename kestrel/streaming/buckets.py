@@ -1,0 +1,57 @@
+"""A table in hash buckets whose new versions replace old ones in one step.
+
+Every write goes to a folder of its own. A small manifest, written last, says which folder
+holds each bucket now; readers follow the newest complete one. A write that dies half-way therefore changes
+nothing, and running it again is safe. Folders that no manifest of interest names may be deleted.
+"""
+
+from __future__ import annotations
+
+import json
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+from kestrel.session import path_exists
+
+
+def _manifest(spark: SparkSession, path: str) -> tuple[int, dict]:
+    """Number and content of the newest complete manifest; -1 and nothing without one."""
+    root = f"{path}/manifest"
+    if path_exists(spark, root):
+        folder = spark._jvm.org.apache.hadoop.fs.Path(root)
+        listed = folder.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(folder)
+        for number in sorted((int(f.getPath().getName()) for f in listed if f.getPath().getName().isdigit()), reverse=True):
+            if path_exists(spark, f"{root}/{number:010d}/_SUCCESS"):
+                return number, json.loads(spark.read.text(f"{root}/{number:010d}").first()[0])
+    return -1, {}
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    return _manifest(spark, path)[0] >= 0
+
+
+def write(rows: DataFrame, path: str) -> None:
+    """Replace the buckets that ``rows`` (with a column ``bucket``) has rows of, and keep the others."""
+    spark = rows.sparkSession
+    number, now = _manifest(spark, path)
+    folder = f"data/{uuid.uuid4().hex}"
+    rows.repartition("bucket").write.partitionBy("bucket").parquet(f"{path}/{folder}")
+    written = spark.read.parquet(f"{path}/{folder}").select("bucket").distinct().collect() if _has_buckets(spark, f"{path}/{folder}") else []
+    held = now.get("buckets", {}) | {str(b): folder for b, in written}
+    content = json.dumps({"schema": rows.drop("bucket").schema.json(), "buckets": held})
+    spark.createDataFrame([(content,)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/manifest/{number + 1:010d}")
+
+
+def _has_buckets(spark: SparkSession, folder: str) -> bool:
+    at = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    return any(f.isDirectory() for f in at.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(at))
+
+
+def read(spark: SparkSession, path: str, only: list[int] | None = None) -> DataFrame:
+    """The rows of all buckets, or of some."""
+    _, now = _manifest(spark, path)
+    schema = T.StructType.fromJson(json.loads(now["schema"]))
+    folders = [f"{path}/{folder}/bucket={b}" for b, folder in now["buckets"].items() if only is None or int(b) in only]
+    return spark.read.schema(schema).parquet(*folders) if folders else spark.createDataFrame([], schema)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.convert import text_to_decimal
 from kestrel.functions.times import epoch_millis_to_instant, parse_wall_clock
 from kestrel.operators import cdc, loans
-from kestrel.session import checkpoint_root
+from kestrel.streaming import buckets as buckets_of
 
 BUCKETS = 64
 COLUMNS = ["APP_NO", "version", "change_type", "valid_from", "valid_to", "status", "r_loan_amount", "loan_time"]
@@ -39,8 +39,7 @@ def initialize(start: DataFrame, path: str, buckets: int = BUCKETS) -> None:
                         F.col("R_LOAN_AMOUNT").cast("decimal(10,2)").alias("r_loan_amount"),
                         F.col("LOAN_TIME").cast("timestamp_ntz").alias("loan_time"),
                         _order_lowest().alias("_order"), F.lit(None).cast("string").alias("_replay"))
-    _finish(rows).withColumn("bucket", _bucket(buckets=buckets)) \
-        .write.mode("overwrite").partitionBy("bucket").parquet(path)
+    buckets_of.write(_finish(rows).withColumn("bucket", _bucket(buckets=buckets)), path)
 
 
 def _new_versions(decoded: DataFrame, buckets: int) -> DataFrame:
@@ -81,18 +80,14 @@ def merge_batch(path: str, buckets: int = BUCKETS):
             touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
             if not touched:
                 return
-            current = spark.read.parquet(path).where(F.col("bucket").isin(touched))
-            merged = _finish(current.drop("bucket").unionByName(
+            merged = _finish(buckets_of.read(spark, path, touched).unionByName(
                 incoming.drop("bucket").withColumn("version", F.lit(None).cast("int"))
                 .withColumn("valid_to", F.lit(None).cast("timestamp")), allowMissingColumns=True))
-            checkpoint_root(spark)
-            merged = merged.withColumn("bucket", _bucket(buckets=buckets)).checkpoint(eager=True)
-            (merged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("bucket").parquet(path))
+            buckets_of.write(merged.withColumn("bucket", _bucket(buckets=buckets)), path)
         finally:
             incoming.unpersist()
     return process
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*COLUMNS)
+    return buckets_of.read(spark, path).select(*COLUMNS)

@@ -10,10 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from kestrel.operators.messages import offset_ranges
-from kestrel.session import path_exists
 from kestrel.sources.jdbc import JdbcConnection
 from kestrel.streaming import cdc as cdc_stream
-from kestrel.streaming import counts, history, lake, ledger, payouts, tables
+from kestrel.streaming import buckets, counts, history, lake, ledger, payouts, tables
 from kestrel.streaming.runner import DEFAULT_TRIGGER, run_to_end, start
 
 
@@ -64,8 +63,9 @@ def counts_with_ledger(stream: DataFrame, counts_path: str, ledger_path: str, jo
         try:
             out = (batch.dropDuplicates(["topic", "part_id", "msg_offset"])
                    .groupBy("batch_id", "msg_value").count())
-            out.write.mode("overwrite").parquet(f"{counts_path}/epoch={epoch_id}")
-            ledger.write_ledger(batch, epoch_id, ledger_path, job)
+            run = ledger.run_id(df.sparkSession, checkpoint)
+            out.write.mode("overwrite").parquet(f"{counts_path}/run={run}/epoch={epoch_id}")
+            ledger.write_ledger(batch, epoch_id, ledger_path, job, run)
         finally:
             batch.unpersist()
     w = stream.writeStream.foreachBatch(process)
@@ -81,7 +81,7 @@ def resumable_reader(spark: SparkSession, stream: DataFrame, positions: DataFram
     On a restart, pass ``ledger.positions_from_ledger(...)`` as ``positions``.
     ``output_partitions`` gathers each batch into that many output files (1 by default).
     """
-    rows, process = ledger.resumable_reader(stream, positions, topic, out_path, ledger_path, job, start_at,
+    rows, process = ledger.resumable_reader(stream, positions, topic, out_path, ledger_path, job, checkpoint, start_at,
                                             output_format, output_partitions)
     return _go(rows.writeStream.foreachBatch(process), checkpoint, drain, trigger)
 
@@ -157,7 +157,7 @@ def maintain_loan_table(stream: DataFrame, start: DataFrame, path: str, checkpoi
 
     With ``quarantine_path`` unreadable messages of each batch are written there too.
     """
-    if not path_exists(stream.sparkSession, f"{path}/_SUCCESS"):
+    if not buckets.exists(stream.sparkSession, path):
         tables.initialize(start, path)
     schema = tables.table_schema(start)
     decoded = cdc_stream.decoded_stream(stream)
@@ -174,7 +174,7 @@ def maintain_loan_table(stream: DataFrame, start: DataFrame, path: str, checkpoi
 def maintain_version_history(stream: DataFrame, start: DataFrame, path: str, checkpoint: str,
                              drain: bool = False, trigger: str = DEFAULT_TRIGGER):
     """Keep every version of each application, merged into the history table per micro-batch."""
-    if not path_exists(stream.sparkSession, f"{path}/_SUCCESS"):
+    if not buckets.exists(stream.sparkSession, path):
         history.initialize(start, path)
     decoded = cdc_stream.decoded_stream(stream)
     return _go(decoded.writeStream.foreachBatch(history.merge_batch(path)), checkpoint, drain, trigger)

@@ -2,12 +2,15 @@
 
 Ledger rows (job, batch_id, topic, part_id, from_offset, until_offset) are written only
 after the batch's own output succeeded. Each batch owns the folder
-``<ledger>/job=<job>/batch_id=<id>`` and overwrites it, so a replayed batch rewrites the
-same rows and never adds different ones.
+``<ledger>/job=<job>/run=<run>/epoch=<n>`` and overwrites it, so a replayed batch rewrites the
+same rows and never adds different ones. A run is the life of a checkpoint: batches of a new
+checkpoint, numbered from 0 again, never touch those of an earlier one.
 """
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,12 +29,17 @@ def batch_label(df: DataFrame, epoch_id: int) -> DataFrame:
     return df
 
 
-def write_ledger(batch: DataFrame, epoch_id: int, ledger_path: str, job: str) -> None:
+def run_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a streaming query keeps in its checkpoint from its first start on."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
+
+
+def write_ledger(batch: DataFrame, epoch_id: int, ledger_path: str, job: str, run: str) -> None:
     """Save from/until offsets per (topic, partition) of this micro-batch."""
     ranges = offset_ranges(batch_label(batch, epoch_id).select("batch_id", *MESSAGE_KEY))
     (ranges.select("batch_id", "topic", "part_id", "from_offset", "until_offset")
      .coalesce(1).write.mode("overwrite")
-     .parquet(f"{ledger_path}/job={job}/epoch={epoch_id}"))
+     .parquet(f"{ledger_path}/job={job}/run={run}/epoch={epoch_id}"))
 
 
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
@@ -40,11 +48,11 @@ def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:
         return spark.createDataFrame([], LEDGER_SCHEMA)
     df = spark.read.option("basePath", ledger_path).parquet(ledger_path)
     return df.select(F.col("job").cast("string"), F.col("batch_id").cast("bigint"), "topic", F.col("part_id").cast("int"),
-                     "from_offset", "until_offset").dropDuplicates(["job", "batch_id", "topic", "part_id"])
+                     "from_offset", "until_offset")
 
 
 def positions_from_ledger(ledger: DataFrame, job: str, topic: str, resume: str = "until") -> DataFrame:
-    """Where ``job`` resumes in ``topic``: per partition the latest batch's until (or from) offset.
+    """Where ``job`` resumes in ``topic``: per partition the greatest until offset, or the from offset of its batch.
 
     A partition idle in the latest batch keeps its last saved position.
     """
@@ -52,7 +60,7 @@ def positions_from_ledger(ledger: DataFrame, job: str, topic: str, resume: str =
         raise ValueError("resume must be 'until' or 'from'")
     col = "until_offset" if resume == "until" else "from_offset"
     return (ledger.where((F.col("job") == job) & (F.col("topic") == topic))
-            .groupBy("part_id").agg(F.max_by(col, "batch_id").alias("resume_offset")))
+            .groupBy("part_id").agg(F.max_by(col, "until_offset").alias("resume_offset")))
 
 
 def merge_positions(saved: DataFrame, from_ledger: DataFrame) -> DataFrame:
@@ -63,7 +71,7 @@ def merge_positions(saved: DataFrame, from_ledger: DataFrame) -> DataFrame:
 
 
 def resumable_reader(stream: DataFrame, positions: DataFrame, topic: str, out_path: str,
-                     ledger_path: str, job: str, start: str = "latest", output_format: str = "parquet",
+                     ledger_path: str, job: str, checkpoint: str, start: str = "latest", output_format: str = "parquet",
                      output_partitions: int = 1):
     """foreachBatch job: labelled lines through ``output_partitions`` outputs, then the ledger.
 
@@ -82,10 +90,11 @@ def resumable_reader(stream: DataFrame, positions: DataFrame, topic: str, out_pa
         batch = df.dropDuplicates(MESSAGE_KEY)
         lines = batch.select(*MESSAGE_KEY, "msg_key", "msg_value",
                              labelled_line(F.col("msg_key"), F.col("msg_value")).alias("line"))
-        target = f"{out_path}/epoch={epoch_id}"
+        run = run_id(df.sparkSession, checkpoint)
+        target = f"{out_path}/run={run}/epoch={epoch_id}"
         if output_format == "text":
             lines.select("line").coalesce(output_partitions).write.mode("overwrite").text(target)
         else:
             lines.coalesce(output_partitions).write.mode("overwrite").parquet(target)
-        write_ledger(batch, epoch_id, ledger_path, job)
+        write_ledger(batch, epoch_id, ledger_path, job, run)
     return rows, process

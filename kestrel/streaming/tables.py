@@ -1,9 +1,9 @@
 """A keyed table kept current from the change stream by bucketed upserts.
 
-The table lives in ``bucket=<b>`` folders (hash of APP_NO). Every row carries the order
+The table lives in hash buckets of APP_NO. Every row carries the order
 key of the change that produced it (``_order``; start rows rank lowest) and a tombstone flag
 (``_deleted``). Per micro-batch only the buckets the batch touches are read, merged and
-rewritten (dynamic partition overwrite), so the cost follows the batch, not the table.
+written anew, and they replace the old ones in one step.
 A change applies only when it is newer than the stored row, and deleted rows stay as
 tombstones, so late older changes cannot revive them and re-applying a batch changes
 nothing.
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from kestrel.operators import cdc, loans
-from kestrel.session import checkpoint_root
+from kestrel.streaming import buckets as buckets_of
 
 BUCKETS = 64
 
@@ -43,10 +43,10 @@ def initialize(start: DataFrame, path: str, key: str = "APP_NO", buckets: int =
     for f in schema.fields:
         if f.name not in rows.columns:
             rows = rows.withColumn(f.name, F.lit(None).cast(f.dataType))
-    (rows.select(*[f.name for f in schema.fields])
-     .withColumn("_order", _lowest()).withColumn("_deleted", F.lit(False))
-     .withColumn("bucket", _bucket(key, buckets))
-     .write.mode("overwrite").partitionBy("bucket").parquet(path))
+    table = (rows.select(*[f.name for f in schema.fields])
+             .withColumn("_order", _lowest()).withColumn("_deleted", F.lit(False))
+             .withColumn("bucket", _bucket(key, buckets)))
+    buckets_of.write(table, path)
 
 
 def _typed_changes(decoded: DataFrame, schema: T.StructType, key: str, buckets: int) -> DataFrame:
@@ -75,15 +75,11 @@ def upsert_batch(path: str, schema: T.StructType, key: str = "APP_NO", buckets:
             touched = [r[0] for r in incoming.select("bucket").distinct().collect()]
             if not touched:
                 return
-            current = spark.read.parquet(path).where(F.col("bucket").isin(touched))
-            both = current.unionByName(incoming)
+            both = buckets_of.read(spark, path, touched).unionByName(incoming.drop("bucket"))
             newest = (both.groupBy(key)
                       .agg(F.max_by(F.struct(*[c for c in both.columns if c != key]), F.col("_order")).alias("_r"))
                       .select(key, "_r.*"))
-            checkpoint_root(spark)
-            newest = newest.checkpoint(eager=True)
-            (newest.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy("bucket").parquet(path))
+            buckets_of.write(newest.withColumn("bucket", _bucket(key, buckets)), path)
         finally:
             incoming.unpersist()
     return process
@@ -91,4 +87,4 @@ def upsert_batch(path: str, schema: T.StructType, key: str = "APP_NO", buckets:
 
 def read_current(spark: SparkSession, path: str) -> DataFrame:
     """The live rows (tombstones and bookkeeping columns removed)."""
-    return spark.read.parquet(path).where(~F.col("_deleted")).drop("_order", "_deleted", "bucket")
+    return buckets_of.read(spark, path).where(~F.col("_deleted")).drop("_order", "_deleted")

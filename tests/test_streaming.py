@@ -134,3 +134,46 @@ def test_late_partitions_and_future_dates_lose_nothing(spark, tmp_path):
     assert totals == {"a": 5, "b": 2}
     jobs.archive(file_topic_stream(spark, root, SCHEMA), str(tmp_path / "lake"), str(tmp_path / "ck2"), drain=True)
     assert spark.read.parquet(str(tmp_path / "lake")).count() == 7
+
+
+def test_reader_restarted_with_new_checkpoints_writes_every_message_once(spark, tmp_path):
+    out, led = str(tmp_path / "out"), str(tmp_path / "ledger")
+    saved = spark.createDataFrame([(0, 0), (1, 0)], "part_id int, resume_offset long")
+    for run in range(3):
+        root = str(tmp_path / f"feed{run}")  # the source begins at the saved offset
+        feed(spark, root, 0, [msg(2 * run, f"v{2 * run}"), msg(2 * run + 1, f"v{2 * run + 1}")])
+        positions = ledger.merge_positions(saved, ledger.positions_from_ledger(ledger.read_ledger(spark, led), "job", "t"))
+        jobs.resumable_reader(spark, file_topic_stream(spark, root, SCHEMA).drop("batch_id"), positions, "t", out, led, "job",
+                              str(tmp_path / f"ck{run}"), drain=True)
+    assert sorted(r.msg_offset for r in spark.read.parquet(out).collect()) == list(range(6))
+    assert {r.part_id: r.resume_offset for r in ledger.positions_from_ledger(ledger.read_ledger(spark, led), "job", "t").collect()} == {0: 6}
+
+
+def test_bucket_versions_survive_a_failed_write(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from kestrel.streaming import buckets
+    path = str(tmp_path / "table")
+    rows = lambda *pairs: spark.createDataFrame(list(pairs), "k int, v string").withColumn("bucket", F.col("k") % 4)
+    assert not buckets.exists(spark, path)
+    buckets.write(rows((1, "a"), (2, "a"), (5, "a")), path)
+    fails = rows((1, "b")).withColumn("v", F.raise_error(F.lit("lost on purpose")).cast("string"))
+    with pytest.raises(Exception, match="lost on purpose"):
+        buckets.write(fails, path)
+    assert sorted(map(tuple, buckets.read(spark, path).collect())) == [(1, "a"), (2, "a"), (5, "a")]
+    buckets.write(rows((1, "c")), path)
+    assert sorted(map(tuple, buckets.read(spark, path).collect())) == [(1, "c"), (2, "a")]
+    empty = str(tmp_path / "empty")
+    buckets.write(rows((1, "a")).where("false"), empty)
+    assert buckets.exists(spark, empty) and buckets.read(spark, empty).count() == 0
+
+
+def test_repeating_the_table_job_changes_nothing(spark, tmp_path):
+    from kestrel.streaming import tables
+    start = spark.createDataFrame([(1, "A", "10"), (2, "B", "10")], "APP_NO long, APP_CODE string, STATUS string")
+    root, path, ck = str(tmp_path / "feed"), str(tmp_path / "table"), str(tmp_path / "ck")
+    change = '{"type":"UPDATE","table":"loan_application","es":5,"data":[{"APP_NO":"1","APP_CODE":"A","STATUS":"30"}]}'  # made up for the test
+    feed(spark, root, 0, [msg(0, change)])
+    for _ in range(2):
+        jobs.maintain_loan_table(file_topic_stream(spark, root, SCHEMA), start, path, ck, drain=True)
+        assert {r.APP_NO: r.STATUS for r in tables.read_current(spark, path).collect()} == {1: "30", 2: "10"}
