@@ -17,6 +17,7 @@ come back with their figures, so texts are read once and no task holds the word
 from __future__ import annotations
 
 import json
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -60,7 +61,7 @@ def _blocks(classes: int):
         for batch in batches:
             for block in _blocks_of(batch, classes):
                 yield pa.RecordBatch.from_arrays([pa.array([number]), *block], [
-                    "block", "ids", "sizes", "tokens", "words", "bytes", "counts", "distinct", "learning"])
+                    "block", "texts", "words", "bytes", "counts", "distinct", "learning"])
                 number += 1
     return run
 
@@ -80,9 +81,8 @@ def _blocks_of(batch: pa.RecordBatch, classes: int) -> Iterator[list[pa.Array]]:
         counts = np.bincount((of * len(common) + (tokens & 0xFFFFFFFF))[of >= 0], minlength=classes * len(common))
         raw = data.tobytes()
         words = b" ".join(raw[a:b] for a, b in zip(starts[where[common]].tolist(), ends[where[common]].tolist()))
-        yield [pa.array([batch.column(0).slice(row, len(kinds)).to_pylist()], pa.list_(pa.int64())),
-               pa.array([np.diff(firsts).tolist()], pa.list_(pa.int64())),
-               pa.array([_packed((tokens & 0xFFFFFFFF).astype(np.uint32))], pa.binary()),
+        ids = batch.column(0).slice(row, len(kinds)).to_pylist()
+        yield [pa.array([pickle.dumps((ids, np.diff(firsts), _packed((tokens & 0xFFFFFFFF).astype(np.uint32))))], pa.binary()),
                pa.array([_packed(words)], pa.binary()), pa.array([len(words)]), pa.array([_packed(counts.astype(np.int64))], pa.binary()),
                pa.array([len(common)]), pa.array([np.bincount(kinds[kinds >= 0], minlength=classes).tolist()], pa.list_(pa.int64()))]
 
@@ -196,9 +196,9 @@ def _scores(seen: np.ndarray, texts: np.ndarray, distinct: int, once: int, conce
     end_share = (ends + 0.5) / (total + 1)
     class_share = np.log10((texts + 0.5) / (texts + 0.5).sum())
 
-    def of_block(block: dict, counts: np.ndarray, lattice: np.ndarray) -> pa.RecordBatch:
-        sizes = np.array(block["sizes"])
-        tokens = np.frombuffer(_unpacked(block["tokens"], 4 * int(sizes.sum())), np.uint32)
+    def of_block(block: bytes, counts: np.ndarray, lattice: np.ndarray) -> pa.RecordBatch:
+        ids, sizes, packed = pickle.loads(block)
+        tokens = np.frombuffer(_unpacked(packed, 4 * int(sizes.sum())), np.uint32)
         texts_of = np.repeat(np.arange(len(sizes)), sizes)
         sums = lambda values: np.bincount(texts_of, values, len(sizes))
         # Equal words of a text are neighbours: number them from 0.
@@ -221,20 +221,20 @@ def _scores(seen: np.ndarray, texts: np.ndarray, distinct: int, once: int, conce
         score = _log_sum(np.stack(by_class)) + np.log10(concentration * end_share) - room[sizes + 1]
         base = sums(np.log10((all_ + 0.1) / base_total)[tokens]) + np.log10((ends + 0.1) / base_total)
         return pa.RecordBatch.from_arrays(
-            [pa.array(block["ids"], pa.int64()), pa.array(sizes + 1), pa.array((sums(all_[tokens] > 0) + (ends > 0)).astype(np.int64)),
+            [pa.array(ids, pa.int64()), pa.array(sizes + 1), pa.array((sums(all_[tokens] > 0) + (ends > 0)).astype(np.int64)),
              pa.array(np.full(len(sizes), total)), pa.array(base), pa.array(score)],
             ["id", "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         block, figures = None, []
         for batch in batches:
-            values = np.stack([column.to_numpy(zero_copy_only=False).astype(float) for column in batch.columns[5:]])
+            values = np.stack([column.to_numpy(zero_copy_only=False).astype(float) for column in batch.columns[3:]])
             heads = np.flatnonzero(batch.column(1).to_numpy() < 0).tolist()
             for a, b in zip([0, *heads], [*heads, len(batch)]):
                 if a < b and a in heads:
                     if block:
                         yield of_block(block, *_split(figures))
-                    block = {name: batch.column(k)[a].as_py() for k, name in ((2, "ids"), (3, "sizes"), (4, "tokens"))}
+                    block = batch.column(2)[a].as_py()
                     figures = []
                     a += 1
                 figures.append(values[:, a:b])
@@ -272,7 +272,7 @@ def score_texts(docs: DataFrame, learning: str, id_column: str = "doc_id", text_
     counts = [f"c{k}" for k in range(classes)]
     longs = ", ".join(f"{c} long" for c in counts)
     blocks = (docs.select(F.col(id_column).cast("long"), F.col(text_column).cast("string"), F.when(learns, kind).otherwise(-1))
-              .mapInArrow(_blocks(classes), "block long, ids array<long>, sizes array<long>, tokens binary, words binary, bytes long, "
+              .mapInArrow(_blocks(classes), "block long, texts binary, words binary, bytes long, "
                                             "counts binary, distinct long, learning array<long>").checkpoint())
     words = (blocks.select("block", "words", "bytes", "counts", "distinct")
              .mapInArrow(_words(classes), f"block long, number int, hash long, word binary, {longs}"))
@@ -284,9 +284,10 @@ def score_texts(docs: DataFrame, learning: str, id_column: str = "doc_id", text_
               .groupBy("piece").agg(F.sum("count")).collect())  # at most one row per piece of the vocabulary
     weights = piece_table(piece_bytes(tokenizer_file), dict(map(tuple, pieces)))
     figures = table.select("word", "hash", *counts).mapInArrow(_with_lattice(weights), f"hash long, {longs}, lattice double")
-    nothing = [F.lit(None).cast(kind).alias(name) for name, kind in (("ids", "array<long>"), ("sizes", "array<long>"), ("tokens", "binary"))]
-    rows = (words.select("block", "number", "hash").join(figures, "hash").select("block", "number", *nothing, *counts, "lattice")
-            .unionAll(blocks.select("block", F.lit(-1), "ids", "sizes", "tokens", *(F.lit(0).cast("long") for _ in counts), F.lit(0.0))))
+    # The texts travel in one binary column: with lists in them, rows reach Python several times slower.
+    rows = (words.select("block", "number", "hash").join(figures, "hash")
+            .select("block", "number", F.lit(None).cast("binary").alias("texts"), *counts, "lattice")
+            .unionAll(blocks.select("block", F.lit(-1), "texts", *(F.lit(0).cast("long") for _ in counts), F.lit(0.0))))
     found = (rows.repartition("block").sortWithinPartitions("block", "number")
              .mapInArrow(_scores(np.array(seen), texts, distinct, once, concentration),
                          "id long, n_tokens long, n_known long, train_tokens long, base_score double, score double"))
