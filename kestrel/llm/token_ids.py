@@ -34,7 +34,6 @@ def _plain_ends(data: np.ndarray) -> np.ndarray:
 
 def _encoded(tokenizer: Tokenizer, words: list[str], joinable: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all words in a row, and how many each has."""
-    counts = np.zeros(len(words), np.int64)
     parts: list[tuple[np.ndarray, np.ndarray]] = []  # word of each id, id
     alone = np.flatnonzero(~joinable)
     for at in range(0, len(alone), TOGETHER):
@@ -51,8 +50,7 @@ def _encoded(tokenizer: Tokenizer, words: list[str], joinable: np.ndarray) -> tu
         parts.append((some[found], np.array(e.ids, np.uint32)))
     of_word = np.concatenate([p[0] for p in parts]) if parts else np.zeros(0, np.int64)
     ids = np.concatenate([p[1] for p in parts]) if parts else np.zeros(0, np.uint32)
-    np.add.at(counts, of_word, 1)
-    return ids[np.argsort(of_word, kind="stable")], counts
+    return ids[np.argsort(of_word, kind="stable")], np.bincount(of_word, minlength=len(words))
 
 
 def token_ids(column: pa.Array, tokenizer: Tokenizer, slice_bytes: int = 16_000_000) -> Iterator[tuple[int, list[np.ndarray]]]:
@@ -71,9 +69,11 @@ def token_ids(column: pa.Array, tokenizer: Tokenizer, slice_bytes: int = 16_000_
         raw = data.tobytes()
         words = [raw[a:b].decode() for a, b in zip(starts[where].tolist(), ends[where].tolist())]
         ids, counts = _encoded(tokenizer, words, space[starts[where]] & plain[ends[where] - 1])
-        word_ends = np.cumsum(counts)
-        lengths = counts[which]
-        text_ends = np.concatenate([[0], np.cumsum(lengths)])
-        flat = ids[np.repeat((word_ends - counts)[which] - text_ends[:-1], lengths) + np.arange(text_ends[-1])]
-        yield row, [flat[text_ends[a]:text_ends[b]] for a, b in zip(firsts[:-1], firsts[1:])]
-
+        begins_of = np.cumsum(counts) - counts
+        texts = []
+        for a, b in zip(firsts[:-1].tolist(), firsts[1:].tolist()):  # text by text, as the places of ids take twice their room
+            own = which[a:b]
+            lengths = counts[own]
+            text_ends = np.cumsum(lengths)
+            texts.append(ids[np.repeat(begins_of[own] - text_ends + lengths, lengths) + np.arange(lengths.sum())])
+        yield row, texts
