@@ -8,6 +8,8 @@ is ever sorted as a whole and no join is needed to fetch the winning image.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -148,6 +150,58 @@ def status_transitions(changes: DataFrame) -> DataFrame:
             .groupBy("from_status", "to_status").agg(F.count(F.lit(1)).alias("transitions")))
 
 
+def status_durations(changes: DataFrame) -> DataFrame:
+    """How long applications stay in a status: entries, finished stays and exact percentiles of these.
+
+    An application enters a status when it is inserted or its status changes, and leaves it at its next
+    entry or deletion. Commit times are whole seconds, so a status has no more different durations than
+    the stream has seconds.
+    """
+    old, new = image_value("STATUS", "old_image"), image_value("STATUS")
+    changed = F.coalesce(F.map_contains_key(F.col("old_image"), F.lit("STATUS")), F.lit(False)) & ~old.eqNullSafe(new)
+    enters = (F.col("change_type") == "INSERT") | (F.col("change_type") == "UPDATE") & changed
+    events = (changes.where(F.col("app_code").isNotNull())
+              .select("app_code", "_order", "es", new.alias("status"), enters.alias("enters"))
+              .where(F.col("enters") | (F.col("change_type") == "DELETE")))
+    following = F.lead(F.struct("es")).over(Window.partitionBy("app_code").orderBy("_order"))
+    stays = events.withColumn("next", following).where("enters").withColumn("ms", F.col("next.es") - F.col("es"))
+    rank = lambda share: F.expr(f"percentile_disc({share}) WITHIN GROUP (ORDER BY ms)").cast("bigint")
+    return stays.groupBy("status").agg(F.count("*").alias("entered"), F.count("next").alias("finished"),
+                                       rank(0.5).alias("median_ms"), rank(0.9).alias("p90_ms"))
+
+
+def status_daily(start: DataFrame, changes: DataFrame, first_day: dt.date, last_day: dt.date,
+                 utc_offset_hours: int = 8) -> DataFrame:
+    """Applications and approved amount in each status at the end of every day.
+
+    Each version of an application counts from the day it came until the day another took its place. Only
+    the comings and goings per day and status are summed up over time, never a row per application and day.
+    """
+    epoch = dt.date(1970, 1, 1)
+    first, end = (first_day - epoch).days, (last_day - epoch).days + 1
+    day = F.floor((F.col("es") + utc_offset_hours * 3_600_000) / 86_400_000).cast("int")
+    versions = (changes.where(F.col("loan_no").isNotNull() & F.col("es").isNotNull())
+                .select(F.col("loan_no").alias("no"), "_order", day.alias("day"), (F.col("change_type") != "DELETE").alias("stands"),
+                        image_value("STATUS").alias("status"), text_to_decimal(image_value("R_LOAN_AMOUNT"), 10, 2).alias("amount"))
+                .unionByName(start.select(F.col("APP_NO").cast("bigint").alias("no"), F.lit(first - 100_000).alias("day"), F.lit(True).alias("stands"),
+                                          F.col("STATUS").alias("status"), F.col("R_LOAN_AMOUNT").cast("decimal(10,2)").alias("amount")),
+                             allowMissingColumns=True))
+    until = F.lead("day").over(Window.partitionBy("no").orderBy(F.col("_order").asc_nulls_first()))
+    spans = (versions.withColumn("until", F.least(F.coalesce(until, F.lit(end)), F.lit(end)))
+             .withColumn("day", F.greatest("day", F.lit(first)))
+             .where(F.coalesce("stands", F.lit(True)) & (F.col("day") < F.col("until"))))
+    moves = (spans.select("status", F.coalesce("amount", F.lit(0)).alias("amount"), F.inline(F.array(
+                F.struct(F.col("day"), F.lit(1).alias("n")), F.struct(F.col("until").alias("day"), F.lit(-1).alias("n")))))
+             .groupBy("status", "day").agg(F.sum("n").alias("n"), F.sum(F.col("amount") * F.col("n")).alias("amount")))
+    days = moves.select("status").distinct().select(
+        "status", F.explode(F.sequence(F.lit(first), F.lit(end - 1))).alias("day"), F.lit(0).cast("bigint").alias("n"), F.lit(0).alias("amount"))
+    so_far = Window.partitionBy("status").orderBy("day")
+    return (moves.unionByName(days).groupBy("status", "day").agg(F.sum("n").alias("n"), F.sum("amount").alias("amount"))
+            .select(F.date_from_unix_date("day").alias("day"), "status", F.sum("n").over(so_far).cast("bigint").alias("applications"),
+                    F.sum("amount").over(so_far).cast("decimal(20,2)").alias("amount"))
+            .where(F.col("applications") > 0))
+
+
 def application_funnel(changes: DataFrame, approved: tuple[str, ...] = APPROVED_STATUSES) -> DataFrame:
     """Creation-month cohorts of applications first seen as INSERT, by stage reached."""
     slim = (changes.where(F.col("app_code").isNotNull())

@@ -49,6 +49,14 @@ def loan_status_transitions(spark, data_dir):
     return loans.status_transitions(changes(spark, data_dir, dedup=True))
 
 
+def loan_status_durations(spark, data_dir):
+    return loans.status_durations(changes(spark, data_dir, dedup=True))
+
+
+def loan_status_daily(spark, data_dir, first_day=dt.date(2026, 1, 1), last_day=dt.date(2026, 3, 31)):
+    return loans.status_daily(start_table(spark, data_dir), changes(spark, data_dir), first_day, last_day)
+
+
 def loan_application_funnel(spark, data_dir):
     return loans.application_funnel(changes(spark, data_dir))
 
