@@ -40,7 +40,7 @@ def late_messages(messages: DataFrame, threshold: str = "5 minutes",
     prior = F.greatest(F.col("_prior_in"), F.col("_prior_chunks"))
     return (m.join(chunks, [*part, "_chunk"])
             .withColumn("_lag", prior - F.col("_t"))
-            .where(F.col("_lag") > F.lit(limit))
+            .where(F.floor(F.col("_lag") / 1000) * 1000 > F.lit(limit))
             .select(*part, "msg_offset", "msg_time",
                     F.floor(F.col("_lag") / 1000).cast("bigint").alias("lateness_ms")))
 

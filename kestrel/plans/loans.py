@@ -80,14 +80,15 @@ def paid_out(spark, data_dir):
 def loan_payout_by_manager(spark, data_dir, depth=5):
     """Paid-out loans rolled up to each of ``depth`` manager levels above the representative."""
     names = [f"_l{i}" for i in range(1, depth + 1)]
-    p = paid_out(spark, data_dir).select(text_to_bigint(F.col("BELONG_SALE")).alias("_rep"),
-                                         "R_LOAN_AMOUNT")
+    # One row per representative climbs, so the few managers at the top don't draw every loan.
+    p = (paid_out(spark, data_dir).groupBy(text_to_bigint(F.col("BELONG_SALE")).alias("_rep"))
+         .agg(F.count("*").alias("loans"), F.sum("R_LOAN_AMOUNT").alias("amount")))
     chained = hier.climb(p, "_rep", read_table(spark, data_dir, "sale_staff"), names)
-    stacked = chained.select("R_LOAN_AMOUNT", F.inline(F.array(*[
+    stacked = chained.select("loans", "amount", F.inline(F.array(*[
         F.struct(F.lit(i + 1).alias("level"), F.col(n).alias("manager_id")) for i, n in enumerate(names)])))
     return (stacked.groupBy("level", "manager_id")
-            .agg(F.count(F.lit(1)).alias("loans"),
-                 F.coalesce(F.sum("R_LOAN_AMOUNT"), F.lit(0)).cast("decimal(20,2)").alias("amount"))
+            .agg(F.sum("loans").alias("loans"),
+                 F.coalesce(F.sum("amount"), F.lit(0)).cast("decimal(20,2)").alias("amount"))
             .select(F.col("level").cast("int"), "manager_id", "loans", "amount"))
 
 

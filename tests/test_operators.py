@@ -295,3 +295,11 @@ def test_upsert_statement_follows_the_database():
     assert upsert_statement("jdbc:mysql://h/db", "T", "S", "K", ["A", "B"]) == (
         "INSERT INTO T (K, A, B) SELECT K, A, B FROM S ON DUPLICATE KEY UPDATE A = VALUES(A), B = VALUES(B)")
     assert upsert_statement("jdbc:derby:x", "T", "S", "K", ["A"]).startswith("MERGE INTO T t USING S s ON t.K = s.K")
+
+
+def test_file_names_are_as_stored(spark, tmp_path):
+    from kestrel.sources.files import read_whole_files
+    for name in ("a b.txt", "c+d%.txt", "é.txt"):
+        (tmp_path / name).write_text("x\r\ny")
+    found = {r.file_name: r.content for r in read_whole_files(spark, str(tmp_path), str(tmp_path)).collect()}
+    assert found == {name: "x\r\ny" for name in ("a b.txt", "c+d%.txt", "é.txt")}
