@@ -1,9 +1,9 @@
 """Finds passages of test items in documents by spaced seeds, tolerating replaced words.
 
 A seed hashes some words of a window and ignores the others, so a replaced word spoils only the
-seeds that look at it. Items are hashed at every word, documents at every third: a passage of
-eleven unchanged words always shares a seed. Around each shared seed item and document are
-compared word by word. All of it is built-in expressions and joins.
+seeds that look at it. Items and documents are hashed at every word: wherever up to two words of
+thirteen are replaced, or one of nine to twelve, some seed looks at none of them. Around each shared
+seed item and document are compared word by word. All of it is built-in expressions and joins.
 """
 
 from __future__ import annotations
@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from kestrel.sources.tables import read_table
 
-#: Which words of a window a seed looks at.
-MASKS = ("111010011", "110010111")
-SPAN = len(MASKS[0])
-STRIDE = 3
+#: Which words of a window a seed looks at. No choice of replaced words that a passage may have spoils both everywhere.
+MASKS = ("1101111", "111010011")
+#: Words of the shortest item that is looked for.
+SHORTEST = 9
 #: Seeds of test items are sent to every task up to this many (about 40 MB); more are joined by shuffling.
 BROADCAST_SEEDS = 1_000_000
 
@@ -30,14 +30,15 @@ def _once(column: Column) -> Column:
     return F.explode(F.array(column))
 
 
-def _seeds(words: str, stride: int) -> Column:
-    """Position and hash of every seed from every ``stride``-th word on."""
+def _seeds(words: str) -> Column:
+    """Position and hash of every seed."""
     def of(mask: str, number: int) -> Column:
         looked_at = [k for k, c in enumerate(mask) if c == "1"]
-        return F.transform(
-            F.sequence(F.lit(0), F.size(words) - SPAN, F.lit(stride)),
+        seeds = F.transform(
+            F.sequence(F.lit(0), F.size(words) - len(mask)),
             lambda at: F.struct(at.alias("at"), F.xxhash64(F.lit(number), *(F.get(words, at + k) for k in looked_at)).alias("seed")))
-    return F.when(F.size(words) >= SPAN, F.concat(*(of(mask, number) for number, mask in enumerate(MASKS))))
+        return F.coalesce(F.when(F.size(words) >= len(mask), seeds), F.array())
+    return F.concat(*(of(mask, number) for number, mask in enumerate(MASKS)))
 
 
 def shared_passages(docs: DataFrame, items: DataFrame, id_column: str = "doc_id", text_column: str = "text",
@@ -52,15 +53,16 @@ def shared_passages(docs: DataFrame, items: DataFrame, id_column: str = "doc_id"
     than nine words, share nothing; a null id of a document or item has no row. Repeated rows count once.
     """
     items = (items.where(F.col(item_column).isNotNull())
-             .select(F.col(item_column).alias("item"), _words(F.col(item_text_column)).alias("item_words")).distinct())
-    item_seeds = (items.select("item", F.size("item_words").alias("length"), F.inline_outer(_seeds("item_words", 1)))
+             .select(F.col(item_column).alias("item"), _words(F.col(item_text_column)).alias("item_words"))
+             .where(F.size("item_words") >= SHORTEST).distinct())
+    item_seeds = (items.select("item", F.size("item_words").alias("length"), F.inline_outer(_seeds("item_words")))
                   .select("item", "length", F.col("at").alias("item_at"), "seed"))
     if item_seeds.count() <= BROADCAST_SEEDS:
         item_seeds = F.broadcast(item_seeds)
     # The outer form of inline keeps the optimizer from a filter that would split the text anew for each seed.
     texts = docs.where(F.col(id_column).isNotNull()).select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     hits = (texts.select("id", _words(F.col("text")).alias("words"))
-            .select("id", F.inline_outer(_seeds("words", STRIDE)))
+            .select("id", F.inline_outer(_seeds("words")))
             .join(item_seeds, "seed")
             .select("id", "item", (F.col("at") - F.col("item_at")).alias("at_word")).distinct())
 

@@ -1,4 +1,5 @@
 import random
+from itertools import combinations
 
 from kestrel.llm.components import connected_components
 from kestrel.llm.decontamination import shared_passages, without_passages
@@ -71,3 +72,18 @@ def test_passages_are_found_despite_replaced_words(spark, odd_docs, no_docs):
     assert sorted(r.doc_id for r in without_passages(docs, items).collect()) == [3, 4]
     assert without_passages(odd_docs, items).count() == odd_docs.count()
     assert shared_passages(no_docs, items).count() == 0
+
+
+def test_every_allowed_replacement_is_found_at_every_place(spark):
+    items, docs = [], []
+    for size in range(9, 17):
+        item = [f"i{size}w{k}" for k in range(size)]
+        items.append((size, " ".join(item)))
+        for count in range(3 if size >= 13 else 2):
+            for places in combinations(range(size), count):
+                for before in range(3):
+                    text = ["before"] * before + ["other" if k in places else word for k, word in enumerate(item)] + ["after"] * 2
+                    docs.append((len(docs), size, " ".join(text)))
+    found = shared_passages(spark.createDataFrame(docs, "doc_id long, size int, text string"),
+                            spark.createDataFrame(items, "item_id int, text string"))
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, size) for i, size, _ in docs}
