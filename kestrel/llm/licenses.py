@@ -1,14 +1,14 @@
 """Finds license notices in texts by how well known notices help to compress them.
 
 Around every word that licenses use, a block of text is compressed with the notices of each license as a
-raw dictionary. The license that saves most is compared word by word, and the block counts as its
-notice only if few words differ and no version number does.
+raw dictionary. Starting with the license that saves most, they are compared word by word, however the
+lines are broken. A passage counts as a notice only if few words differ and no version number does.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
 
@@ -37,10 +37,18 @@ NOTICES = {
     "CC0-1.0": ["Released under CC0 1.0.", "dedicated to the public domain"],
     "all-rights-reserved": ["All rights reserved.", "Alle Rechte vorbehalten.", "Tous droits réservés.", "Todos los derechos reservados."],
 }
+#: Titles of license texts, which count where they stand on lines of their own.
+TITLES = {
+    "MIT": r"(?:The )?MIT License(?: \(MIT\))?",
+    "Apache-2.0": r"Apache License\s+Version 2\.0(?:, January 2004)?",
+    "GPL-3.0": r"GNU General Public License\s+Version 3(?:, 29 June 2007)?",
+    "GPL-2.0": r"GNU General Public License\s+Version 2(?:, June 1991)?",
+    "BSD-3-Clause": r"(?:The )?BSD 3-Clause License",
+}
 _CUE = re.compile(r"licen[sc]e|permission is|redistribution|rights reserved|rechte vorbehalten|droits réservés|derechos reservados|"
                   r"under cc0?\b|public domain", re.I)
-#: Characters of a line around a cue that are looked at, before and after it.
-BEFORE, AFTER = 200, 300
+#: Characters looked at on each side of a cue, for each one of the longest notice: room for added words and indented lines.
+REACH = 2
 #: The most differing words for each word of a notice.
 DIFFERENT = 0.2
 
@@ -76,19 +84,25 @@ class Scanner:
         self.plain = zstandard.ZstdCompressor(level=3)
         self.primed = {name: zstandard.ZstdCompressor(level=3, dict_data=zstandard.ZstdCompressionDict(
             "\n".join(texts).lower().encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)) for name, texts in notices.items()}
+        self.titles = {name: re.compile(rf"^[ \t#*=/-]*({TITLES[name]})[ \t#*=/.-]*$", re.I | re.M) for name in notices if name in TITLES}
+        self.reach = REACH * max((len(notice) for texts in notices.values() for notice in texts), default=0)
         self.look = lru_cache(10_000)(self._look)
 
-    def _look(self, block: str) -> tuple[str, float, int, int, list[str]] | None:
-        raw = block.lower().encode()
+    def _saved(self, text: str, names: Iterable[str]) -> dict[str, float]:
+        """The share of bytes that the notices of each license save."""
+        raw = text.lower().encode()
         alone = len(self.plain.compress(raw))
-        saved = {name: 1 - len(c.compress(raw)) / alone for name, c in self.primed.items()}
-        best = max(saved.values())
+        return {name: 1 - len(self.primed[name].compress(raw)) / alone for name in names}
+
+    def _look(self, block: str) -> tuple[str, float, int, int, list[str]] | None:
+        saved = self._saved(block, self.notices)
         for name in sorted(saved, key=lambda name: (-saved[name], name)):
-            if saved[name] < best / 2 or saved[name] <= 0:
-                return None
             fits = [w for notice in self.notices[name] if (w := wording(notice, block))]
+            if name in self.titles:
+                fits += [(*title.span(1), []) for title in self.titles[name].finditer(block)]
             if fits:
-                return name, saved[name], *min(fits, key=lambda w: (len(w[2]), w[0] - w[1]))
+                begin, end, changes = min(fits, key=lambda w: (len(w[2]), w[0] - w[1]))
+                return name, self._saved(block[begin:end], [name])[name], begin, end, changes
         return None
 
     def scan(self, text: str) -> list[tuple[str, int, int, float, list[str]]]:
@@ -97,13 +111,17 @@ class Scanner:
         for cue in _CUE.finditer(text):
             if cue.start() < done:
                 continue
-            begin = max(done, text.rfind("\n", max(0, cue.start() - BEFORE), cue.start()) + 1 or max(0, cue.start() - BEFORE))
-            end = text.find("\n", cue.end(), cue.end() + AFTER)
-            found = self.look(text[begin:end if end >= 0 else cue.end() + AFTER])
-            if found:
+            begin, end = max(done, cue.start() - self.reach), cue.end() + self.reach
+            first = None
+            while found := self.look(text[begin:end]):
                 name, saved, a, b, changes = found
-                out.append((name, begin + a, begin + b, saved, changes))
-                done = max(begin + b, cue.end())
+                first = name, begin + a, begin + b, saved, changes
+                if begin + a <= cue.start():
+                    break
+                end = begin + a  # The cue may belong to another notice before this one, which has a cue of its own.
+            if first:
+                out.append(first)
+                done = max(first[2], cue.end())
         return out
 
 

@@ -55,3 +55,37 @@ def test_notices_are_confirmed_word_by_word(spark, odd_docs):
     assert scanner.scan("Licensed under the Apache License, Version 1.1.") == []
     assert scanner.scan("He lost his driving license and asked for permission.") == []
     assert license_notices(odd_docs).count() == 0
+
+
+def test_notices_are_found_in_their_usual_line_wrapping():
+    scanner = Scanner(NOTICES)
+    mit = """MIT License
+
+Copyright (c) 2020 A. Writer
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights"""
+    bsd = """BSD 3-Clause License
+
+Copyright (c) 2020, A. Writer
+All rights reserved.
+
+Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:"""
+    gpl = """    This program is free software: you can redistribute it and/or modify
+    it under the terms of the GNU General Public License as published by
+    the Free Software Foundation, either version 3 of the License, or
+    (at your option) any later version."""
+    apache = """    Licensed under the Apache License, Version 2.0 (the "License");
+    you may not use this file except in compliance with the License.
+    You may obtain a copy of the License at"""
+    found = lambda text: [(name, " ".join(text[a:b].split())) for name, a, b, *_ in scanner.scan(text)]
+    assert found(mit) == [("MIT", "MIT License"), ("MIT", NOTICES["MIT"][1])]
+    assert found(bsd) == [("BSD-3-Clause", "BSD 3-Clause License"), ("all-rights-reserved", "All rights reserved."),
+                          ("BSD-3-Clause", NOTICES["BSD-3-Clause"][1])]
+    assert found(gpl) == [("GPL-3.0", NOTICES["GPL-3.0"][1])]
+    assert found(apache) == [("Apache-2.0", NOTICES["Apache-2.0"][1])]
+    assert [name for name, _ in found("\n\n".join([mit, bsd, gpl, apache]))] == [
+        "MIT", "MIT", "BSD-3-Clause", "all-rights-reserved", "BSD-3-Clause", "GPL-3.0", "Apache-2.0"]
+    assert found("The MIT License is short.") == []
