@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import json
 import pickle
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,8 +34,6 @@ from kestrel.sources.tables import read_table
 
 #: Text bytes of a block, or one longer text.
 BLOCK_BYTES = 12_000_000
-#: Pieces of more bytes take no part.
-LONGEST_PIECE = 8
 #: How firmly a document holds to the common distribution: as if it had seen so many words of it.
 CONCENTRATION = 3000.0
 
@@ -43,6 +42,8 @@ COMMON_SHARE = 0.03
 
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
+#: Pieces that can occur in a lower-case word with a space before it, or are one byte.
+_IN_WORDS = re.compile(rb" ?[^A-Z\t-\r ]+|.", re.S)
 
 
 def _packed(values: np.ndarray | bytes) -> bytes:
@@ -131,46 +132,61 @@ def _piece_counts(tokenizer_file: str):
     return run
 
 
-def piece_table(pieces: dict[bytes, int], counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted hashes of the pieces and their natural log probabilities; half a use is added to each."""
-    kept = [p for p in pieces if len(p) <= LONGEST_PIECE and (len(p) == 1 or pieces[p] in counts)]
+def piece_table(pieces: dict[bytes, int], counts: dict[int, int]) -> tuple[np.ndarray, np.ndarray, list[int]]:
+    """Sorted hashes of the pieces that words can hold, their natural log probabilities, and all lengths in bytes.
+
+    Half a use is added to each piece."""
+    kept = [p for p in pieces if _IN_WORDS.fullmatch(p)]
     weights = np.array([counts.get(pieces[p], 0) + 0.5 for p in kept])
     hashes = np.array([span_hasher(d, EVERY_BYTE)(np.array([0]), np.array([len(d)]))[0]
                        for p in kept for d in [np.frombuffer(p, np.uint8)]], np.uint64)
     order = np.argsort(hashes)
-    return hashes[order], np.log(weights / weights.sum())[order]
+    return hashes[order], np.log(weights / weights.sum())[order], sorted({len(p) for p in kept})
 
 
-def lattice_log(words: list[bytes], table: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
+def lattice_log(words: list[bytes], table: tuple[np.ndarray, np.ndarray, list[int]]) -> np.ndarray:
     """For each word, with a space before it, the log of the summed probability of all its cuts into pieces."""
-    hashes, logs = table
+    if not words:
+        return np.zeros(0)
+    hashes, logs, lengths = table
     order = sorted(range(len(words)), key=lambda k: -len(words[k]))
     sizes = np.array([len(words[k]) + 1 for k in order])
     begins = np.cumsum(sizes) - sizes
     data = np.frombuffer(b"".join(b" " + words[k] for k in order), np.uint8)
-    ends = np.repeat(begins + sizes, sizes)
+    word = np.repeat(np.arange(len(words)), sizes)
+    behind = np.repeat(begins + sizes, sizes) - np.arange(len(data))  # bytes from here to the word's end
     hasher = span_hasher(data, EVERY_BYTE)
-    piece = np.full((LONGEST_PIECE + 1, len(data)), -np.inf)  # by length and where it begins
-    for n in range(1, LONGEST_PIECE + 1):
-        at = np.flatnonzero(np.arange(n, len(data) + n) <= ends)
+    hits = []  # where pieces begin, their lengths and logs
+    for n in lengths:
+        long_enough = int(np.searchsorted(-sizes, -n, "right"))  # longer words come first
+        at = np.flatnonzero(behind[:int(sizes[:long_enough].sum())] >= n)
         keys = hasher(at, at + n)
         found = np.minimum(np.searchsorted(hashes, keys), len(hashes) - 1)
-        piece[n, at] = np.where(hashes[found] == keys, logs[found], -np.inf)
+        hit = hashes[found] == keys
+        hits.append((at[hit], np.full(int(hit.sum()), n), logs[found[hit]]))
+    at, length, log = map(np.concatenate, zip(*hits))
+    # Pieces in the order of the place in the word where they end, then by word: each place sums over the pieces that end there.
+    ends = (at - begins[word[at]] + length) * len(words) + word[at]
+    by_end = np.argsort(ends, kind="stable")
+    ends, log = ends[by_end], log[by_end]
+    source = (at + word[at])[by_end]
+    firsts = np.flatnonzero(np.diff(ends, prepend=-1))
+    target = source[firsts] + length[by_end][firsts]
+    steps = np.searchsorted(ends[firsts], np.arange(1, int(sizes[0]) + 2) * len(words)).tolist()
+    bounds = np.append(firsts, len(ends))
     forward = np.full(len(data) + len(words), -np.inf)  # by word, then by the bytes behind
     own = begins + np.arange(len(words))
     forward[own] = 0
-    for done in range(1, int(sizes[0]) + 1 if len(words) else 0):
-        active = int(np.searchsorted(-sizes, -done, "right"))
-        ways = np.stack([forward[own[:active] + done - n] + piece[n, begins[:active] + done - n]
-                         for n in range(1, min(done, LONGEST_PIECE) + 1)])
-        most = ways.max(0)
-        forward[own[:active] + done] = most + np.log(np.exp(ways - most).sum(0))
+    for a, b in zip(steps, steps[1:]):
+        if a < b:
+            low, high = bounds[a], bounds[b]
+            forward[target[a:b]] = np.logaddexp.reduceat(forward[source[low:high]] + log[low:high], firsts[a:b] - low)
     out = np.empty(len(words))
     out[order] = forward[own + sizes]
     return out
 
 
-def _with_lattice(table: tuple[np.ndarray, np.ndarray]):
+def _with_lattice(table: tuple[np.ndarray, np.ndarray, list[int]]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = lattice_log(batch.column(0).to_pylist(), table)

@@ -54,6 +54,23 @@ def test_lattice_sums_over_all_cuts():
     assert np.allclose(found, [math.log(total(b" " + w)) for w in words])
 
 
+def test_long_and_unused_pieces_take_part_in_the_lattice():
+    pieces = {b" ": 0, b"a": 1, b"b": 2, b" abababab": 3, b"b" * 40: 4, b"ba": 5, b"Ab": 6, b"a b": 7}
+    counts = {0: 5, 1: 3, 2: 2, 3: 7, 4: 6, 6: 100, 7: 100}
+    share = {p: counts.get(k, 0) + 0.5 for p, k in pieces.items() if k < 6}  # lower-case words hold no others
+    share = {p: s / sum(share.values()) for p, s in share.items()}
+
+    def total(text):
+        ways = [1.0]
+        for end in range(1, len(text) + 1):
+            ways.append(sum(ways[end - len(p)] * s for p, s in share.items() if text[:end].endswith(p)))
+        return ways[-1]
+
+    words = [b"ababababab", b"b" * 45, b"ab", b"a"]
+    found = lattice_model.lattice_log(words, lattice_model.piece_table(pieces, counts))
+    assert np.allclose(found, [math.log(total(b" " + w)) for w in words])
+
+
 def test_base_scores_and_counts_are_exact(spark, odd_docs):
     rows = {r.doc_id: r for r in lattice_model.score_texts(odd_docs.where("doc_id is not null"), "doc_id <= 5", class_column="id").collect()}
     texts = [(r.doc_id, [*filter(None, re.split(r"[ \t-\r]+", (r.text or "").lower())), "\n"]) for r in odd_docs.collect() if r.doc_id]
