@@ -90,11 +90,12 @@ def _plan(counts: np.ndarray, capacity: int, most: int) -> list[tuple[tuple[int,
                         open_.setdefault(capacity - held * length, []).append(((length,) * held, times))
                 break
             held, times = open_[gap].pop()
-            used = min(n, times)
+            each = min(gap // length, n)  # a gap that a piece went into is the smallest for the next one, too
+            used = min(n // each, times)
             if times > used:
                 open_[gap].append((held, times - used))
-            open_.setdefault(gap - length, []).append(((*held, length), used))
-            n -= used
+            open_.setdefault(gap - each * length, []).append(((*held, *(length,) * each), used))
+            n -= each * used
     return plan + [x for group in open_.values() for x in group]
 
 

@@ -36,6 +36,11 @@ def test_plans_use_every_piece_and_waste_little(seed):
     assert sum(times for _, times in plan) <= 1.02 * least + 1
 
 
+def test_a_gap_is_filled_before_the_next_one():
+    plan = plan_sequences(np.bincount([61, 61, 19, 19, 12, 12, 12], minlength=101), 100)
+    assert sorted(plan) == [((61, 12, 12, 12), 1), ((61, 19, 19), 1)]
+
+
 def test_packed_pieces_rebuild_the_documents(odd_docs, no_docs):
     tokenizer = Tokenizer.from_file(default_tokenizer())
     pieces = pack_texts(odd_docs, capacity=64).toPandas()
