@@ -7,10 +7,12 @@ tasks by file.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from kestrel.functions.json import member_if_number, member_if_string, parse_once
+from kestrel.functions.times import parse_wall_clock
+from kestrel.session import checkpoint_root
 
 LINE_BREAK = r"\r\n|\r|\n"
 # The six (key, value) pairs the line publisher sends for every line, in order.
@@ -61,3 +63,33 @@ def json_lines(lines: DataFrame, suffix: str = ".json") -> tuple[DataFrame, Data
                     member_if_string(F.col("_doc"), "$.note").alias("note")))
     rejected = marked.where(~F.col("_ok")).select("file_name", "line_no", F.col("line").alias("text"))
     return good, rejected
+
+
+def chat_messages(lines: DataFrame, prefix: str = "chat_export_", chunk_lines: int = 100_000) -> tuple[DataFrame, DataFrame]:
+    """Chat messages of exported files, and the lines before a file's first message.
+
+    A line 'time<tab>sender<tab>text' begins a message; blank lines are skipped and all others continue the message
+    before them. The line where each one's message began is looked up within chunks of lines first and then among the last
+    beginnings of earlier chunks, so that one very large file is worked on by many tasks.
+    """
+    line = F.when(F.col("line_no") == 1, F.regexp_replace("line", "^\ufeff", "")).otherwise(F.col("line"))
+    parts = lambda k: F.regexp_extract("line", r"(?s)^([^\t]*)\t([^\t]*)\t(.*)\z", k)
+    marked = (lines.where(F.element_at(F.split("file_name", "/"), -1).startswith(prefix)).withColumn("line", line)
+              .where(~F.col("line").rlike(r"(?U)^\s*\z"))
+              .withColumn("sent_at", parse_wall_clock(parts(1)))
+              .withColumn("_begins", F.when(F.col("sent_at").isNotNull(), F.col("line_no")))
+              .withColumn("_chunk", F.floor(F.col("line_no") / chunk_lines)))
+    inside = Window.partitionBy("file_name", "_chunk").orderBy("line_no").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy("file_name").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    chunks = (marked.groupBy("file_name", "_chunk").agg(F.max("_begins").alias("_last"))
+              .select("file_name", "_chunk", F.max("_last").over(before).alias("_before")))
+    owned = (marked.withColumn("_own", F.max("_begins").over(inside)).join(chunks, ["file_name", "_chunk"])
+             .withColumn("_own", F.coalesce("_own", "_before")))
+    checkpoint_root(owned.sparkSession)
+    owned = owned.checkpoint()
+    text = F.when(F.col("_begins").isNotNull(), parts(3)).otherwise(F.col("line"))
+    pieces = F.array_sort(F.collect_list(F.struct("line_no", text.alias("text"))))
+    messages = (owned.where(F.col("_own").isNotNull()).groupBy("file_name", F.col("_own").alias("line_no"))
+                .agg(F.max("sent_at").alias("sent_at"), F.max(F.when(F.col("_begins").isNotNull(), parts(2))).alias("sender"),
+                     F.array_join(F.transform(pieces, lambda p: p["text"]), "\n").alias("message")))
+    return messages, owned.where(F.col("_own").isNull()).select("file_name", "line_no", F.col("line").alias("text"))

@@ -99,3 +99,36 @@ def message_sessions(messages: DataFrame, gap: str = "30 minutes",
                  F.timestamp_micros(F.max("_fmax")).alias("session_end"),
                  F.sum("_n").cast("bigint").alias("messages"))
             .drop("_sid"))
+
+
+def lateness_allowance(messages: DataFrame, arrivals: DataFrame, allowances: list[int], window: str = "10 minutes",
+                       chunk: str = "1 day") -> DataFrame:
+    """Messages that window counts would miss under each allowance (in minutes), by when messages arrived.
+
+    A message is missed if, before it came, its topic had brought one whose time is later than the end of the message's
+    window by the allowance or more. ``needed_ms`` is the least allowance that misses none, from which on counts are complete.
+
+    Messages are first counted by arrival and window. The newest time seen before each arrival is a running maximum within
+    time chunks, joined to the maximum of all earlier chunks, so no task follows a whole topic.
+    """
+    width, c = parse_duration_micros(window), parse_duration_micros(chunk)
+    received = arrivals.groupBy("topic", "part_id", "msg_offset").agg(F.min(F.unix_micros("received_at")).alias("_at"))
+    micros = F.unix_micros("msg_time")
+    end = micros - F.pmod(micros, F.lit(width)) + width
+    counted = (distinct_messages(messages, ["msg_time"]).join(received.withColumn("part_id", F.col("part_id").cast("int")), ["topic", "part_id", "msg_offset"])
+               .groupBy("topic", "_at", end.alias("_end")).agg(F.count("*").alias("_n"), F.max(micros).alias("_t")))
+    checkpoint_root(counted.sparkSession)
+    counted = counted.checkpoint()  # both the arrivals below and the counts come from it
+    at = (counted.groupBy("topic", "_at").agg(F.max("_t").alias("_t")).withColumn("_chunk", F.floor(F.col("_at") / c)))
+    earlier = lambda keys, order: Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    chunks = (at.groupBy("topic", "_chunk").agg(F.max("_t").alias("_t"))
+              .select("topic", "_chunk", F.max("_t").over(earlier(["topic"], "_chunk")).alias("_before")))
+    newest = (at.withColumn("_inside", F.max("_t").over(earlier(["topic", "_chunk"], "_at"))).join(chunks, ["topic", "_chunk"])
+              .select("topic", "_at", F.greatest("_inside", "_before").alias("_newest")))
+    late = F.col("_newest") - F.col("_end")
+    missed = [F.coalesce(F.sum(F.when(late >= minutes * 60_000_000, F.col("_n"))), F.lit(0)) for minutes in allowances]
+    rows = F.array(*(F.struct(F.lit(minutes).alias("allowance_minutes"), n.alias("missed")) for minutes, n in zip(allowances, missed)))
+    return (counted.join(newest, ["topic", "_at"]).groupBy("topic")
+            .agg(F.sum("_n").alias("messages"), F.max(late).alias("_most"), rows.alias("_rows"))
+            .select("topic", "messages", ((F.col("_most") - F.pmod("_most", F.lit(1000))) / 1000).cast("bigint").alias("needed_ms"), F.inline("_rows"))
+            .select("topic", "allowance_minutes", "messages", "missed", "needed_ms"))

@@ -30,6 +30,14 @@ def json_lines_load(spark, data_dir, rejects_path=None):
     return good
 
 
+def chat_export_load(spark, data_dir, rejects_path=None):
+    """Chat messages of the exported files; with ``rejects_path`` lines that belong to none are written there."""
+    messages, rejected = files.chat_messages(files.split_lines(_files(spark, data_dir)))
+    if rejects_path:
+        rejected.write.mode("overwrite").parquet(rejects_path)
+    return messages
+
+
 def publish_file_lines(spark, data_dir, bootstrap_servers, topic, producer_options=None):
     """Publish every line of every file unkeyed, then count the copies read back per text.
 

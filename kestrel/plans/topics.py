@@ -77,6 +77,11 @@ def late_messages(spark, data_dir, threshold="5 minutes"):
     return seq.late_messages(_topics(spark, data_dir), threshold)
 
 
+def lateness_allowance(spark, data_dir, allowances=(10, 60, 360, 1440, 5760)):
+    """How many messages ten-minute counts would miss if they waited so many minutes for late ones."""
+    return seq.lateness_allowance(_topics(spark, data_dir), read_table(spark, data_dir, "topic_arrivals"), list(allowances))
+
+
 def message_sessions(spark, data_dir, gap="30 minutes"):
     return seq.message_sessions(_topics(spark, data_dir), gap)
 

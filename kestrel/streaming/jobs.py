@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kestrel.operators.messages import offset_ranges
 from kestrel.sources.jdbc import JdbcConnection
 from kestrel.streaming import cdc as cdc_stream
-from kestrel.streaming import buckets, counts, history, lake, ledger, payouts, tables
+from kestrel.streaming import buckets, console, counts, history, lake, latest, ledger, payouts, tables
 from kestrel.streaming.runner import DEFAULT_TRIGGER, run_to_end, start
 
 
@@ -86,13 +86,19 @@ def resumable_reader(spark: SparkSession, stream: DataFrame, positions: DataFram
     return _go(rows.writeStream.foreachBatch(process), checkpoint, drain, trigger)
 
 
-def console_preview(stream: DataFrame, checkpoint: str, rows: int = 20, trigger: str = "10 seconds"):
-    """Print each batch's first ``rows`` labelled lines (key:<k>   value:<v>) to the driver log."""
-    from pyspark.sql import functions as F
-    from kestrel.operators.messages import labelled_line
-    lines = stream.select(labelled_line(F.col("msg_key"), F.col("msg_value")).alias("line"))
-    w = lines.writeStream.format("console").option("truncate", "false").option("numRows", rows)
-    return start(w, checkpoint, trigger)
+def print_messages(stream: DataFrame, checkpoint: str, topics: list[str] | None = None, drain: bool = False,
+                   trigger: str = "10 seconds"):
+    """Print every message once to standard output, as 'key:<key>   value:<value>' and a line break."""
+    rows = console.message_lines(stream, topics)
+    return _go(rows.writeStream.foreachBatch(console.print_batch), checkpoint, drain, trigger)
+
+
+def latest_to_jdbc(stream: DataFrame, conn: JdbcConnection, table: str, checkpoint: str, topics: list[str] | None = None,
+                   drain: bool = False, trigger: str = DEFAULT_TRIGGER):
+    """Keep the latest message of every key in a database table."""
+    latest.ensure_table(stream.sparkSession, conn, table)
+    rows = latest.keyed_messages(stream, topics)
+    return _go(rows.writeStream.foreachBatch(latest.upsert_batch(conn, table)), checkpoint, drain, trigger)
 
 
 def archive(stream: DataFrame, path: str, checkpoint: str, drain: bool = False,
@@ -180,6 +186,6 @@ def maintain_version_history(stream: DataFrame, start: DataFrame, path: str, che
     return _go(decoded.writeStream.foreachBatch(history.merge_batch(path)), checkpoint, drain, trigger)
 
 
-__all__ = ["maintain_version_history", "maintain_loan_table", "running_counts_to_jdbc", "running_totals_upsert", "counts_with_ledger", "resumable_reader",
+__all__ = ["maintain_version_history", "maintain_loan_table", "running_counts_to_jdbc", "running_totals_upsert", "counts_with_ledger", "resumable_reader", "print_messages", "latest_to_jdbc",
            "archive", "window_counts", "change_capture", "enrich_changes", "route_tables",
            "payout_totals", "offset_ranges"]

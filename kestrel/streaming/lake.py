@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from kestrel.functions.times import utc_date
 from kestrel.operators.cdc import MESSAGE_KEY
 from kestrel.sources.tables import TOPIC_COLUMNS
-from kestrel.streaming.counts import distinct_stream
+from kestrel.streaming.dedup import distinct_stream
 
 LATENESS = "4 days"
 

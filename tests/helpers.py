@@ -11,7 +11,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["topic_messages", "loan_binlog", "loan_applications", "sale_staff", "sale_positions",
-          "offset_saves", "text_files"]
+          "offset_saves", "text_files", "topic_arrivals"]
 
 
 def data_root() -> str:
