@@ -1,21 +1,24 @@
 """JSON expressions for message payloads and change-capture envelopes.
 
 Spark's JSON readers are lenient: they stop after the first complete value, so
-``{"a":1} x`` parses. A payload counts as *one JSON object* here only when it starts with
-``{`` (after JSON white space), is a single element inside an array, and parses whole as the
-value of a one-member object. Its members are then read apart from that verdict: one of an
-unexpected type is NULL and leaves the others as they are.
+``{"a":1} x`` parses. A payload is therefore read as the first element of an array that ends in a
+marker. It counts as *one JSON object* only if it starts with ``{`` and the marker comes second, which
+the same parse tells. A member of an unexpected type is NULL and leaves the others as they are.
 """
 
 from __future__ import annotations
 
+import json
+import re
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 _LEADING_BRACE = r"^[ \t\r\n]*\{"
 _BLANK = r"(?U)^\s*\z"
-_WRAP_KEY = "__doc__"
-_CORRUPT = "__corrupt__"
+_END = "__end__"
 _STRICT = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 # Change-capture envelope: every member the capture tool writes. Row values are text or
@@ -35,21 +38,27 @@ ENVELOPE_HEADER_FIELDS = (
 )
 
 
-def _wrapped(text: Column) -> Column:
-    return F.concat(F.lit('{"' + _WRAP_KEY + '":'), text, F.lit("}"))
-
-
 def parse_once(df, text: Column, fields_ddl: str, out: str):
     """Add ``out``: ``text`` parsed as one JSON object into a struct of ``fields_ddl`` (NULL unless valid).
 
     The parse sits inside a one-element ``explode`` so later filters on its result cannot
     be rewritten to repeat the (expensive) parse; each payload is parsed exactly once.
     """
-    whole = F.from_json(_wrapped(text), f"`{_WRAP_KEY}` STRING, `{_CORRUPT}` STRING",
-                        _STRICT | {"columnNameOfCorruptRecord": _CORRUPT})
-    ok = (text.rlike(_LEADING_BRACE) & (F.json_array_length(F.concat(F.lit("["), text, F.lit(",0]"))) == 2)
-          & whole[_CORRUPT].isNull() & whole[_WRAP_KEY].isNotNull())
-    return df.select("*", F.explode(F.array(F.when(ok, F.from_json(text, fields_ddl, _STRICT)))).alias(out))
+    marked = F.concat(F.lit("["), text, F.lit(f',{{"{_END}":1}}]'))
+    parsed = df.select("*", F.explode(F.array(F.from_json(marked, f"array<struct<{_END} INT, {fields_ddl}>>", _STRICT))).alias(_END))
+    whole = text.rlike(_LEADING_BRACE) & (F.size(_END) == 2) & (F.col(_END)[1][_END] == 1)
+    return parsed.withColumn(out, F.when(whole, F.col(_END)[0])).drop(_END)
+
+
+def elements(text: Column, name: str, parsed: Column) -> Column:
+    """Member ``name`` as an array of maps, of which an element that is no object becomes NULL.
+
+    ``parsed`` is what a plain parse found. It gives up the whole array for one such element; only then, the
+    array is read again, element by element.
+    """
+    raw = F.from_json(text, f"`{name}` ARRAY<STRING>", _STRICT)[name]
+    each = F.transform(raw, lambda x: F.from_json(x, "MAP<STRING,STRING>"))
+    return F.when(parsed.isNull() & text.rlike(rf'"{name}"\s*:\s*\['), each).otherwise(parsed)
 
 
 def reject_reason(text: Column, parsed: Column) -> Column:
@@ -59,21 +68,44 @@ def reject_reason(text: Column, parsed: Column) -> Column:
             .when(parsed.isNull(), F.lit("malformed")))
 
 
-def object_fields_first_wins(text: Column) -> Column:
-    """Top-level members as MAP<STRING,STRING>; on a repeated key the first occurrence wins.
+_SPACE = re.compile(r"[ \t\r\n]*")
+
 
-    Strings come back unquoted, other values as JSON text, JSON null as NULL. Objects
-    without repeated keys take the single-pass ``from_json`` route; only objects with a
-    repeated key look each member up by name.
+def _members(text: str) -> dict[str, str | None]:
+    """The top-level members of a valid JSON object as text, cut out where each value begins and ends."""
+    decoder, members = json.JSONDecoder(), {}
+    skip = lambda at: _SPACE.match(text, at).end()
+    at = skip(skip(0) + 1)
+    while text[at] != "}":
+        key, at = decoder.raw_decode(text, at)
+        start = skip(skip(at) + 1)
+        value, end = decoder.raw_decode(text, start)
+        members.setdefault(key, value if value is None or isinstance(value, str) else text[start:end])
+        at = skip(end)
+        if text[at] == ",":
+            at = skip(at + 1)
+    return members
+
+
+def _storable(text: str | None) -> str | None:
+    """Halves of surrogate pairs can be escaped in JSON but not stored; they become question marks."""
+    return text if text is None else text.encode("utf-8", "replace").decode()
+
+
+@F.pandas_udf(T.MapType(T.StringType(), T.StringType()))
+def object_fields(texts: pd.Series) -> pd.Series:
+    """Top-level members of valid JSON objects as MAP<STRING,STRING>; on a repeated key the first occurrence wins.
+
+    Strings come back unquoted, JSON null as NULL, all other values as their JSON text as written.
     """
-    as_map = F.from_json(text, "MAP<STRING,STRING>")
-    keys = F.json_object_keys(text)
-    distinct_keys = F.array_distinct(keys)
-    by_name = F.map_from_arrays(
-        distinct_keys,
-        F.transform(distinct_keys, lambda k: F.call_function(
-            "get_json_object", text, F.concat(F.lit("$['"), k, F.lit("']")))))
-    return F.when(F.size(keys) == F.size(distinct_keys), as_map).otherwise(by_name)
+    return texts.map(lambda text: {_storable(k): _storable(v) for k, v in _members(text).items()}, na_action="ignore")
+
+
+def one_document(text: Column) -> Column:
+    """``text`` as a variant if it is one JSON document, of any kind, without repeated keys in an object; else NULL."""
+    marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))
+    second, third = (F.try_variant_get(marked, f"$[{k}]", kind) for k, kind in ((1, "string"), (2, "variant")))
+    return F.when((second == _END) & third.isNull(), F.try_variant_get(marked, "$[0]", "variant"))
 
 
 def variant_kind(doc: Column, path: str) -> Column:

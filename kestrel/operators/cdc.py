@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from kestrel.functions.json import ENVELOPE_FIELDS, ENVELOPE_HEADER_FIELDS, parse_once, reject_reason
+from kestrel.functions.json import ENVELOPE_FIELDS, ENVELOPE_HEADER_FIELDS, elements, parse_once, reject_reason
 from kestrel.functions.times import (MICROS_PER_HOUR, epoch_millis_to_instant, offset_date,
                                      parse_wall_clock)
 
@@ -66,11 +66,12 @@ def _envelope_columns() -> list[Column]:
 def row_images(decoded: DataFrame) -> DataFrame:
     """One row per element of ``data``: row_index, row_image and the matching ``old`` element.
 
-    Missing, NULL or empty ``data`` (DDL messages) gives no rows; values stay intact.
+    Missing, NULL or empty ``data`` (DDL messages) gives no rows; values stay intact. An element
+    that is no object has a NULL image.
     """
+    data, old = (elements(F.col("msg_value"), name, F.col(f"env.{name}")) for name in ("data", "old"))
     exploded = readable(decoded).select(
-        *MESSAGE_KEY, *_envelope_columns(), F.col("env.old").alias("_old"),
-        F.posexplode(F.col("env.data")).alias("row_index", "row_image"))
+        *MESSAGE_KEY, *_envelope_columns(), old.alias("_old"), F.posexplode(data).alias("row_index", "row_image"))
     return (exploded
             .withColumn("old_image", F.get(F.col("_old"), F.col("row_index")))
             .drop("_old"))

@@ -51,17 +51,14 @@ def json_lines(lines: DataFrame, suffix: str = ".json") -> tuple[DataFrame, Data
     """
     candidates = (lines.where(F.col("file_name").endswith(suffix))
                   .where(~F.col("line").rlike(r"^\s*\z")))
-    marked = (parse_once(candidates, F.col("line"), "`__probe__` STRING", "_probe")
-              .withColumn("_ok", F.col("_probe").isNotNull()).drop("_probe"))
-    doc = F.try_parse_json(F.col("line"))
-    good = (marked.where("_ok").withColumn("_doc", doc)
-            .select("file_name", "line_no",
-                    member_if_string(F.col("_doc"), "$.app_code").alias("app_code"),
-                    member_if_string(F.col("_doc"), "$.event").alias("event"),
-                    member_if_number(F.col("_doc"), "$.amount", "decimal(38,18)")
-                    .try_cast("decimal(12,2)").alias("amount"),
-                    member_if_string(F.col("_doc"), "$.note").alias("note")))
-    rejected = marked.where(~F.col("_ok")).select("file_name", "line_no", F.col("line").alias("text"))
+    members = ["app_code", "event", "amount", "note"]
+    marked = parse_once(candidates, F.col("line"), ", ".join(f"{m} VARIANT" for m in members), "_doc")
+    code, event, amount, note = (F.col(f"_doc.{m}") for m in members)
+    good = (marked.where(F.col("_doc").isNotNull())
+            .select("file_name", "line_no", member_if_string(code, "$").alias("app_code"), member_if_string(event, "$").alias("event"),
+                    member_if_number(amount, "$", "decimal(38,18)").try_cast("decimal(12,2)").alias("amount"),
+                    member_if_string(note, "$").alias("note")))
+    rejected = marked.where(F.col("_doc").isNull()).select("file_name", "line_no", F.col("line").alias("text"))
     return good, rejected
 
 

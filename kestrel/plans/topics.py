@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.functions.json import (member_if_integer, parse_once, member_if_number,
-                                    member_if_string, object_fields_first_wins)
+from kestrel.functions.json import member_if_integer, member_if_number, member_if_string, object_fields, one_document, parse_once
 from kestrel.operators import messages as msg
 from kestrel.operators import offsets as off
 from kestrel.operators import sequences as seq
@@ -89,8 +88,7 @@ def message_sessions(spark, data_dir, gap="30 minutes"):
 def json_documents(spark, data_dir, topic=SENSOR_TOPIC):
     """Sensor payloads as schema-free documents; members typed only by their JSON kind."""
     m = distinct_messages(_topics(spark, data_dir, [topic]), ["msg_value"])
-    d = (parse_once(m, F.col("msg_value"), "`__probe__` STRING", "_probe")
-         .withColumn("_doc", F.when(F.col("_probe").isNotNull(), F.try_parse_json(F.col("msg_value")))))
+    d = m.select("*", F.explode(F.array(one_document(F.col("msg_value")))).alias("_doc"))  # keeps the parse from being repeated
     return d.select(*MESSAGE_KEY, F.col("_doc").isNotNull().alias("valid"),
                     member_if_string(F.col("_doc"), "$.dev").alias("dev"),
                     member_if_number(F.col("_doc"), "$.lat", "double").alias("lat"),
@@ -101,7 +99,7 @@ def json_documents(spark, data_dir, topic=SENSOR_TOPIC):
 def json_fields_split(spark, data_dir, topic=SENSOR_TOPIC):
     m = distinct_messages(_topics(spark, data_dir, [topic]), ["msg_value"])
     m = parse_once(m, F.col("msg_value"), "`__probe__` STRING", "_probe").withColumn("_ok", F.col("_probe").isNotNull())
-    good = m.where("_ok").select(*MESSAGE_KEY, object_fields_first_wins(F.col("msg_value")).alias("fields"))
+    good = m.where("_ok").select(*MESSAGE_KEY, object_fields("msg_value").alias("fields"))
     rejected = m.where(~F.col("_ok")).select(*MESSAGE_KEY, "msg_value")
     return good, rejected
 

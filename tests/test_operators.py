@@ -282,6 +282,37 @@ def test_one_json_object_is_told_strictly(spark, fields):
     assert all(r.env.type == "INSERT" for r in rows if r.env is not None and r.t != "{}")
 
 
+def test_fields_are_cut_out_as_written(spark):
+    from kestrel.functions.json import object_fields
+    cases = {  # made-up payloads
+        '{"a": 1.50, "b" : [1, 2] , "c":{"x": "}"},"d":null,"e":"q\\"\\u00e9","a":2}': {"a": "1.50", "b": "[1, 2]", "c": '{"x": "}"}', "d": None, "e": 'q"é'},
+        ' {"k\\"": true,"k\\"":1e400,"s":"\\ud800"} ': {'k"': "true", "s": "?"}, "{}": {}, "{ }": {}}
+    df = spark.createDataFrame([(t,) for t in cases], "t string")
+    assert {r.t: r.f for r in df.select("t", object_fields("t").alias("f")).collect()} == cases
+
+
+def test_documents_of_every_kind_are_told(spark):
+    from kestrel.functions.json import one_document
+    cases = {"[1,2]": True, "42": True, '"x"': True, "null": True, ' {"a":[]} ': True, "": False, " ": False, "1 2": False, "1,2": False, "[1],[2]": False,
+             '{"a":1}}': False, '{"a":1,"a":2}': False, "nul": False, '{"a":1} x': False, None: False}
+    df = spark.createDataFrame([(t,) for t in cases], "t string")
+    assert {r.t: r.ok for r in df.select("t", one_document(df.t).isNotNull().alias("ok")).collect()} == cases
+
+
+def test_one_bad_element_leaves_its_neighbours(spark):
+    # Change messages made up for the test.
+    df = spark.createDataFrame([("t", 0, 0, '{"type":"UPDATE","data":[{"A":"1"},"x",{"A":"3"}],"old":[{"A":"0"},5,{"A":"2"}]}'), ("t", 0, 1, '{"data":null}')],
+                               "topic string, part_id int, msg_offset long, msg_value string")
+    rows = cdc.row_images(cdc.decode(df)).orderBy("row_index").collect()
+    assert [(r.row_index, r.row_image, r.old_image) for r in rows] == [(0, {"A": "1"}, {"A": "0"}), (1, None, None), (2, {"A": "3"}, {"A": "2"})]
+
+
+def test_unrelated_repeated_key_spoils_nothing(spark):
+    f = spark.createDataFrame([("x.json", '{"app_code":"A","z":1,"z":2,"amount":1.005,"event":3}')], "file_name string, content string")  # made up
+    good, bad = files.json_lines(files.split_lines(f))
+    assert [(r.app_code, r.event, str(r.amount)) for r in good.collect()] == [("A", None, "1.01")] and bad.count() == 0
+
+
 def test_second_sixty_and_wide_spaces(spark):
     from kestrel.functions.convert import text_to_bigint
     from kestrel.functions.times import parse_wall_clock

@@ -150,22 +150,16 @@ def test_json_fields_first_key_wins(spark, folder):
         if parsed is None or not isinstance(parsed[0], dict):
             rejected.add((r.part_id, r.msg_offset))
             continue
-        top = parsed[1][-1]
         first = {}
-        for k, v in top:
-            if k not in first:
-                first[k] = None if v is None else v if isinstance(v, str) else json.dumps(v, separators=(",", ":"))
+        for k, v in json.loads(r.msg_value, object_pairs_hook=list, parse_float=str, parse_int=str):  # numbers as written
+            first.setdefault(k, v if v is None or isinstance(v, str) else json.dumps(v))
         expect[(r.part_id, r.msg_offset)] = first
     good, bad = topics.json_fields_split(spark, data_dir(folder))
     got = {(r.part_id, r.msg_offset): r.fields for r in good.collect()}
     assert set(got) == set(expect)
     for k, v in expect.items():
         assert set(got[k]) == set(v)
-        for name, text in v.items():
-            if text is not None and got[k][name] != text:
-                assert float(got[k][name]) == float(text)
-            else:
-                assert got[k][name] == text
+        assert got[k] == v
     assert {(r.part_id, r.msg_offset) for r in bad.collect()} == rejected
 
 
