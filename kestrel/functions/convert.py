@@ -44,3 +44,8 @@ def value_to_text(value: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
         return format_wall_clock(value)
     return value.cast("string")
+
+
+def sortable_text(number: Column) -> Column:
+    """A 64-bit number as 20 digits that sort as the numbers do."""
+    return F.lpad((number.cast("decimal(20,0)") + F.lit(str(2**63)).cast("decimal(20,0)")).cast("decimal(20,0)").cast("string"), 20, "0")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kestrel.operators.messages import offset_ranges
 from kestrel.sources.jdbc import JdbcConnection
 from kestrel.streaming import cdc as cdc_stream
-from kestrel.streaming import buckets, console, counts, history, lake, latest, ledger, payouts, tables
+from kestrel.streaming import console, counts, lake, latest, ledger, loan_table, payouts
 from kestrel.streaming.runner import DEFAULT_TRIGGER, run_to_end, start
 
 
@@ -154,38 +154,17 @@ def payout_totals(stream: DataFrame, totals_path: str, checkpoint: str, drain: b
     return main if not quarantine_path or drain else (main, q)
 
 
-def maintain_loan_table(stream: DataFrame, start: DataFrame, path: str, checkpoint: str,
-                        drain: bool = False, trigger: str = DEFAULT_TRIGGER,
-                        quarantine_path: str | None = None):
-    """Keep the loan table at ``path`` current: upsert by APP_NO, deletes leave tombstones.
+def maintain_loan_table(stream: DataFrame, start: DataFrame, conn: JdbcConnection, table: str, checkpoint: str, drain: bool = False,
+                        trigger: str = DEFAULT_TRIGGER, quarantine_path: str | None = None):
+    """Keep the loan table in a database current; ``loan_table.read_current`` reads it.
 
     The rows of ``start`` are written only when there is no table yet, so the same call also resumes the job.
-
-    With ``quarantine_path`` unreadable messages of each batch are written there too.
     """
-    if not buckets.exists(stream.sparkSession, path):
-        tables.initialize(start, path)
-    schema = tables.table_schema(start)
-    decoded = cdc_stream.decoded_stream(stream)
-    upsert = tables.upsert_batch(path, schema)
-
-    def process(df: DataFrame, epoch_id: int) -> None:
-        if quarantine_path:
-            from kestrel.operators import cdc
-            cdc.quarantine(df).write.mode("overwrite").parquet(f"{quarantine_path}/epoch={epoch_id}")
-        upsert(df, epoch_id)
-    return _go(decoded.writeStream.foreachBatch(process), checkpoint, drain, trigger)
-
-
-def maintain_version_history(stream: DataFrame, start: DataFrame, path: str, checkpoint: str,
-                             drain: bool = False, trigger: str = DEFAULT_TRIGGER):
-    """Keep every version of each application, merged into the history table per micro-batch."""
-    if not buckets.exists(stream.sparkSession, path):
-        history.initialize(start, path)
-    decoded = cdc_stream.decoded_stream(stream)
-    return _go(decoded.writeStream.foreachBatch(history.merge_batch(path)), checkpoint, drain, trigger)
+    loan_table.ensure_table(start, conn, table)
+    write = loan_table.upsert_batch(conn, table, loan_table.table_schema(start), quarantine_path)
+    return _go(cdc_stream.decoded_stream(stream).writeStream.foreachBatch(write), checkpoint, drain, trigger)
 
 
-__all__ = ["maintain_version_history", "maintain_loan_table", "running_counts_to_jdbc", "running_totals_upsert", "counts_with_ledger", "resumable_reader", "print_messages", "latest_to_jdbc",
+__all__ = ["maintain_loan_table", "running_counts_to_jdbc", "running_totals_upsert", "counts_with_ledger", "resumable_reader", "print_messages", "latest_to_jdbc",
            "archive", "window_counts", "change_capture", "enrich_changes", "route_tables",
            "payout_totals", "offset_ranges"]

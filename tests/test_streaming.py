@@ -149,31 +149,17 @@ def test_reader_restarted_with_new_checkpoints_writes_every_message_once(spark,
     assert {r.part_id: r.resume_offset for r in ledger.positions_from_ledger(ledger.read_ledger(spark, led), "job", "t").collect()} == {0: 6}
 
 
-def test_bucket_versions_survive_a_failed_write(spark, tmp_path):
-    from pyspark.sql import functions as F
-
-    from kestrel.streaming import buckets
-    path = str(tmp_path / "table")
-    rows = lambda *pairs: spark.createDataFrame(list(pairs), "k int, v string").withColumn("bucket", F.col("k") % 4)
-    assert not buckets.exists(spark, path)
-    buckets.write(rows((1, "a"), (2, "a"), (5, "a")), path)
-    fails = rows((1, "b")).withColumn("v", F.raise_error(F.lit("lost on purpose")).cast("string"))
-    with pytest.raises(Exception, match="lost on purpose"):
-        buckets.write(fails, path)
-    assert sorted(map(tuple, buckets.read(spark, path).collect())) == [(1, "a"), (2, "a"), (5, "a")]
-    buckets.write(rows((1, "c")), path)
-    assert sorted(map(tuple, buckets.read(spark, path).collect())) == [(1, "c"), (2, "a")]
-    empty = str(tmp_path / "empty")
-    buckets.write(rows((1, "a")).where("false"), empty)
-    assert buckets.exists(spark, empty) and buckets.read(spark, empty).count() == 0
-
-
-def test_repeating_the_table_job_changes_nothing(spark, tmp_path):
-    from kestrel.streaming import tables
-    start = spark.createDataFrame([(1, "A", "10"), (2, "B", "10")], "APP_NO long, APP_CODE string, STATUS string")
-    root, path, ck = str(tmp_path / "feed"), str(tmp_path / "table"), str(tmp_path / "ck")
-    change = '{"type":"UPDATE","table":"loan_application","es":5,"data":[{"APP_NO":"1","APP_CODE":"A","STATUS":"30"}]}'  # made up for the test
-    feed(spark, root, 0, [msg(0, change)])
-    for _ in range(2):
-        jobs.maintain_loan_table(file_topic_stream(spark, root, SCHEMA), start, path, ck, drain=True)
-        assert {r.APP_NO: r.STATUS for r in tables.read_current(spark, path).collect()} == {1: "30", 2: "10"}
+def test_loan_table_takes_each_change_once_and_in_order(spark, tmp_path):
+    from kestrel.streaming import loan_table
+    start = spark.createDataFrame([(1, "A", "10"), (2, "B", "10"), (3, "C", "10")], "APP_NO long, APP_CODE string, STATUS string")
+    change = lambda es, no, status, kind="UPDATE": (  # made up for the test
+        '{"type":"%s","table":"loan_application","es":%d,"data":[{"APP_NO":"%d","APP_CODE":"x","STATUS":"%s"}]}' % (kind, es, no, status))
+    root, ck, conn = str(tmp_path / "feed"), str(tmp_path / "ck"), derby()
+    batches = [[change(5, 1, "30"), change(9, 2, "90", "DELETE")], [change(4, 1, "20"), change(8, 2, "25"), change(7, 4, "10", "INSERT"), "{cut"], []]
+    for number, rows in enumerate(batches):
+        if rows:
+            feed(spark, root, number, [msg(10 * number + k, text) for k, text in enumerate(rows)])
+        jobs.maintain_loan_table(file_topic_stream(spark, root, SCHEMA), start, conn, "LOANS", ck, drain=True, quarantine_path=str(tmp_path / "bad"))
+    current = loan_table.read_current(spark, conn, "LOANS", loan_table.table_schema(start))
+    assert {r.APP_NO: r.STATUS for r in current.collect()} == {1: "30", 3: "10", 4: "10"}
+    assert [r.msg_value for r in spark.read.parquet(str(tmp_path / "bad")).collect()] == ["{cut"]
