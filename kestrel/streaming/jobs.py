@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from kestrel.operators.messages import offset_ranges
 from kestrel.sources.jdbc import JdbcConnection
 from kestrel.streaming import cdc as cdc_stream
-from kestrel.streaming import console, counts, lake, latest, ledger, loan_table, payouts
+from kestrel.streaming import console, counts, lake, latest, ledger, loan_table, payouts, routing
 from kestrel.streaming.runner import DEFAULT_TRIGGER, run_to_end, start
 
 
@@ -130,7 +130,7 @@ def enrich_changes(stream: DataFrame, staff: DataFrame, positions: DataFrame, pa
 def route_tables(stream: DataFrame, lake_path: str, checkpoint: str, drain: bool = False,
                  trigger: str = DEFAULT_TRIGGER):
     decoded = cdc_stream.decoded_stream(stream)
-    return _go(decoded.writeStream.foreachBatch(cdc_stream.route_batch(lake_path)), checkpoint, drain, trigger)
+    return _go(decoded.writeStream.foreachBatch(routing.route_batch(lake_path)), checkpoint, drain, trigger)
 
 
 def quarantine_only(stream: DataFrame, quarantine_path: str, checkpoint: str, drain: bool = False,

@@ -1,6 +1,7 @@
 """Streaming jobs on tiny recorded feeds: one Parquet file per micro-batch, restarts included."""
 
 import datetime as dt
+import json
 import os
 import uuid
 
@@ -163,3 +164,37 @@ def test_loan_table_takes_each_change_once_and_in_order(spark, tmp_path):
     current = loan_table.read_current(spark, conn, "LOANS", loan_table.table_schema(start))
     assert {r.APP_NO: r.STATUS for r in current.collect()} == {1: "30", 3: "10", 4: "10"}
     assert [r.msg_value for r in spark.read.parquet(str(tmp_path / "bad")).collect()] == ["{cut"]
+
+
+def test_every_source_table_lands_typed_in_its_own_place(spark, tmp_path):
+    from decimal import Decimal
+
+    from kestrel.streaming.routing import read_routed
+
+    def change(table, row, types=None, db="core"):  # made up for the test
+        return json.dumps({"type": "UPDATE", "es": 5, "database": db, "table": table, "data": [row], "mysqlType": types}, ensure_ascii=False)
+    root, lake, ck = str(tmp_path / "feed"), str(tmp_path / "lake"), str(tmp_path / "ck")
+    first = [change("loans", {"n": "7", "t": "2026-01-02 03:04:05"}, {"n": "int(11)", "t": "datetime"}), change("plain", {"a": "x"}),
+             change("客户", {"a": "1"}, {"a": "int"}), change("订单", {"a": "2"}, {"a": "int"}), change(None, {"a": "lost"}),
+             change("loans", {"n": "other"}, {"n": "varchar(9)"}, db="archive")]
+    second = [change("loans", {"n": "1.25", "new": "y"}, {"n": "decimal(10,2)", "new": "char(1)"}), change("loans", {"n": "3"})]
+    for number, rows in enumerate((first, second)):
+        feed(spark, root, number, [msg(10 * number + k, text) for k, text in enumerate(rows)])
+        jobs.route_tables(file_topic_stream(spark, root, SCHEMA), lake, ck, drain=True)
+    read = lambda table, db="core": read_routed(spark, lake, db, table)
+    loans = read("loans")
+    assert dict(loans.dtypes)["n"] == "decimal(12,2)"
+    assert sorted((r.n, str(r.t), r.new) for r in loans.collect()) == [
+        (Decimal("1.25"), "None", "y"), (Decimal("3.00"), "None", None), (Decimal("7.00"), "2026-01-02 03:04:05", None)]
+    assert [r.a for t in ("plain", "客户", "订单", None) for r in read(t).collect()] == ["x", 1, 2, "lost"]
+    assert [r.n for r in read("loans", "archive").collect()] == ["other"]
+
+
+def test_types_widen_without_loss():
+    from pyspark.sql import types as T
+
+    from kestrel.streaming.routing import declared_type, wider
+    kinds = {k: declared_type(k) for k in ("tinyint(4)", "int(10) unsigned", "bigint", "bigint(20) unsigned", "decimal(10,4)", "date", "timestamp", "text", None)}
+    assert [t.simpleString() for t in kinds.values()] == ["tinyint", "bigint", "bigint", "decimal(20,0)", "decimal(10,4)", "date", "timestamp_ntz", "string", "string"]
+    assert wider(kinds["bigint"], kinds["decimal(10,4)"]) == T.DecimalType(23, 4)
+    assert wider(T.DecimalType(38, 0), T.DecimalType(10, 4)) == wider(kinds["date"], kinds["bigint"]) == T.StringType()
