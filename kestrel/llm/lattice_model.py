@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from kestrel.llm.token_ids import default_tokenizer, token_ids
+from kestrel.llm.token_ids import default_tokenizer, remembered, token_ids
 from kestrel.llm.words import EVERY_BYTE, many_span_hashes, span_hasher, texts_as_bytes, word_bounds
 from kestrel.session import checkpoint_root
 from kestrel.sources.tables import read_table
@@ -119,13 +119,11 @@ def piece_bytes(tokenizer_file: str) -> dict[bytes, int]:
 
 def _piece_counts(tokenizer_file: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
-        counts = np.zeros(tokenizer.get_vocab_size(), np.int64)
+        known = remembered(tokenizer_file)
+        counts = np.zeros(len(known.sizes), np.int64)
         for batch in batches:
             words = pa.array([" " + w.decode("utf-8", "ignore") for w in batch.column(0).to_pylist()], pa.string())
-            for _, texts in token_ids(words, tokenizer):
+            for _, texts in token_ids(words, known):
                 counts += np.bincount(np.concatenate(texts), minlength=len(counts))
         used = np.flatnonzero(counts)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(counts[used])], ["piece", "count"])

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from kestrel.llm.token_ids import default_tokenizer, token_ids
+from kestrel.llm.token_ids import default_tokenizer, remembered, token_ids
 from kestrel.session import checkpoint_root
 from kestrel.sources.tables import read_table
 
@@ -101,11 +101,9 @@ def _plan(counts: np.ndarray, capacity: int, most: int) -> list[tuple[tuple[int,
 
 def _pieces(tokenizer_file: str, end_id: int, capacity: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from tokenizers import Tokenizer
-
-        tokenizer = Tokenizer.from_file(tokenizer_file)
+        words = remembered(tokenizer_file)
         for batch in batches:
-            for row, texts in token_ids(batch.column(1), tokenizer):
+            for row, texts in token_ids(batch.column(1), words):
                 out = []
                 for k, ids in enumerate(texts):
                     ids = np.append(ids, np.uint32(end_id)).astype("<u4")

@@ -8,16 +8,21 @@ from tokenizers import Tokenizer
 
 from kestrel.llm.packing import pack_texts, plan_sequences
 from kestrel.llm.sharding import communication_matrix, hypergeometric, shuffled_shards
-from kestrel.llm.token_ids import default_tokenizer, token_ids
+from kestrel.llm import token_ids as token_ids_module
+from kestrel.llm.token_ids import WordIds, default_tokenizer, token_ids
 
 TRICKY = ["", None, " ", "a", " a ", "a\n\nb  c\t d", "ü ö  é", "x  b", "x   b　 c", "it's I'll <|endoftext|> no<|endoftext|>",
           "\x1c a \x1f  b", "中文 字  符\r\n\r\n再", "1 22 333  4", "trailing  ", "very " * 3000]
 
 
+@pytest.mark.parametrize("most_bytes", [0, 3000, 32_000_000])
 @pytest.mark.parametrize("slice_bytes", [20, 1_000_000])
-def test_ids_are_the_tokenizers(slice_bytes):
+def test_ids_are_the_tokenizers(monkeypatch, slice_bytes, most_bytes):
+    monkeypatch.setattr(token_ids_module, "MOST_BYTES", most_bytes)
     tokenizer = Tokenizer.from_file(default_tokenizer())
-    found = [ids.tolist() for _, some in token_ids(pa.array(TRICKY), tokenizer, slice_bytes) for ids in some]
+    words = WordIds(tokenizer)
+    for _ in range(2):  # the second time from memory
+        found = [ids.tolist() for _, some in token_ids(pa.array(TRICKY), words, slice_bytes) for ids in some]
     assert found == [tokenizer.encode(text or "", add_special_tokens=False).ids for text in TRICKY]
 
 
