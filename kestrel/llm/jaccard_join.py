@@ -210,16 +210,16 @@ def similar_texts(docs: DataFrame, id_column: str = "doc_id", text_column: str =
 
 
 def one_of_each(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The rows of ``docs`` without near duplicates: of each component the text with the least id stays.
+    """The rows of ``docs`` without near duplicates: of each component the row with the least id stays, one without an id last.
 
-    Of rows that repeat an id one stays; rows without an id stay once per text.
+    Rows are told apart by id and text together, so a repeated id loses no other text; equal rows stay once.
     """
-    others = (similar_texts(docs, id_column, text_column).where(f"`{id_column}` <> component_id")
-              .select(F.col(id_column)).distinct())
-    unnamed = next(name for k in range(len(docs.columns) + 1) if (name := f"copy_{k}") not in docs.columns)
-    return (docs.join(others, id_column, "left_anti")
-            .withColumn(unnamed, F.when(F.col(id_column).isNull(), F.xxhash64(text_column)))
-            .dropDuplicates([id_column, unnamed]).select(docs.columns))
+    key = next(name for k in range(len(docs.columns) + 1) if (name := f"row_key_{k}") not in docs.columns)
+    keyed = docs.withColumn(key, F.xxhash64(id_column, text_column))
+    ids = keyed.select(key, F.struct(F.col(id_column).isNull(), F.col(id_column), F.col(key)).alias("order"))
+    kept = (similar_texts(keyed, key, text_column).select(key, "component_id").join(ids, key)
+            .groupBy("component_id").agg(F.min("order").alias("order")).select(F.col("order")[key].alias(key)))
+    return keyed.join(kept, key, "left_semi").dropDuplicates([key]).select(docs.columns)
 
 
 def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -1,6 +1,8 @@
 import random
 from itertools import combinations
 
+from pyspark.sql import functions as F
+
 from kestrel.llm.components import connected_components
 from kestrel.llm.decontamination import shared_passages, without_passages
 from kestrel.llm.jaccard_join import one_of_each, similar_texts
@@ -48,6 +50,9 @@ def test_odd_texts_have_defined_components(odd_docs, no_docs):
     kept = one_of_each(odd_docs)
     assert kept.columns == odd_docs.columns
     assert sorted(r.doc_id or 0 for r in kept.collect()) == [0, 0, 1, 2, 3, 4, 5, 8, 9]
+    text = " ".join(f"w{k}" for k in range(40))
+    repeated = odd_docs.sparkSession.createDataFrame([(1, text), (2, "quite another text"), (2, text + " x"), (None, text)], "doc_id long, text string")
+    assert sorted(map(tuple, one_of_each(repeated).collect())) == [(1, text), (2, "quite another text")]
     assert similar_texts(no_docs).count() == one_of_each(no_docs).count() == 0
 
 
@@ -87,3 +92,33 @@ def test_every_allowed_replacement_is_found_at_every_place(spark):
     found = shared_passages(spark.createDataFrame(docs, "doc_id long, size int, text string"),
                             spark.createDataFrame(items, "item_id int, text string"))
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(i, size) for i, size, _ in docs}
+
+
+def test_passages_equal_a_comparison_of_all_pairs(spark):
+    rng = random.Random(6)
+    word = lambda: rng.choice("abcdefghij") + str(rng.randrange(4))
+    items = [[word() for _ in range(rng.choice([4, 5, 8, 9, 13, 30]))] for _ in range(25)]
+    texts = []
+    for _ in range(120):
+        text = [word() for _ in range(rng.randrange(30))]
+        if rng.random() < 0.7:
+            item = [w if rng.random() > 0.07 else "other" for w in rng.choice(items)]
+            text[len(text) // 2:len(text) // 2] = item
+        texts.append(rng.choice(["", "\n", " "]) + rng.choice([" ", "\r\n"]).join(text) + rng.choice(["", "\n"]))
+
+    def share(text: list[str], item: list[str]) -> bool:
+        if len(item) < 9:
+            return len(item) >= 5 and any(text[a:a + len(item)] == item for a in range(len(text)))
+        for at in range(-len(item), len(text)):
+            same = [text[at + k] == w for k, w in enumerate(item) if 0 <= at + k < len(text)]
+            width = min(13, len(item))
+            if any(sum(same[a:a + width]) * 13 >= 11 * width for a in range(len(same) - width + 1)):
+                return True
+        return False
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    table = spark.createDataFrame([(k, rng.choice(["", " \n"]) + " ".join(i) + "\n") for k, i in enumerate(items)], "item_id long, text string")
+    want = {(d, i) for d, text in enumerate(texts) for i, item in enumerate(items) if share(text.split(), item)}
+    assert {(r.doc_id, r.item_id) for r in shared_passages(docs, table).collect()} == want and want
+    unnamed = docs.withColumn("doc_id", F.lit(None).cast("long"))
+    assert without_passages(unnamed, table).count() == len(texts) - len({d for d, _ in want})
+    assert without_passages(docs, table.limit(0)).count() == len(texts)
