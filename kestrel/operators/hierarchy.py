@@ -142,57 +142,55 @@ def manager_lookup(staff: DataFrame, applications: DataFrame) -> DataFrame:
     return typed_staff(staff).join(wanted, "id", "left_semi").select("id", "top_id")
 
 
-def walk_managers(staff: DataFrame, max_depth: int | None = None) -> tuple[DataFrame, DataFrame]:
-    """Every (id, ancestor_id, distance) along top_id, plus the rows that lie on a cycle.
-
-    Breadth-first: each round joins the frontier to the resolvable manager links and drops
-    walks that revisit a row of their own path (kept as an array, as long as the walk).
-    Rounds are checkpointed to the shared checkpoint folder so lineage stays one round
-    deep; the loop ends when the frontier is empty, i.e. after (longest chain + 1) rounds.
-    Returns (closure[id, ancestor_id, distance], cycles[id, cycle_length, cycle_id]).
+def _follow(first: DataFrame, then: DataFrame) -> DataFrame:
+    """Pairs (id, ancestor_id, distance) that go on from the ancestors of ``first`` by ``then``."""
+    then = then.select(F.col("id").alias("_at"), F.col("ancestor_id").alias("_to"), F.col("distance").alias("_more"))
+    return (first.join(then, F.col("ancestor_id") == F.col("_at"))
+            .select("id", F.col("_to").alias("ancestor_id"), (F.col("distance") + F.col("_more")).alias("distance")))
+
+
+def _cycles(links: DataFrame) -> tuple[DataFrame, int]:
+    """The rows on cycles, and how many they are.
+
+    The managers reached after 1, 2, 4, 8 ... steps become fewer until only those on cycles are left.
+    """
+    jump, before = links, -1
+    while True:
+        reached = jump.select(F.col("ancestor_id").alias("id")).distinct()
+        now = reached.count()
+        if now in (0, before):
+            return reached, now
+        jump, before = _follow(jump, jump).checkpoint(), now
+
+
+def walk_managers(staff: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Every (id, ancestor_id, distance) along top_id, and the rows that lie on a cycle.
+
+    Pairs up to some distance are joined to themselves, which doubles the distance, so rounds grow with the logarithm of the
+    longest chain. Cycles are walked on their own, once around; a chain that leads into one is then followed by that walk.
+    Rounds are checkpointed in the shared folder. Returns (closure[id, ancestor_id, distance], cycles[id, cycle_length, cycle_id]).
     """
     from kestrel.session import checkpoint_root
-    spark = staff.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(staff.sparkSession)
     s = typed_staff(staff)
-    ids = s.select(F.col("id").alias("top_id"))
-    links = (s.where(F.col("top_id").isNotNull()).select("id", "top_id")
-             .join(ids, "top_id", "left_semi")
-             .select(F.col("id").alias("_from"), F.col("top_id").alias("_to")))
-    frontier = links.select(F.col("_from").alias("id"), F.col("_to").alias("node"),
-                            F.lit(1).alias("distance"), F.array(F.col("_from")).alias("path"))
-    closure_parts, cycle_parts = [], []
-    depth = 0
+    links = (s.where(F.col("top_id").isNotNull()).select("id", "top_id").join(s.select(F.col("id").alias("top_id")), "top_id", "left_semi")
+             .select("id", F.col("top_id").alias("ancestor_id"), F.lit(1).alias("distance")).checkpoint())
+    looping, number = _cycles(links)
+    around = jump = links.join(looping, "id", "left_semi") if number else links.limit(0)
+    while number and around.where("id = ancestor_id").count() < number:
+        around = (around.unionAll(_follow(jump, around)).groupBy("id", "ancestor_id").agg(F.min("distance").alias("distance")).checkpoint())
+        jump = _follow(jump, jump).checkpoint()
+    chains, step = links.join(looping, "id", "left_anti") if number else links, 1
     while True:
-        frontier = frontier.checkpoint(eager=True)
-        if frontier.isEmpty():
-            break
-        depth += 1
-        revisit = F.array_contains(F.col("path"), F.col("node"))
-        closure_parts.append(frontier.where(~revisit)
-                             .select("id", F.col("node").alias("ancestor_id"), "distance"))
-        cycle_parts.append(frontier.where(revisit & (F.col("node") == F.col("id")))
-                           .select("id", F.col("distance").alias("cycle_length"),
-                                   F.array_min("path").alias("cycle_id")))
-        if max_depth is not None and depth >= max_depth:
+        further = _follow(chains.where(F.col("distance") == step), chains).checkpoint()
+        if further.isEmpty():
             break
-        frontier = (frontier.where(~revisit)
-                    .join(links, F.col("node") == F.col("_from"))
-                    .select("id", F.col("_to").alias("node"), (F.col("distance") + 1).alias("distance"),
-                            F.concat(F.col("path"), F.array(F.col("node"))).alias("path")))
-    closure = _union_all(closure_parts, "id BIGINT, ancestor_id BIGINT, distance INT", spark)
-    cycles = _union_all(cycle_parts, "id BIGINT, cycle_length INT, cycle_id BIGINT", spark)
-    return (closure.select("id", "ancestor_id", F.col("distance").cast("int")),
-            cycles.select("id", F.col("cycle_length").cast("int"), "cycle_id"))
-
-
-def _union_all(parts: list[DataFrame], schema: str, spark) -> DataFrame:
-    if not parts:
-        return spark.createDataFrame([], schema)
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        chains, step = chains.unionAll(further), 2 * step
+    others = around.where("id <> ancestor_id")
+    closure = chains.unionAll(others).unionAll(_follow(chains, others)) if number else chains
+    cycles = (around.groupBy("id").agg(F.max(F.when(F.col("id") == F.col("ancestor_id"), F.col("distance"))).alias("cycle_length"),
+                                       F.min("ancestor_id").alias("cycle_id")))
+    return closure.select("id", "ancestor_id", F.col("distance").cast("int")), cycles.select("id", F.col("cycle_length").cast("int"), "cycle_id")
 
 
 def team_headcount(staff: DataFrame, closure: DataFrame) -> DataFrame:

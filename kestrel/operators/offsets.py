@@ -6,6 +6,9 @@ entries separated by commas; the topic is the last '/'-separated segment of the
 
 from __future__ import annotations
 
+import functools
+import operator
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -75,16 +78,16 @@ def read_from_positions(messages: DataFrame, positions: DataFrame, topic: str,
 
     Partitions without a saved offset start at ``start``: 'latest' reads none of the
     recorded messages, 'earliest' reads all. ``positions`` has one row per partition of a
-    single topic, so it is broadcast. Works on batch and streaming input.
+    single topic. They become plain conditions on the topic, partition and offset, by which a Parquet scan
+    skips what was read before. Works on batch and streaming input.
     """
     if start not in ("latest", "earliest"):
         raise ValueError("start must be 'latest' or 'earliest'")
-    m = messages.where(F.col("topic") == topic)
-    joined = m.join(F.broadcast(positions), "part_id", "left")
-    keep = F.col("msg_offset") >= F.col("resume_offset")
+    saved = [(r["part_id"], r["resume_offset"]) for r in positions.where(F.col("resume_offset").isNotNull()).collect()]
+    wanted = [(F.col("part_id") == part) & (F.col("msg_offset") >= offset) for part, offset in saved]
     if start == "earliest":
-        keep = F.col("resume_offset").isNull() | keep
-    return joined.where(keep).select(*m.columns)
+        wanted.append(~F.col("part_id").isin([part for part, _ in saved]))
+    return messages.where((F.col("topic") == topic) & functools.reduce(operator.or_, wanted, F.lit(False)))
 
 
 def topic_resume(saves: DataFrame, messages: DataFrame, zk_path: str, start: str = "latest") -> DataFrame:

@@ -12,7 +12,8 @@ from kestrel.functions.times import instant_micros
 from kestrel.operators import hierarchy as hier
 from kestrel.operators import loans
 from kestrel.operators.messages import top_k_per_group
-from kestrel.plans.cdc import deduplicated_images, images
+from kestrel.plans.cdc import cdc_change_rows, deduplicated_images, images
+from kestrel.session import work_path
 from kestrel.sources.tables import read_table
 
 DEFAULT_AS_OF = dt.datetime(2026, 2, 15, tzinfo=dt.timezone(dt.timedelta(hours=8)))
@@ -27,8 +28,12 @@ def start_table(spark, data_dir):
     return read_table(spark, data_dir, "loan_applications")
 
 
-def loan_payout_totals(spark, data_dir):
-    return loans.payout_totals(changes(spark, data_dir))
+def loan_payout_totals(spark, data_dir, changes_path=None):
+    """Daily payouts over the stored change table; without a path to one, the changes are captured into one first."""
+    if changes_path is None:
+        changes_path = work_path(spark, "loan_changes", unique=True)
+        cdc_change_rows(spark, data_dir).write.parquet(changes_path)
+    return loans.payout_totals(loans.changes_from_table(spark.read.parquet(changes_path)))
 
 
 def loan_current_state(spark, data_dir):

@@ -282,6 +282,37 @@ def test_one_json_object_is_told_strictly(spark, fields):
     assert all(r.env.type == "INSERT" for r in rows if r.env is not None and r.t != "{}")
 
 
+def test_walks_along_chains_into_cycles_equal_single_steps(spark):
+    import random
+    rng = random.Random(7)
+    top = {k: rng.choice([None, -1, rng.randrange(120)]) if rng.random() < 0.3 else rng.randrange(max(k - 4, 0), k + 1) for k in range(120)}
+    top |= {200 + k: 199 + k for k in range(1, 61)} | {200: None} | {300 + k: 300 + (k + 1) % 7 for k in range(7)} | {310: 303, 311: 310}
+    closure, cycles = set(), set()
+    for start in top:
+        path, at = [start], top[start]
+        while at in top and at not in path:
+            closure.add((start, at, len(path)))
+            path.append(at)
+            at = top[at]
+        if at == start:
+            cycles.add((start, len(path), min(path)))
+    staff = spark.createDataFrame([(k, t, "1") for k, t in top.items()], "id long, top_id long, position string")
+    found = hierarchy.walk_managers(staff)
+    assert [sorted(map(tuple, f.collect())) for f in found] == [sorted(closure), sorted(cycles)]
+
+
+def test_resumed_reads_push_offsets_into_the_scan(spark, tmp_path):
+    path = str(tmp_path / "topic")
+    spark.range(100).selectExpr("'t' AS topic", "int(id % 3) AS part_id", "id AS msg_offset").write.parquet(path)
+    saved = spark.createDataFrame([(0, 90), (1, None)], "part_id int, resume_offset long")
+    spark.conf.set("spark.sql.maxMetadataStringLength", "1000")
+    for start, count in (("latest", 4), ("earliest", 4 + 66)):
+        rows = offsets.read_from_positions(spark.read.parquet(path), saved, "t", start)
+        assert rows.count() == count
+        plan = rows._jdf.queryExecution().executedPlan().toString()
+        assert "GreaterThanOrEqual(msg_offset,90)" in plan.split("PushedFilters")[1]
+
+
 def test_fields_are_cut_out_as_written(spark):
     from kestrel.functions.json import object_fields
     cases = {  # made-up payloads
