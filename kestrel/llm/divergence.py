@@ -31,6 +31,8 @@ TILE_TERMS = 4096
 TILE_SOURCES = 64
 #: Places of a tree visited at once.
 TOGETHER = 1_000_000
+#: Up to this many languages, what is known of each goes to every task; beyond, it is joined by shuffling.
+BROADCAST_LANGUAGES = 100_000
 #: The unit that a term's share is a whole number of.
 SHARES = 10**9
 
@@ -228,10 +230,12 @@ def source_divergence(docs: DataFrame, text_column: str = "text", lang_column: s
     sizes = (sources.groupBy("lang").agg(F.count("*").alias("sources")).join(languages, "lang", "left")
              .select("lang", F.ceil(F.col("sources") / TILE_SOURCES).cast("int").alias("blocks"), F.coalesce("terms", F.lit(0)).alias("terms"),
                      F.coalesce("language_total", F.lit(0)).alias("language_total"))
-             .withColumn("tiles", F.greatest(F.lit(1), F.ceil(F.col("terms") / TILE_TERMS)).cast("int")))
-    cells = counts.drop("docs").join(terms, ["lang", "term"]).join(sizes.select("lang", "tiles", "blocks"), "lang")
+             .withColumn("tiles", F.greatest(F.lit(1), F.ceil(F.col("terms") / TILE_TERMS)).cast("int")).checkpoint())
+    if sizes.count() <= BROADCAST_LANGUAGES:  # a language may hold most rows, so its rows should stay where they are
+        sizes = F.broadcast(sizes)
+    cells = counts.drop("docs").join(terms, ["lang", "term"]).join(sizes.drop("terms", "language_total"), "lang")
     tile = F.pmod(F.xxhash64("term"), F.col("tiles")).cast("int").alias("tile")
-    widths = terms.join(sizes.select("lang", "tiles"), "lang").groupBy("lang", tile).agg(F.count("*").alias("width"))
+    widths = terms.join(sizes.drop("terms"), "lang").groupBy("lang", tile).agg(F.count("*").alias("width"))
     totals = cells.groupBy("lang", "source").agg(F.sum("count").alias("total"))
     marks = (sources.join(totals, ["lang", "source"], "left").join(sizes, "lang")
              .withColumn("tile", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1))).join(widths, ["lang", "tile"], "left"))
