@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from kestrel.operators.cdc import MESSAGE_KEY, decode
 from kestrel.operators.messages import offset_ranges
 from kestrel.sources.jdbc import JdbcConnection
 from kestrel.streaming import cdc as cdc_stream
@@ -148,7 +149,8 @@ def payout_totals(stream: DataFrame, totals_path: str, checkpoint: str, drain: b
     """Day totals with retractions; with ``quarantine_path`` a second query sets unreadable messages apart."""
     if quarantine_path:
         q = quarantine_only(stream, quarantine_path, f"{checkpoint}_quarantine", drain, trigger)
-    deltas = payouts.payout_deltas(payouts.payout_inputs(cdc_stream.decoded_stream(stream)))
+    distinct = stream.dropDuplicates(MESSAGE_KEY)  # Spark allows one function with state of its own in a query, and payouts need it
+    deltas = payouts.payout_deltas(payouts.payout_inputs(decode(distinct)))
     w = deltas.writeStream.outputMode("append").foreachBatch(payouts.totals_batch(totals_path))
     main = _go(w, checkpoint, drain, trigger)
     return main if not quarantine_path or drain else (main, q)
