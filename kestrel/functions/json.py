@@ -8,8 +8,10 @@ the same parse tells. A member of an unexpected type is NULL and leaves the othe
 
 from __future__ import annotations
 
+import hashlib
 import json
 import re
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark.sql import Column
@@ -69,21 +71,48 @@ def reject_reason(text: Column, parsed: Column) -> Column:
 
 
 _SPACE = re.compile(r"[ \t\r\n]*")
+_LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
+_NUMBERS_AS_TEXT = json.JSONDecoder(parse_int=str, parse_float=str)
 
 
-def _members(text: str) -> dict[str, str | None]:
-    """The top-level members of a valid JSON object as text, cut out where each value begins and ends."""
-    decoder, members = json.JSONDecoder(), {}
-    skip = lambda at: _SPACE.match(text, at).end()
-    at = skip(skip(0) + 1)
+def _skip(text: str, at: int) -> int:
+    return _SPACE.match(text, at).end()
+
+
+def object_members(text: str, at: int = 0) -> Iterator[tuple[str, object, int, int]]:
+    """Every member of the valid JSON object at ``at``: key, value, and where the value's text begins and ends."""
+    at = _skip(text, _skip(text, at) + 1)
     while text[at] != "}":
-        key, at = decoder.raw_decode(text, at)
-        start = skip(skip(at) + 1)
-        value, end = decoder.raw_decode(text, start)
-        members.setdefault(key, value if value is None or isinstance(value, str) else text[start:end])
-        at = skip(end)
+        key, at = _NUMBERS_AS_TEXT.raw_decode(text, at)
+        start = _skip(text, _skip(text, at) + 1)
+        value, end = _NUMBERS_AS_TEXT.raw_decode(text, start)
+        yield key, value, start, end
+        at = _skip(text, end)
         if text[at] == ",":
-            at = skip(at + 1)
+            at = _skip(text, at + 1)
+
+
+def array_elements(text: str, at: int) -> Iterator[tuple[object, int]]:
+    """Every element of the valid JSON array at ``at``, and where its text begins."""
+    at = _skip(text, at + 1)
+    while text[at] != "]":
+        value, end = _NUMBERS_AS_TEXT.raw_decode(text, at)
+        yield value, at
+        at = _skip(text, end)
+        if text[at] == ",":
+            at = _skip(text, at + 1)
+
+
+def _as_text(text: str, value: object, start: int, end: int) -> str | None:
+    """Strings unescaped, null as None, any other value as written."""
+    return value if value is None or text[start] == '"' else text[start:end]
+
+
+def _members(text: str) -> dict[str, str | None]:
+    """The top-level members of a valid JSON object as text; on a repeated key the first one."""
+    members = {}
+    for key, *value in object_members(text):
+        members.setdefault(key, _as_text(text, *value))
     return members
 
 
@@ -101,6 +130,39 @@ def object_fields(texts: pd.Series) -> pd.Series:
     return texts.map(lambda text: {_storable(k): _storable(v) for k, v in _members(text).items()}, na_action="ignore")
 
 
+def pseudonym(value: str, secret: str) -> str:
+    """Twenty hexadecimal digits that stand for ``value``, the same ones wherever it occurs."""
+    return hashlib.sha256((secret + value).encode("utf-8", "replace")).hexdigest()[:20]
+
+
+def mask_members(text: str, arrays: tuple[str, ...], names: frozenset[str], secret: str) -> str:
+    """A valid JSON object with pseudonyms for the values of some members; all other characters stay.
+
+    Masked are the members called ``names`` (lower case; any case matches) of objects directly inside the top-level ``arrays``.
+    """
+    parts, done = [], 0
+    for name, value, start, _ in object_members(text):
+        if name not in arrays or not isinstance(value, list):
+            continue
+        for element, at in array_elements(text, start):
+            for key, *found in object_members(text, at) if isinstance(element, dict) else ():
+                plain = _as_text(text, *found)
+                if plain is not None and key.translate(_LOWER) in names:
+                    parts += [text[done:found[1]], f'"{pseudonym(plain, secret)}"']
+                    done = found[2]
+    return "".join(parts) + text[done:]
+
+
+def masked(text: Column, arrays: tuple[str, ...], names: list[str], secret: str) -> Column:
+    """``mask_members`` over a column of valid JSON objects."""
+    lower = frozenset(name.translate(_LOWER) for name in names)
+
+    @F.pandas_udf(T.StringType())
+    def run(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda t: mask_members(t, arrays, lower, secret), na_action="ignore")
+    return run(text)
+
+
 def one_document(text: Column) -> Column:
     """``text`` as a variant if it is one JSON document, of any kind, without repeated keys in an object; else NULL."""
     marked = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_END}"]')))

@@ -20,6 +20,7 @@ from kestrel.operators.cdc import image_value
 
 LOAN_TABLE = "loan_application"
 APPROVED_STATUSES = ("20", "30")
+OPEN_STATUSES = ("00", "10", "20")  # draft, submitted, approved
 LATE_COLUMNS = [("risk_grade", T.StringType())]  # columns added to the table after the start
 ORDER = ["es", "part_id", "msg_offset", "row_index"]
 
@@ -286,3 +287,51 @@ def snapshot_mismatch(start: DataFrame, changes: DataFrame, key: str = "APP_NO")
     return (joined.select(F.col("_k").alias("app_no"), F.explode(F.array(*checks)).alias("_c"))
             .where(F.col("_c.present") & F.col("_c.differs"))
             .select("app_no", "_c.column_name", "_c.table_value", "_c.change_value"))
+
+
+def lost_changes(start: DataFrame, changes: DataFrame, ignored: tuple[str, ...] = ("risk_grade",)) -> DataFrame:
+    """Changes that don't start from the row that the application's previous change left, so that others must be missing.
+
+    ``reason`` is 'row missing' (changed or deleted, but not there), 'row exists' (inserted, but there already) or 'values', with
+    the columns whose previous values differ. Columns that either change lacks, and those ``ignored``, don't count. ``lost_after``
+    and ``lost_before`` are the times of the two changes.
+    """
+    known = start.select(F.col("APP_NO").cast("bigint").alias("loan_no"), F.lit(True).alias("_known"))
+    before = F.lag(F.struct("change_type", "row_image", "es")).over(Window.partitionBy("loan_no").orderBy("_order"))
+    kept = (changes.where(F.col("loan_no").isNotNull() & F.col("change_type").isin("INSERT", "UPDATE", "DELETE"))
+            .select("topic", "part_id", "msg_offset", "row_index", "loan_no", "change_type", "row_image", "old_image", "es", "_order")
+            .withColumn("_last", before).join(known, "loan_no", "left"))
+    new, old, last = F.col("row_image"), F.col("old_image"), F.col("_last.row_image")
+    put_back = lambda k: F.when(F.coalesce(F.map_contains_key(old, k), F.lit(False)), F.try_element_at(old, k)).otherwise(F.try_element_at(new, k))
+    columns = F.array_union(F.map_keys(new), F.coalesce(F.map_keys(old), F.array().cast("array<string>")))
+    differing = F.array_sort(F.filter(F.array_intersect(F.map_keys(last), columns), lambda k: ~k.isin(*ignored)
+                                      & ~F.try_element_at(last, k).eqNullSafe(put_back(k))))
+    inserted, first, gone = F.col("change_type") == "INSERT", F.col("_last").isNull(), F.col("_last.change_type") == "DELETE"
+    reason = (F.when(first, F.when(~inserted & F.col("_known").isNull(), "row missing"))
+              .when(gone, F.when(~inserted, "row missing"))
+              .when(inserted, "row exists")
+              .when(F.size("_differing") > 0, "values"))
+    none = F.array().cast("array<string>")
+    return (kept.withColumn("_differing", F.when(~inserted & ~first & ~gone, differing).otherwise(none)).withColumn("reason", reason)
+            .where(F.col("reason").isNotNull())
+            .select("topic", "part_id", "msg_offset", "row_index", F.col("loan_no").alias("app_no"), "reason", F.col("_differing").alias("column_names"),
+                    epoch_millis_to_instant(F.col("_last.es")).alias("lost_after"), epoch_millis_to_instant(F.col("es")).alias("lost_before")))
+
+
+def open_handover(applications: DataFrame, staff: DataFrame, closure: DataFrame, open_statuses: tuple[str, ...] = OPEN_STATUSES) -> DataFrame:
+    """Open applications whose representative is not on the job, each with the nearest manager above who is.
+
+    ``rep_state`` tells whether the representative has 'left', is 'unknown' among the staff, or 'none' is named.
+    ``closure`` holds each staff member's managers and their distance. Only one row per representative meets it.
+    """
+    members = staff.select(F.col("id").cast("bigint").alias("rep_id"), F.coalesce(F.col("on_job") == "1", F.lit(False)).alias("_works"))
+    working = members.where("_works").select(F.col("rep_id").alias("ancestor_id"))
+    nearest = (closure.join(members.where(~F.col("_works")).select(F.col("rep_id").alias("id")), "id", "left_semi")
+               .join(working, "ancestor_id", "left_semi")
+               .groupBy(F.col("id").alias("rep_id")).agg(F.min(F.struct("distance", "ancestor_id")).alias("_next")))
+    owners = members.join(nearest, "rep_id", "left")
+    state = F.when(F.col("rep_id").isNull(), "none").when(F.col("_works").isNull(), "unknown").otherwise("left")
+    return (applications.where(F.col("STATUS").isin(*open_statuses))
+            .select("APP_NO", "APP_CODE", text_to_bigint(F.col("BELONG_SALE")).alias("rep_id"))
+            .join(owners, "rep_id", "left").where(~F.coalesce("_works", F.lit(False)))
+            .select("APP_NO", "APP_CODE", "rep_id", state.alias("rep_state"), F.col("_next.ancestor_id").alias("new_owner_id"), "_next.distance"))

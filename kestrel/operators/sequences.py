@@ -132,3 +132,44 @@ def lateness_allowance(messages: DataFrame, arrivals: DataFrame, allowances: lis
             .agg(F.sum("_n").alias("messages"), F.max(late).alias("_most"), rows.alias("_rows"))
             .select("topic", "messages", ((F.col("_most") - F.pmod("_most", F.lit(1000))) / 1000).cast("bigint").alias("needed_ms"), F.inline("_rows"))
             .select("topic", "allowance_minutes", "messages", "missed", "needed_ms"))
+
+
+def event_funnel(messages: DataFrame, steps: list[str], span: str = "7 days") -> DataFrame:
+    """Users who came from the first of ``steps`` to each later one within ``span``, and the median time of their quickest runs.
+
+    A message's event is its value up to the first space, A-Z in any case; each step must be strictly later than the one before it.
+    Messages without a key or value take no part. Every step has a row, also one that nobody reached.
+
+    A user's messages are cut into slices of ``span``. A run that begins in one slice ends in it or the next, so each pair of
+    neighbouring slices is searched in its own task, and no task follows a user's whole history. Along a pair, one sort serves all
+    steps: the latest start of a run to step k is a running maximum over those to step k - 1.
+    """
+    width = parse_duration_micros(span)
+    names = [step.translate({c: c + 32 for c in range(65, 91)}) for step in steps]
+    event = F.translate(F.substring_index("msg_value", " ", 1), "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
+    m = (messages.where(F.col("msg_key").isNotNull())
+         .select("msg_key", event.alias("_event"), F.unix_micros("msg_time").alias("_t")).where(F.col("_event").isin(names)).distinct())
+    slice_no = F.floor(F.col("_t") / F.lit(width))
+    runs = m.select("*", F.explode(F.array(slice_no - 1, slice_no)).alias("_slice"))
+    earlier = Window.partitionBy("msg_key", "_slice").orderBy("_t").rangeBetween(Window.unboundedPreceding, -1)
+    for k, name in enumerate(names, 1):
+        start = F.col("_t") if k == 1 else F.max(f"_start{k - 1}").over(earlier)
+        runs = runs.withColumn(f"_start{k}", F.when(F.col("_event") == name, start))
+    reached = F.array(*(F.struct(F.lit(k).alias("step_no"), (F.col("_t") - F.col(f"_start{k}")).alias("_took")) for k in range(1, len(names) + 1)))
+    quickest = (runs.select("msg_key", F.inline(reached)).where(F.col("_took") <= width)
+                .groupBy("msg_key", "step_no").agg(F.floor(F.min("_took") / 1000).alias("_ms")))
+    # The median from counts: first the minute that holds its rank, then the millisecond. Both are as many as the span has at most.
+    checkpoint_root(messages.sparkSession)
+    counts = quickest.groupBy("step_no", F.floor(F.col("_ms") / 60_000).alias("_minute"), "_ms").agg(F.count("*").alias("_n")).checkpoint()
+    up_to = lambda order: F.sum("_n").over(Window.partitionBy("step_no").orderBy(order))
+    minutes = (counts.groupBy("step_no", "_minute").agg(F.sum("_n").alias("_n"))
+               .select("step_no", "_minute", (up_to("_minute") - F.col("_n")).alias("_below"), up_to("_minute").alias("_upto"),
+                       F.sum("_n").over(Window.partitionBy("step_no")).alias("users")))
+    rank = F.ceil(F.col("users") / 2)
+    middle = minutes.where((F.col("_below") < rank) & (F.col("_upto") >= rank))
+    median = (counts.join(middle, ["step_no", "_minute"]).withColumn("_upto", F.col("_below") + up_to("_ms")).where(F.col("_upto") >= rank)
+              .groupBy("step_no", "users").agg(F.min("_ms").alias("median_ms")))
+    every = messages.sparkSession.range(1).select(F.posexplode(F.array(*map(F.lit, steps))).alias("_k", "event")).select(
+        (F.col("_k") + 1).alias("step_no"), "event")
+    return (every.join(median, "step_no", "left")
+            .select("step_no", "event", F.coalesce("users", F.lit(0)).cast("bigint").alias("users"), F.col("median_ms").cast("bigint")))

@@ -106,3 +106,13 @@ def rep_payout_top10(spark, data_dir, k=10):
                .agg(F.coalesce(F.sum("R_LOAN_AMOUNT"), F.lit(0)).cast("decimal(20,2)").alias("amount"),
                     F.count(F.lit(1)).alias("loans")))
     return top_k_per_group(per_rep, "month", "rep", "amount", k).select("month", "rank", "rep", "amount", "loans")
+
+
+def cdc_lost_changes(spark, data_dir, ignored=("risk_grade",)):
+    return loans.lost_changes(start_table(spark, data_dir), changes(spark, data_dir, dedup=True), ignored)
+
+
+def open_loan_handover(spark, data_dir, open_statuses=loans.OPEN_STATUSES):
+    """Open loans of representatives who left, with the nearest manager who can take them over."""
+    staff = read_table(spark, data_dir, "sale_staff")
+    return loans.open_handover(loan_current_state(spark, data_dir), staff, hier.walk_managers(staff)[0], open_statuses)

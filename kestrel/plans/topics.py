@@ -14,6 +14,7 @@ from kestrel.operators.cdc import MESSAGE_KEY, distinct_messages
 from kestrel.sources.tables import read_table, read_topic_table
 
 SENSOR_TOPIC = "sensor_feed"
+FUNNEL_STEPS = ("open_app", "view_car", "submit_app", "upload_doc", "sign_contract")
 DEFAULT_RESUME_PATH = "/consumers/resume_reader/offsets/app_events"
 
 
@@ -85,6 +86,11 @@ def message_sessions(spark, data_dir, gap="30 minutes"):
     return seq.message_sessions(_topics(spark, data_dir), gap)
 
 
+def app_event_funnel(spark, data_dir, steps=FUNNEL_STEPS, span="7 days"):
+    """How many app users get from opening the app to signing a contract, and where the others stop."""
+    return seq.event_funnel(_topics(spark, data_dir, ["app_events"]), list(steps), span)
+
+
 def json_documents(spark, data_dir, topic=SENSOR_TOPIC):
     """Sensor payloads as schema-free documents; members typed only by their JSON kind."""
     m = distinct_messages(_topics(spark, data_dir, [topic]), ["msg_value"])

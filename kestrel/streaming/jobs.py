@@ -16,6 +16,9 @@ from kestrel.streaming import cdc as cdc_stream
 from kestrel.streaming import console, counts, lake, latest, ledger, loan_table, payouts, routing
 from kestrel.streaming.runner import DEFAULT_TRIGGER, run_to_end, start
 
+#: Columns of the loan database that hold personal values.
+PERSONAL_COLUMNS = ("user_name", "MOBILE_MASKED", "REMARKS", "SYSA_REMARKS")
+
 
 def _go(writer, checkpoint, drain, trigger=DEFAULT_TRIGGER, name=None):
     if drain:
@@ -121,6 +124,14 @@ def change_capture(stream: DataFrame, change_path: str, quarantine_path: str, ch
     return _go(w, checkpoint, drain, trigger)
 
 
+def mask_changes(stream: DataFrame, masked_path: str, quarantine_path: str, checkpoint: str, secret: str,
+                 columns: tuple[str, ...] = PERSONAL_COLUMNS, drain: bool = False, trigger: str = DEFAULT_TRIGGER):
+    """A copy of the change topic for wider use: personal values become pseudonyms that only ``secret`` can reproduce."""
+    decoded = cdc_stream.decoded_stream(stream, cdc_stream.ENVELOPE_HEADER_FIELDS)
+    w = decoded.writeStream.foreachBatch(cdc_stream.mask_batch(masked_path, quarantine_path, list(columns), secret))
+    return _go(w, checkpoint, drain, trigger)
+
+
 def enrich_changes(stream: DataFrame, staff: DataFrame, positions: DataFrame, path: str,
                    checkpoint: str, drain: bool = False, trigger: str = DEFAULT_TRIGGER):
     rows = cdc_stream.enriched_changes(cdc_stream.decoded_stream(stream), staff, positions)
@@ -168,5 +179,5 @@ def maintain_loan_table(stream: DataFrame, start: DataFrame, conn: JdbcConnectio
 
 
 __all__ = ["maintain_loan_table", "running_counts_to_jdbc", "running_totals_upsert", "counts_with_ledger", "resumable_reader", "print_messages", "latest_to_jdbc",
-           "archive", "window_counts", "change_capture", "enrich_changes", "route_tables",
+           "archive", "window_counts", "change_capture", "mask_changes", "enrich_changes", "route_tables",
            "payout_totals", "offset_ranges"]
