@@ -1,5 +1,6 @@
 import random
 import re
+import time
 
 from kestrel.llm.licenses import NOTICES, Scanner, license_notices
 from kestrel.llm.main_text import extract_texts, labelled_tree, main_text
@@ -45,6 +46,49 @@ def test_article_is_told_from_its_surroundings(spark):
     assert extract_texts(pages.limit(0)).count() == 0
 
 
+BODY = "<h1>The title</h1>" + "<p>" + "Plain words of an article follow one another here. " * 6 + "</p><p>Short.</p>"
+LINES = "The title\n" + " ".join(["Plain words of an article follow one another here."] * 6) + "\nShort."
+
+
+def test_names_of_wrappers_never_remove_the_article():
+    tree = labelled_tree()
+    menu, foot = "<nav><a href=a>Home</a></nav>", "<footer>About us</footer>"
+    for name in ("page has-sidebar", "no-sidebar", "layout-header-fixed", "search", "with-comments", "siteBanner"):
+        for article in (f"<article>{BODY}</article>", f"<div>{BODY}</div>"):
+            assert main_text(f'<body><div class="{name}">{menu}{article}{foot}</div></body>', tree) == LINES
+    assert main_text(f"<form action=x>{menu}<main>{BODY}</main><label>Mail</label></form>{foot}", tree) == LINES
+    assert main_text(f'{menu}<article><div class="article-header"><h1>The title</h1></div>{BODY[18:]}</article>', tree) == LINES
+    links = "<ul><li><a href=a>One</a></li><li><a href=b>Two words</a></li></ul><p><a href=c>A linked paragraph</a></p>"
+    assert main_text(f"{menu}<article>{BODY}{links}</article>{foot}", tree) == LINES + "\nOne\nTwo words\nA linked paragraph"
+
+
+def test_comments_stay_out_however_long_they_are():
+    tree, comment = labelled_tree(), "<p>" + "I have a lot to say about this. " * 40 + "</p>"
+    assert main_text(f'<article>{BODY}<div id="comments">{comment}</div></article>', tree) == LINES
+    assert main_text(f'<article>{BODY}</article><section class="reader-comments">{comment}</section>', tree) == LINES
+
+
+def test_neighbours_decide_where_no_markup_tells():
+    menu = "".join(f"<div><a href=x>{w}</a></div>" for w in ("Home", "News", "Our shop"))
+    long = "<div>" + "Plain words of an article follow one another here. " * 6 + "</div>"
+    tree = labelled_tree()
+    found = main_text(f"{menu}<div>Menu</div>{menu}{long}<div>Short one.</div>{long}{menu}<div>Imprint</div>", tree).split("\n")
+    assert [line[:10] for line in found] == ["Plain word", "Short one.", "Plain word"]
+
+    def used(node):
+        return set() if isinstance(node, bool) else {node[0]} | used(node[2]) | used(node[3])
+    assert {2, 4} <= used(tree)  # words of the blocks before and after
+
+
+def test_broken_pages_take_time_in_proportion_to_their_length():
+    tree = labelled_tree()
+    for piece in ("<a ", "<a '", '<a b="', "<!--", "<script ", "<div>", "</li><li>", "<div class=comments>", "<![x"):
+        begin = time.process_time()
+        assert main_text(piece * (400_000 // len(piece)) + ("" if piece[-1] == ">" else "<p"), tree) == ""
+        assert time.process_time() - begin < 5
+    assert main_text(f"<article>{BODY}" + "<p>more</p>" * 50_000 + "</article>", tree) == LINES + "\nmore" * 50_000
+
+
 def test_notices_are_confirmed_word_by_word(spark, odd_docs):
     scanner = Scanner(NOTICES)
     for name, notices in NOTICES.items():
