@@ -2,7 +2,8 @@
 
 Around every word that licenses use, a block of text is compressed with the notices of each license as a
 raw dictionary. Starting with the license that saves most, they are compared word by word, however the
-lines are broken. A passage counts as a notice only if few words differ and no version number does.
+lines are broken. A passage counts as a notice only if few words differ, and no version number and no word that
+tells licenses apart or denies the notice.
 """
 
 from __future__ import annotations
@@ -23,29 +24,68 @@ from kestrel.sources.tables import read_table
 NOTICES = {
     "MIT": ["Released under the MIT License.",
             "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files"],
+    "ISC": ["Released under the ISC License.",
+            "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted"],
     "Apache-2.0": ["Licensed under the Apache License, Version 2.0.",
                    "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in compliance with the License."],
+    "MPL-2.0": ["Licensed under the Mozilla Public License, version 2.0.",
+                "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0."],
     "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3.",
+                "under the terms of the GNU General Public License as published by the Free Software Foundation, "
                 "either version 3 of the License, or (at your option) any later version."],
     "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2.",
+                "under the terms of the GNU General Public License as published by the Free Software Foundation; "
                 "either version 2 of the License, or (at your option) any later version."],
+    "LGPL-3.0": ["This work is licensed under the GNU Lesser General Public License, version 3.",
+                 "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, "
+                 "either version 3 of the License, or (at your option) any later version."],
+    "LGPL-2.1": ["This work is licensed under the GNU Lesser General Public License, version 2.1.",
+                 "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; "
+                 "either version 2.1 of the License, or (at your option) any later version."],
+    "LGPL-2.0": ["This work is licensed under the GNU Library General Public License, version 2.",
+                 "under the terms of the GNU Library General Public License as published by the Free Software Foundation; "
+                 "either version 2 of the License, or (at your option) any later version."],
+    "AGPL-3.0": ["This work is licensed under the GNU Affero General Public License, version 3.",
+                 "under the terms of the GNU Affero General Public License as published by the Free Software Foundation, "
+                 "either version 3 of the License, or (at your option) any later version."],
     "BSD-3-Clause": ["Released under the BSD 3-Clause License.",
                      "Redistribution and use in source and binary forms, with or without modification, are permitted"],
+    "BSD-2-Clause": ["Released under the BSD 2-Clause License."],
     "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
     "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0.", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
+    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0.", "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License."],
     "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
+    "CC-BY-NC-SA-4.0": ["Licensed under CC BY-NC-SA 4.0.",
+                        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License."],
+    "CC-BY-NC-ND-4.0": ["Licensed under CC BY-NC-ND 4.0.",
+                        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License."],
     "CC0-1.0": ["Released under CC0 1.0.", "dedicated to the public domain"],
     "all-rights-reserved": ["All rights reserved.", "Alle Rechte vorbehalten.", "Tous droits réservés.", "Todos los derechos reservados."],
 }
 #: Titles of license texts, which count where they stand on lines of their own.
 TITLES = {
     "MIT": r"(?:The )?MIT License(?: \(MIT\))?",
+    "ISC": r"(?:The )?ISC License",
     "Apache-2.0": r"Apache License\s+Version 2\.0(?:, January 2004)?",
+    "MPL-2.0": r"Mozilla Public License,?\s+Version 2\.0",
     "GPL-3.0": r"GNU General Public License\s+Version 3(?:, 29 June 2007)?",
     "GPL-2.0": r"GNU General Public License\s+Version 2(?:, June 1991)?",
+    "LGPL-3.0": r"GNU Lesser General Public License\s+Version 3(?:, 29 June 2007)?",
+    "LGPL-2.1": r"GNU Lesser General Public License\s+Version 2\.1(?:, February 1999)?",
+    "AGPL-3.0": r"GNU Affero General Public License\s+Version 3(?:, 19 November 2007)?",
     "BSD-3-Clause": r"(?:The )?BSD 3-Clause License",
+    "BSD-2-Clause": r"(?:The )?BSD 2-Clause License",
 }
-_CUE = re.compile(r"licen[sc]e|permission is|redistribution|rights reserved|rechte vorbehalten|droits réservés|derechos reservados|"
+#: Words that tell one license from another or turn a notice round: none of them may be missing or added.
+TELLING = set("lesser affero noncommercial nc noderivatives noderivs nd sharealike sa apache mit isc mozilla gnu eclipse not never no".split())
+_DENIED = re.compile(r"(?:\b(?:not|never|no longer|cannot)|n['’]t)(?:\s+[\w-]+){0,2}\s+\Z", re.I)
+#: The BSD licenses begin alike. What follows their first two conditions tells which one it is.
+BSD_CLAUSES = {"BSD-4-Clause": "all advertising materials", "BSD-3-Clause": "neither the name|may not be used to endorse",
+               "BSD-2-Clause": "this software is provided"}
+_BSD_CLAUSE = re.compile("|".join(f"({words})" for words in BSD_CLAUSES.values()).replace(" ", r"[\s*#/]+"), re.I)
+#: Characters from the end of the BSD notice within which its conditions end.
+_BSD_REACH = 2000
+_CUE = re.compile(r"licen[sc]e|permission (?:is|to use)|redistribution|rights reserved|rechte vorbehalten|droits réservés|derechos reservados|"
                   r"under cc0?\b|public domain", re.I)
 #: Characters looked at on each side of a cue, for each one of the longest notice: room for added words and indented lines.
 REACH = 2
@@ -54,7 +94,8 @@ DIFFERENT = 0.2
 
 
 def _words(text: str) -> list[tuple[str, int, int]]:
-    return [(m[0].lower().strip(".,;:()\"'"), m.start(), m.end()) for m in re.finditer(r"\S+", text)]
+    """Lower-case words with their places; "GNU Library", the old name of another license, is one word."""
+    return [(m[0].lower().strip(".,;:()\"'"), m.start(), m.end()) for m in re.finditer(r"gnu\s+library\b|\S+", text, re.I)]
 
 
 def wording(notice: str, block: str) -> tuple[int, int, list[str]] | None:
@@ -73,6 +114,8 @@ def wording(notice: str, block: str) -> tuple[int, int, list[str]] | None:
     changes += [f"+{w}" for op, _, _, i, j in steps if op != "equal" for w in b[max(i, first):min(j, last)]]
     if len(changes) > DIFFERENT * len(a) or any(c.isdigit() for change in changes for c in change):
         return None
+    if any(TELLING.intersection(change[1:].split("-")) for change in changes) or _DENIED.search(block, 0, found[low + first][1]):
+        return None
     return found[low + first][1], found[low + last - 1][2], changes
 
 
@@ -120,6 +163,10 @@ class Scanner:
                     break
                 end = begin + a  # The cue may belong to another notice before this one, which has a cue of its own.
             if first:
+                if first[0] == "BSD-3-Clause" and "redistribution" in text[first[1]:first[2]].lower():
+                    clause = _BSD_CLAUSE.search(text, first[2], first[2] + _BSD_REACH)
+                    titled = [n[0] for n in out[-2:] if n[0] in BSD_CLAUSES]
+                    first = (list(BSD_CLAUSES)[clause.lastindex - 1] if clause else titled[-1] if titled else first[0], *first[1:])
                 out.append(first)
                 done = max(first[2], cue.end())
         return out

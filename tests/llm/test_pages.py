@@ -133,3 +133,34 @@ modification, are permitted provided that the following conditions are met:"""
     assert [name for name, _ in found("\n\n".join([mit, bsd, gpl, apache]))] == [
         "MIT", "MIT", "BSD-3-Clause", "all-rights-reserved", "BSD-3-Clause", "GPL-3.0", "Apache-2.0"]
     assert found("The MIT License is short.") == []
+
+
+def test_close_relatives_are_told_apart():
+    scanner = Scanner(NOTICES)
+    names = lambda text: [name for name, *_ in scanner.scan(text)]
+    conditions = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following
+   disclaimer in the documentation and/or other materials provided with the distribution.
+"""
+    assert names(conditions + "\nTHIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS") == ["BSD-2-Clause"]
+    assert names(conditions + "3. Neither the name of\nthe holder\nTHIS SOFTWARE IS PROVIDED") == ["BSD-3-Clause"]
+    assert names("BSD 2-Clause License\n\n" + conditions) == ["BSD-2-Clause", "BSD-2-Clause"]
+    for kind, version, name in (("Lesser ", "3", "LGPL-3.0"), ("Lesser ", "2.1", "LGPL-2.1"), ("Library ", "2", "LGPL-2.0"), ("Affero ", "3", "AGPL-3.0"),
+                                ("", "3", "GPL-3.0"), ("", "2", "GPL-2.0")):
+        assert names(f"""you can redistribute it and/or modify it under the terms of the GNU {kind}General Public License as
+            published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version.""") == [name]
+        assert names(f"This library is licensed under the GNU {kind}General Public License, version {version}.") == [name]
+    for kind, name in (("NoDerivatives", "ND"), ("NonCommercial-ShareAlike", "NC-SA"), ("NonCommercial-NoDerivatives", "NC-ND"), ("ShareAlike", "SA")):
+        assert names(f"This work is licensed under a Creative Commons Attribution-{kind} 4.0 International License.") == [f"CC-BY-{name}-4.0"]
+        assert names(f"Licensed under CC BY-{name} 4.0.") == [f"CC-BY-{name}-4.0"]
+    assert names("""This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this file""") == ["MPL-2.0"]
+
+
+def test_denied_notices_do_not_count():
+    scanner = Scanner(NOTICES)
+    for text in ("This work is not licensed under the GNU General Public License, version 3.", "It isn't licensed under the Apache License, Version 2.0.",
+                 "The code is no longer released under the MIT License."):
+        assert scanner.scan(text) == []
