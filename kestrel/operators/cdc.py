@@ -132,13 +132,14 @@ def delivery_dedup(images: DataFrame) -> DataFrame:
 
     Repeats are redeliveries and capture replays at later offsets. The earliest
     (msg_offset, row_index) of each group survives, carried through the aggregate by
-    ``min_by`` so no join back is needed. Groups are single changes, so no key is hot.
+    ``min_by`` so no join back is needed. Images are compared by a digest, so each is shuffled
+    once. Groups are single changes, so no key is hot.
     """
     columns = images.columns
     earliest = F.min_by(F.struct(*columns), F.struct("msg_offset", "row_index")).alias("_row")
     return (images
             .groupBy("topic", "part_id", "table_name", "change_type", "es",
-                     canonical_image().alias("_canon"))
+                     F.md5(F.to_json(canonical_image())).alias("_digest"))
             .agg(earliest)
             .select(*[F.col("_row")[c].alias(c) for c in columns]))
 

@@ -226,7 +226,10 @@ def application_funnel(changes: DataFrame, approved: tuple[str, ...] = APPROVED_
 
 
 def payout_corrections(changes: DataFrame) -> DataFrame:
-    """Loans whose amount was corrected by an UPDATE after the payout change."""
+    """Loans whose amount was corrected by an UPDATE after the payout change.
+
+    One window tells which changes follow a payout, and one aggregate on the same partitioning does the rest.
+    """
     old_has_amount = F.coalesce(F.map_contains_key(F.col("old_image"), F.lit("R_LOAN_AMOUNT")), F.lit(False))
     wide_new = image_value("R_LOAN_AMOUNT").try_cast("decimal(38,18)")
     wide_old = image_value("R_LOAN_AMOUNT", "old_image").try_cast("decimal(38,18)")
@@ -236,18 +239,13 @@ def payout_corrections(changes: DataFrame) -> DataFrame:
                  image_value("LOAN_TIME").isNotNull().alias("_paid"),
                  ((F.col("change_type") == "UPDATE") & old_has_amount
                   & ~wide_old.eqNullSafe(wide_new)).alias("_fix")))
-    payout = (c.where("_paid")
-              .groupBy("app_code")
-              .agg(F.min_by(F.struct(F.col("_amount").alias("paid_amount"), F.col("_order").alias("_po")),
-                            F.col("_order")).alias("_p"))
-              .select("app_code", "_p.paid_amount", "_p._po"))
-    final = c.groupBy("app_code").agg(F.max_by("_amount", F.col("_order")).alias("final_amount"))
-    fixes = (c.where(F.coalesce(F.col("_fix"), F.lit(False))).select("app_code", "_order")
-             .join(payout.select("app_code", "_po"), "app_code")
-             .where(F.col("_order") > F.col("_po"))
-             .groupBy("app_code").agg(F.count(F.lit(1)).alias("corrections")))
-    return (fixes.join(payout, "app_code").join(final, "app_code")
-            .select("app_code", "paid_amount", "final_amount", "corrections"))
+    before = Window.partitionBy("app_code").orderBy("_order").rowsBetween(Window.unboundedPreceding, -1)
+    return (c.withColumn("_fix", F.col("_fix") & F.max("_paid").over(before))
+            .groupBy("app_code")
+            .agg(F.min_by("_amount", F.when(F.col("_paid"), F.col("_order"))).alias("paid_amount"),
+                 F.max_by("_amount", F.col("_order")).alias("final_amount"),
+                 F.count_if("_fix").alias("corrections"))
+            .where(F.col("corrections") > 0))
 
 
 def deleted_applications(changes: DataFrame) -> DataFrame:
