@@ -198,3 +198,22 @@ def test_types_widen_without_loss():
     assert [t.simpleString() for t in kinds.values()] == ["tinyint", "bigint", "bigint", "decimal(20,0)", "decimal(10,4)", "date", "timestamp_ntz", "string", "string"]
     assert wider(kinds["bigint"], kinds["decimal(10,4)"]) == T.DecimalType(23, 4)
     assert wider(T.DecimalType(38, 0), T.DecimalType(10, 4)) == wider(kinds["date"], kinds["bigint"]) == T.StringType()
+
+
+def test_printing_takes_many_lines_at_once(spark, monkeypatch):
+    import sys
+
+    from kestrel.streaming.console import print_batch
+    calls = []
+
+    class Output:
+        flush = staticmethod(lambda: None)
+        write = staticmethod(lambda text: calls.append([text]))
+        writelines = staticmethod(calls.append)
+    lines = spark.range(5000).selectExpr("concat('key:', id, '\n   value:x') AS line")
+    monkeypatch.setattr(sys, "stdout", Output)
+    print_batch(lines, 0)
+    print_batch(lines.limit(0), 1)
+    monkeypatch.undo()
+    assert sorted(line for call in calls for line in call) == sorted(f"key:{k}\n   value:x\n" for k in range(5000))
+    assert len(calls) < 50
