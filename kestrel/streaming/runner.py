@@ -2,9 +2,28 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 DEFAULT_TRIGGER = "5 seconds"
+#: Messages that a Python worker gets at once. It holds several copies of them, and a message may be long.
+MESSAGES_AT_ONCE = 1_000
+
+
+@contextmanager
+def short_arrow_batches(spark: SparkSession) -> Iterator[None]:
+    """Queries started inside hand at most ``MESSAGES_AT_ONCE`` rows at a time to Python; they keep the settings of their start."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(key)
+    if not 0 < int(before) <= MESSAGES_AT_ONCE:
+        spark.conf.set(key, str(MESSAGES_AT_ONCE))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
 
 
 def start(writer: DataStreamWriter, checkpoint: str, trigger: str | None = DEFAULT_TRIGGER,
@@ -20,7 +39,8 @@ def start(writer: DataStreamWriter, checkpoint: str, trigger: str | None = DEFAU
     if name:
         w = w.queryName(name)
     w = w.trigger(availableNow=True) if drain else w.trigger(processingTime=trigger)
-    return w.start()
+    with short_arrow_batches(SparkSession.active()):
+        return w.start()
 
 
 def run_to_end(writer: DataStreamWriter, checkpoint: str, name: str | None = None) -> StreamingQuery:

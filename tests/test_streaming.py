@@ -217,3 +217,15 @@ def test_printing_takes_many_lines_at_once(spark, monkeypatch):
     monkeypatch.undo()
     assert sorted(line for call in calls for line in call) == sorted(f"key:{k}\n   value:x\n" for k in range(5000))
     assert len(calls) < 50
+
+
+def test_python_gets_few_messages_at_once(spark, tmp_path):
+    from kestrel.streaming.runner import run_to_end
+    root, key, seen = str(tmp_path / "feed"), "spark.sql.execution.arrow.maxRecordsPerBatch", []
+    before = spark.conf.get(key)
+    feed(spark, root, 0, [msg(0, "a")])
+
+    def note(batch, epoch):
+        seen.append(int(batch.sparkSession.conf.get(key)))
+    run_to_end(file_topic_stream(spark, root, SCHEMA).writeStream.foreachBatch(note), str(tmp_path / "ck"))
+    assert seen == [1000] and spark.conf.get(key) == before
