@@ -229,3 +229,17 @@ def test_python_gets_few_messages_at_once(spark, tmp_path):
         seen.append(int(batch.sparkSession.conf.get(key)))
     run_to_end(file_topic_stream(spark, root, SCHEMA).writeStream.foreachBatch(note), str(tmp_path / "ck"))
     assert seen == [1000] and spark.conf.get(key) == before
+
+
+def test_messages_of_one_partition_spread_over_tasks(spark, tmp_path):
+    from pyspark.sql import functions as F
+
+    from kestrel.streaming.dedup import distinct_stream
+    from kestrel.streaming.runner import run_to_end
+    root, seen = str(tmp_path / "feed"), []
+    feed(spark, root, 0, [msg(k, "a") for k in range(30_000)])
+
+    def note(batch, epoch):
+        seen.extend(r["count"] for r in batch.groupBy(F.spark_partition_id()).count().collect())
+    run_to_end(distinct_stream(file_topic_stream(spark, root, SCHEMA)).writeStream.foreachBatch(note), str(tmp_path / "ck"))
+    assert sum(seen) == 30_000 and len(seen) > 2
