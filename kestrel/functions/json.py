@@ -71,6 +71,8 @@ def reject_reason(text: Column, parsed: Column) -> Column:
 
 
 _SPACE = re.compile(r"[ \t\r\n]*")
+#: A member without escapes whose value is a string, a number or null: most members of a row, read at once.
+_PLAIN_MEMBER = re.compile(r'[ \t\r\n]*"([^"\\\x00-\x1f]*+)"[ \t\r\n]*:[ \t\r\n]*("[^"\\\x00-\x1f]*+"|null|-?[0-9][0-9.eE+-]*+)[ \t\r\n]*(?=[,}])')
 _LOWER = {upper: upper + 32 for upper in range(ord("A"), ord("Z") + 1)}
 _NUMBERS_AS_TEXT = json.JSONDecoder(parse_int=str, parse_float=str)
 
@@ -83,7 +85,12 @@ def object_members(text: str, at: int = 0) -> Iterator[tuple[str, object, int, i
     """Every member of the valid JSON object at ``at``: key, value, and where the value's text begins and ends."""
     at = _skip(text, _skip(text, at) + 1)
     while text[at] != "}":
-        key, at = _NUMBERS_AS_TEXT.raw_decode(text, at)
+        if plain := _PLAIN_MEMBER.match(text, at):
+            (start, end), at = plain.span(2), plain.end()
+            yield plain[1], text[start + 1:end - 1] if text[start] == '"' else None if text[start] == "n" else text[start:end], start, end
+            at += text[at] == ","
+            continue
+        key, at = _NUMBERS_AS_TEXT.raw_decode(text, _skip(text, at))
         start = _skip(text, _skip(text, at) + 1)
         value, end = _NUMBERS_AS_TEXT.raw_decode(text, start)
         yield key, value, start, end
@@ -135,6 +142,11 @@ def pseudonym(value: str, secret: str) -> str:
     return hashlib.sha256((secret + value).encode("utf-8", "replace")).hexdigest()[:20]
 
 
+def _lower(key: str) -> str:
+    """``key`` with only A-Z in lower case."""
+    return key.lower() if key.isascii() else key.translate(_LOWER)
+
+
 def mask_members(text: str, arrays: tuple[str, ...], names: frozenset[str], secret: str) -> str:
     """A valid JSON object with pseudonyms for the values of some members; all other characters stay.
 
@@ -146,8 +158,7 @@ def mask_members(text: str, arrays: tuple[str, ...], names: frozenset[str], secr
             continue
         for element, at in array_elements(text, start):
             for key, *found in object_members(text, at) if isinstance(element, dict) else ():
-                plain = _as_text(text, *found)
-                if plain is not None and key.translate(_LOWER) in names:
+                if _lower(key) in names and (plain := _as_text(text, *found)) is not None:
                     parts += [text[done:found[1]], f'"{pseudonym(plain, secret)}"']
                     done = found[2]
     return "".join(parts) + text[done:]
@@ -155,7 +166,7 @@ def mask_members(text: str, arrays: tuple[str, ...], names: frozenset[str], secr
 
 def masked(text: Column, arrays: tuple[str, ...], names: list[str], secret: str) -> Column:
     """``mask_members`` over a column of valid JSON objects."""
-    lower = frozenset(name.translate(_LOWER) for name in names)
+    lower = frozenset(map(_lower, names))
 
     @F.pandas_udf(T.StringType())
     def run(texts: pd.Series) -> pd.Series:

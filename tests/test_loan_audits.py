@@ -7,7 +7,7 @@ from collections import defaultdict
 
 import pytest
 
-from kestrel.functions.json import mask_members, pseudonym
+from kestrel.functions.json import mask_members, object_members, pseudonym
 from kestrel.operators.sequences import event_funnel
 from kestrel.plans import loans, topics
 from kestrel.sources.tables import read_table
@@ -119,3 +119,12 @@ def test_masked_copy_survives_a_restart_and_sets_unreadable_messages_apart(spark
     found = {r.msg_offset: r.msg_value for r in spark.read.parquet(out).collect()}
     assert found == {0: change(pseudonym("Anna", "s")), 2: change(pseudonym("Anna", "s")), 3: change(None)}
     assert spark.read.parquet(out).count() == 3 and {r.msg_offset for r in spark.read.parquet(bad).collect()} == {1, 4}
+
+
+def test_members_read_alike_however_they_are_written():
+    text = '{ "a" : "x" ,"b":-1.50e+3, "c":null,"d" : true ,"e\\u0066":"g\\n", "h":{"a":[1,"}"]},"a":"", "K":[],"n":12 }'  # made up for the test
+    members = list(object_members(text))
+    assert [(key, text[start:end]) for key, _, start, end in members] == [
+        ("a", '"x"'), ("b", "-1.50e+3"), ("c", "null"), ("d", "true"), ("ef", '"g\\n"'), ("h", '{"a":[1,"}"]}'), ("a", '""'), ("K", "[]"), ("n", "12")]
+    assert [value for _, value, _, _ in members] == ["x", "-1.50e+3", None, True, "g\n", {"a": ["1", "}"]}, "", [], "12"]
+    assert list(object_members(" { } ")) == []
